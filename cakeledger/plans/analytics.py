@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cakeledger.operators import analytics
-from cakeledger.plans.common import BUSINESS_ZONE, orders, versions
+from cakeledger.plans.common import ACTIVE_VERSION_CTE, LATEST_STORED_ORDERS_CTE, BUSINESS_ZONE, orders, versions
 
 
 def monthly_revenue(spark: SparkSession, warehouse_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
@@ -38,3 +38,43 @@ def approx_order_value_quantiles(spark: SparkSession, warehouse_dir: str) -> Dat
 
 def approx_heavy_customers(spark: SparkSession, warehouse_dir: str, threshold: float = 0.01) -> DataFrame:
     return analytics.approx_heavy_customers(orders(spark, warehouse_dir), threshold)
+
+
+# --- Reference SQL (DuckDB), restating each job's rules for checking ---------------
+
+MONTHLY_REVENUE_SQL = f"""WITH {LATEST_STORED_ORDERS_CTE}
+SELECT CAST(date_trunc('month', created_at AT TIME ZONE 'America/Chicago') AS DATE) AS month,
+  count(*) AS orders, count(*) FILTER (WHERE financial_status = 'PAID') AS paid_orders,
+  CAST(coalesce(sum(total_price) FILTER (WHERE financial_status = 'PAID'), 0) AS DECIMAL(30,4)) AS paid_revenue,
+  count(DISTINCT customer_id) AS customers
+FROM latest GROUP BY 1"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = f"""WITH {LATEST_STORED_ORDERS_CTE}
+SELECT customer_id, count(*) AS orders, count(DISTINCT pickup_date) AS requests,
+  count(*) FILTER (WHERE financial_status = 'PAID') AS paid_orders,
+  CAST(coalesce(sum(total_price) FILTER (WHERE financial_status = 'PAID'), 0) AS DECIMAL(30,4)) AS paid_value,
+  min(created_at) AS first_order_at, max(created_at) AS last_order_at
+FROM latest WHERE customer_id IS NOT NULL GROUP BY customer_id"""
+
+ORDER_COUNT_RECONCILIATION_SQL = f"""WITH {LATEST_STORED_ORDERS_CTE}, {ACTIVE_VERSION_CTE},
+stored AS (SELECT customer_id, count(*) AS n FROM latest WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT * FROM (
+  SELECT coalesce(a.customer_id, s.customer_id) AS customer_id, a.number_of_orders AS recorded,
+    coalesce(s.n, 0) AS stored, coalesce(s.n, 0) - a.number_of_orders AS difference
+  FROM active_one a FULL OUTER JOIN stored s ON a.customer_id = s.customer_id)
+WHERE difference IS DISTINCT FROM 0"""
+
+ORDERS_WITH_HISTORIC_CUSTOMER_SQL = f"""WITH {LATEST_STORED_ORDERS_CTE},
+v AS (SELECT DISTINCT * FROM customer_versions)
+SELECT l.order_id, l.created_at, l.customer_id, v.first_name, v.last_name, v.email, v.effective_start_date
+FROM latest l LEFT JOIN v ON v.customer_id = l.customer_id
+  AND v.effective_start_date <= CAST(l.created_at AS DATE) AND CAST(l.created_at AS DATE) < v.effective_end_date"""
+
+TOP_CUSTOMERS_BY_SPEND_SQL = f"""WITH {LATEST_STORED_ORDERS_CTE},
+spend AS (
+  SELECT customer_id, CAST(coalesce(sum(total_price), 0) AS DECIMAL(30,4)) AS paid_value, count(*) AS paid_orders
+  FROM latest WHERE customer_id IS NOT NULL AND financial_status = 'PAID' GROUP BY 1)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY paid_value DESC, customer_id) AS INTEGER) AS rank,
+    customer_id, paid_value, paid_orders FROM spend)
+WHERE rank <= 20"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cakeledger.operators import analytics, history
 from cakeledger.operators.flatten import flatten_customers
 from cakeledger.operators.latest import latest_customer_changes, landed_order, latest_per_key
-from cakeledger.plans.common import customer_pages, versions
+from cakeledger.plans.common import ACTIVE_VERSION_CTE, CUSTOMER_EDGES_CTE, LATEST_CUSTOMER_CHANGES_CTE, customer_pages, versions
 from cakeledger.schemas import CUSTOMER_VERSION_COLUMNS, CUSTOMER_VERSIONS
 from cakeledger.session import new_run_dir
 from cakeledger.sources import pages as P
@@ -85,3 +85,110 @@ def replay_customer_loads(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     empty = spark.createDataFrame([], CUSTOMER_VERSIONS)
     result, _ = history.apply_changes(empty, latest_customer_changes(customer_pages(spark, warehouse_dir)))
     return result.select(*CUSTOMER_VERSION_COLUMNS)
+
+
+# --- Reference SQL (DuckDB), restating each job's rules for checking ---------------
+
+CURRENT_CUSTOMERS_SQL = """
+SELECT *, count(*) OVER (PARTITION BY customer_id) AS active_rows
+FROM customer_versions WHERE is_active"""
+
+CUSTOMER_AS_OF_SQL = """
+SELECT * FROM customer_versions
+WHERE effective_start_date <= DATE '2024-06-01' AND DATE '2024-06-01' < effective_end_date"""
+
+CUSTOMER_CHANGE_DIFF_SQL = """WITH d AS (SELECT DISTINCT * FROM customer_versions),
+s AS (
+  SELECT customer_id, effective_start_date,
+    row_number() OVER w AS seq,
+    first_name, last_name, email, phone, CAST(number_of_orders AS VARCHAR) AS number_of_orders,
+    lag(first_name) OVER w AS p_first_name, lag(last_name) OVER w AS p_last_name, lag(email) OVER w AS p_email,
+    lag(phone) OVER w AS p_phone, CAST(lag(number_of_orders) OVER w AS VARCHAR) AS p_number_of_orders
+  FROM d WINDOW w AS (PARTITION BY customer_id ORDER BY effective_start_date, updated_at))
+SELECT customer_id, effective_start_date, 'first_name' AS column_name, p_first_name AS old_value, first_name AS new_value
+  FROM s WHERE seq > 1 AND first_name IS DISTINCT FROM p_first_name
+UNION ALL SELECT customer_id, effective_start_date, 'last_name', p_last_name, last_name
+  FROM s WHERE seq > 1 AND last_name IS DISTINCT FROM p_last_name
+UNION ALL SELECT customer_id, effective_start_date, 'email', p_email, email
+  FROM s WHERE seq > 1 AND email IS DISTINCT FROM p_email
+UNION ALL SELECT customer_id, effective_start_date, 'phone', p_phone, phone
+  FROM s WHERE seq > 1 AND phone IS DISTINCT FROM p_phone
+UNION ALL SELECT customer_id, effective_start_date, 'number_of_orders', p_number_of_orders, number_of_orders
+  FROM s WHERE seq > 1 AND number_of_orders IS DISTINCT FROM p_number_of_orders"""
+
+HISTORY_INTEGRITY_AUDIT_SQL = """WITH per AS (
+  SELECT customer_id, count(*) FILTER (WHERE is_active) AS active, count(*) AS n,
+    count(*) FILTER (WHERE (is_active AND effective_end_date <> DATE '9999-12-31')
+                        OR (NOT is_active AND effective_end_date = DATE '9999-12-31')) AS bad_flag,
+    count(*) FILTER (WHERE effective_end_date < effective_start_date) AS reversed
+  FROM customer_versions GROUP BY 1),
+dup AS (
+  SELECT customer_id, sum(c) AS duplicate_row FROM (
+    SELECT customer_id, count(*) AS c FROM customer_versions
+    GROUP BY customer_id, first_name, last_name, email, phone, number_of_orders, updated_at,
+      effective_start_date, effective_end_date, is_active HAVING count(*) > 1)
+  GROUP BY 1),
+pairs AS (
+  SELECT customer_id, count(*) FILTER (WHERE effective_start_date < prev_end) AS overlap,
+    count(*) FILTER (WHERE effective_start_date > prev_end) AS gap
+  FROM (SELECT customer_id, effective_start_date,
+          lag(effective_end_date) OVER (PARTITION BY customer_id ORDER BY effective_start_date, effective_end_date) AS prev_end
+        FROM customer_versions) WHERE prev_end IS NOT NULL GROUP BY 1)
+SELECT customer_id, 'multiple_active' AS problem, active AS count FROM per WHERE active > 1
+UNION ALL SELECT customer_id, 'no_active', n FROM per WHERE active = 0
+UNION ALL SELECT customer_id, 'duplicate_row', duplicate_row FROM dup
+UNION ALL SELECT customer_id, 'overlap', overlap FROM pairs WHERE overlap > 0
+UNION ALL SELECT customer_id, 'gap', gap FROM pairs WHERE gap > 0
+UNION ALL SELECT customer_id, 'bad_flag', bad_flag FROM per WHERE bad_flag > 0
+UNION ALL SELECT customer_id, 'reversed', reversed FROM per WHERE reversed > 0"""
+
+LIST_CUSTOMER_IDS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY customer_id) AS INTEGER) AS rank, customer_id
+FROM (SELECT DISTINCT customer_id FROM customer_versions WHERE customer_id IS NOT NULL ORDER BY 1 LIMIT 250)"""
+
+FLATTEN_CUSTOMERS_SQL = f"""WITH {CUSTOMER_EDGES_CTE}
+SELECT * FROM customer_rows"""
+
+LATEST_CUSTOMER_CHANGES_SQL = f"""WITH {LATEST_CUSTOMER_CHANGES_CTE}
+SELECT customer_id, effective_date, first_name, last_name, email, phone, number_of_orders, updated_at FROM changes"""
+
+DETECT_CUSTOMER_CHANGES_SQL = f"""WITH {LATEST_CUSTOMER_CHANGES_CTE}, {ACTIVE_VERSION_CTE},
+last_change AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC) AS rn FROM changes) WHERE rn = 1),
+j AS (
+  SELECT c.customer_id, c.updated_at, list_filter([
+      CASE WHEN c.first_name IS DISTINCT FROM a.first_name THEN 'first_name' END,
+      CASE WHEN c.last_name IS DISTINCT FROM a.last_name THEN 'last_name' END,
+      CASE WHEN c.email IS DISTINCT FROM a.email THEN 'email' END,
+      CASE WHEN c.phone IS DISTINCT FROM a.phone THEN 'phone' END,
+      CASE WHEN c.number_of_orders IS DISTINCT FROM a.number_of_orders THEN 'number_of_orders' END],
+      lambda x: x IS NOT NULL) AS changed_columns
+  FROM last_change c JOIN active_one a ON a.customer_id = c.customer_id
+  WHERE c.updated_at > a.updated_at)
+SELECT * FROM j WHERE len(changed_columns) > 0"""
+
+NEW_CUSTOMERS_SQL = f"""WITH {CUSTOMER_EDGES_CTE},
+r AS (SELECT * FROM customer_rows WHERE customer_id IS NOT NULL
+      AND customer_id NOT IN (SELECT customer_id FROM customer_versions WHERE customer_id IS NOT NULL))
+SELECT customer_id, min(updated_at) AS first_seen, max(updated_at) AS last_seen,
+  arg_max_null(first_name, (coalesce(updated_at, TIMESTAMPTZ '0001-01-01 00:00:00+00'), landed_at, page_id, edge_index)) AS first_name,
+  arg_max_null(last_name, (coalesce(updated_at, TIMESTAMPTZ '0001-01-01 00:00:00+00'), landed_at, page_id, edge_index)) AS last_name,
+  arg_max_null(email, (coalesce(updated_at, TIMESTAMPTZ '0001-01-01 00:00:00+00'), landed_at, page_id, edge_index)) AS email,
+  arg_max_null(phone, (coalesce(updated_at, TIMESTAMPTZ '0001-01-01 00:00:00+00'), landed_at, page_id, edge_index)) AS phone,
+  arg_max_null(number_of_orders, (coalesce(updated_at, TIMESTAMPTZ '0001-01-01 00:00:00+00'), landed_at, page_id, edge_index)) AS number_of_orders
+FROM r GROUP BY customer_id"""
+
+REPLAY_CUSTOMER_LOADS_SQL = f"""WITH {LATEST_CUSTOMER_CHANGES_CTE},
+seq AS (
+  SELECT *, lag(first_name) OVER w AS p1, lag(last_name) OVER w AS p2, lag(email) OVER w AS p3,
+    lag(phone) OVER w AS p4, lag(number_of_orders) OVER w AS p5, row_number() OVER w AS k
+  FROM changes WINDOW w AS (PARTITION BY customer_id ORDER BY effective_date)),
+opened AS (
+  SELECT * FROM seq WHERE k = 1 OR first_name IS DISTINCT FROM p1 OR last_name IS DISTINCT FROM p2
+    OR email IS DISTINCT FROM p3 OR phone IS DISTINCT FROM p4 OR number_of_orders IS DISTINCT FROM p5)
+SELECT customer_id, first_name, last_name, email, phone, number_of_orders, updated_at,
+  effective_date AS effective_start_date,
+  coalesce(lead(effective_date) OVER w, DATE '9999-12-31') AS effective_end_date,
+  lead(effective_date) OVER w IS NULL AS is_active
+FROM opened WINDOW w AS (PARTITION BY customer_id ORDER BY effective_date)"""

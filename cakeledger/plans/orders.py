@@ -12,7 +12,9 @@ from cakeledger.operators import analytics
 from cakeledger.operators.latest import (landed_order, landed_order_rows, latest_order_versions,
                                          latest_order_versions_with_landing, latest_per_key)
 from cakeledger.operators.merge import classify_against_stored, delete_by_key, upsert_latest
-from cakeledger.plans.common import DEFAULT_LOAD_END, DEFAULT_LOAD_START, order_pages, orders, table
+from cakeledger.plans.common import (DEFAULT_LOAD_END, DEFAULT_LOAD_START, LATEST_LANDED_ORDERS_CTE,
+                                     LATEST_STORED_ORDERS_CTE, ORDER_COLUMNS_SQL, ORDER_EDGES_CTE, order_pages,
+                                     orders, table)
 from cakeledger.schemas import ORDER_COLUMNS
 from cakeledger.session import new_run_dir
 from cakeledger.sources import pages as P
@@ -168,3 +170,68 @@ def backfill_order_windows(spark: SparkSession, warehouse_dir: str, run_dir: str
 
 __all__ = ["latest_order_versions_job", "upsert_orders", "load_orders", "backfill_order_windows",
            "delete_orders", "stale_order_replays", "pickup_changes", "status_changes", "orders_in_window"]
+
+
+# --- Reference SQL (DuckDB), restating each job's rules for checking ---------------
+
+LATEST_ORDER_VERSIONS_SQL = f"""WITH {LATEST_LANDED_ORDERS_CTE}
+SELECT {ORDER_COLUMNS_SQL}, versions FROM landed_latest"""
+
+UPSERT_ORDERS_SQL = f"""WITH {LATEST_LANDED_ORDERS_CTE},
+stored_max AS (SELECT order_id, max(updated_at) AS mx FROM shop_orders GROUP BY 1),
+batch_wins AS (
+  SELECT b.* FROM landed_latest b LEFT JOIN stored_max s USING (order_id)
+  WHERE s.order_id IS NULL OR b.updated_at >= s.mx),
+stored_wins AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT o.*, row_number() OVER (PARTITION BY o.order_id ORDER BY o.updated_at DESC) AS rn
+    FROM shop_orders o WHERE o.order_id IN (SELECT order_id FROM landed_latest)
+      AND o.order_id NOT IN (SELECT order_id FROM batch_wins)) WHERE rn = 1)
+SELECT {ORDER_COLUMNS_SQL} FROM shop_orders WHERE order_id NOT IN (SELECT order_id FROM landed_latest)
+UNION ALL SELECT {ORDER_COLUMNS_SQL} FROM batch_wins
+UNION ALL SELECT {ORDER_COLUMNS_SQL} FROM stored_wins"""
+
+LOAD_ORDERS_SQL = f"""WITH {ORDER_EDGES_CTE},
+batch AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id
+      ORDER BY updated_at DESC NULLS LAST, landed_at DESC, page_id DESC, edge_index DESC) AS rn
+    FROM landed WHERE order_id IS NOT NULL
+      AND processed_at >= TIMESTAMPTZ '2024-06-03 00:00:00+00' AND processed_at < TIMESTAMPTZ '2024-12-09 00:00:00+00')
+  WHERE rn = 1),
+stored_max AS (SELECT order_id, max(updated_at) AS mx FROM shop_orders GROUP BY 1),
+batch_wins AS (
+  SELECT b.* FROM batch b LEFT JOIN stored_max s USING (order_id) WHERE s.order_id IS NULL OR b.updated_at >= s.mx),
+stored_wins AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT o.*, row_number() OVER (PARTITION BY o.order_id ORDER BY o.updated_at DESC) AS rn
+    FROM shop_orders o WHERE o.order_id IN (SELECT order_id FROM batch)
+      AND o.order_id NOT IN (SELECT order_id FROM batch_wins)) WHERE rn = 1)
+SELECT {ORDER_COLUMNS_SQL} FROM shop_orders WHERE order_id NOT IN (SELECT order_id FROM batch)
+UNION ALL SELECT {ORDER_COLUMNS_SQL} FROM batch_wins
+UNION ALL SELECT {ORDER_COLUMNS_SQL} FROM stored_wins"""
+
+STALE_ORDER_REPLAYS_SQL = f"""WITH {ORDER_EDGES_CTE},
+stored_max AS (SELECT order_id, max(updated_at) AS mx FROM shop_orders GROUP BY 1)
+SELECT l.page_id, l.edge_index, l.order_id, l.updated_at AS edge_updated_at, s.mx AS stored_updated_at, l.landed_at
+FROM landed l JOIN stored_max s ON s.order_id = l.order_id
+WHERE l.updated_at IS NOT NULL AND l.updated_at < s.mx"""
+
+DELETE_ORDERS_SQL = """
+SELECT * FROM shop_orders WHERE order_id NOT IN (SELECT order_id FROM order_deletes WHERE order_id IS NOT NULL)"""
+
+PICKUP_CHANGES_SQL = f"""WITH {LATEST_LANDED_ORDERS_CTE}, {LATEST_STORED_ORDERS_CTE}
+SELECT n.order_id, n.customer_id, o.pickup_date AS old_pickup, n.pickup_date AS new_pickup,
+  CAST(epoch_us(n.pickup_date) - epoch_us(o.pickup_date) AS DOUBLE) / 3600000000.0 AS shift_hours
+FROM landed_latest n JOIN latest o ON o.order_id = n.order_id
+WHERE n.updated_at > o.updated_at AND n.pickup_date IS DISTINCT FROM o.pickup_date"""
+
+STATUS_CHANGES_SQL = f"""WITH {LATEST_LANDED_ORDERS_CTE}, {LATEST_STORED_ORDERS_CTE}
+SELECT o.financial_status AS old_status, n.financial_status AS new_status, count(*) AS orders
+FROM landed_latest n JOIN latest o ON o.order_id = n.order_id
+WHERE n.updated_at > o.updated_at AND n.financial_status IS DISTINCT FROM o.financial_status
+GROUP BY 1, 2"""
+
+ORDERS_IN_WINDOW_SQL = """
+SELECT order_id, order_name, processed_at, updated_at, financial_status FROM shop_orders
+WHERE processed_at >= TIMESTAMPTZ '2024-06-20 00:00:00+00' AND processed_at < TIMESTAMPTZ '2024-06-26 00:00:00+00'"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cakeledger.operators import flatten
-from cakeledger.plans.common import customer_pages, order_pages
+from cakeledger.plans.common import ORDER_EDGES_CTE, sql_gid, sql_instant, customer_pages, order_pages
 from cakeledger.sources import pages as P
 from cakeledger.sources.tables import write_new_table
 
@@ -58,3 +58,72 @@ def limit_metafields(spark: SparkSession, warehouse_dir: str, n: int = flatten.S
 
 def unparseable_order_values(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return flatten.unparseable_order_values(order_pages(spark, warehouse_dir))
+
+
+# --- Reference SQL (DuckDB), restating each job's rules for checking ---------------
+
+def _page_summary_sql(entity: str, table: str) -> str:
+    ok = f"coalesce(http_status = 200 AND json_type(j, '$.data.{entity}.edges') = 'ARRAY', false)"
+    return f"""
+SELECT page_id, window_start, page_no, landed_at, {ok} AS valid,
+  CAST(json_extract(j, '$.data.{entity}.pageInfo.hasNextPage') AS BOOLEAN) AS has_next_page,
+  json_extract_string(j, '$.data.{entity}.pageInfo.endCursor') AS end_cursor,
+  CASE WHEN {ok} THEN CAST(json_array_length(j, '$.data.{entity}.edges') AS INTEGER) END AS edge_count
+FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM {table})"""
+
+
+READ_ORDER_PAGES_SQL = _page_summary_sql("orders", "order_pages")
+READ_CUSTOMER_PAGES_SQL = _page_summary_sql("customers", "customer_pages")
+
+
+def _rejected_sql(entity: str, table: str) -> str:
+    return f"""
+SELECT * FROM (
+  SELECT '{entity}' AS entity, page_id, window_start, http_status,
+    CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_status'
+         WHEN j IS NULL THEN 'malformed'
+         WHEN coalesce(json_array_length(j, '$.errors'), 0) > 0 THEN 'errors'
+         WHEN json_type(j, '$.data.{entity}') IS NULL OR json_type(j, '$.data.{entity}') = 'NULL' THEN 'errors'
+    END AS reason,
+    json_extract_string(j, '$.errors[0].message') AS message
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM {table}))
+WHERE reason IS NOT NULL"""
+
+
+QUARANTINE_BAD_PAGES_SQL = _rejected_sql("orders", "order_pages") + "\nUNION ALL" + _rejected_sql("customers", "customer_pages")
+
+FLATTEN_ORDERS_SQL = f"""WITH {ORDER_EDGES_CTE}
+SELECT page_id, edge_index, order_id, order_name, created_at, processed_at, updated_at, financial_status,
+  customer_id, total_price FROM landed"""
+
+PIVOT_METAFIELDS_SQL = f"""WITH {ORDER_EDGES_CTE}
+SELECT page_id, edge_index, order_id, draft_type, theme, flavor, allergies, pickup_text AS pickup_date FROM typed"""
+
+LIST_METAFIELDS_SQL = f"""WITH {ORDER_EDGES_CTE}
+SELECT t.page_id, t.edge_index, t.order_id, CAST(m.key AS INTEGER) AS position,
+  {sql_gid("m.value->>'$.node.id'")} AS metafield_id,
+  m.value->>'$.node.namespace' AS namespace, m.value->>'$.node.key' AS key,
+  m.value->>'$.node.value' AS value, m.value->>'$.node.type' AS type
+FROM typed t, json_each(t.node, '$.metafields.edges') m"""
+
+LIMIT_METAFIELDS_SQL = f"""WITH {ORDER_EDGES_CTE}
+SELECT page_id, edge_index, order_id,
+  CAST(coalesce(json_array_length(node, '$.metafields.edges'), 0) AS INTEGER) AS total,
+  CAST(least(coalesce(json_array_length(node, '$.metafields.edges'), 0), 10) AS INTEGER) AS kept,
+  coalesce((SELECT list(m.value->>'$.node.key' ORDER BY CAST(m.key AS INTEGER))
+            FROM json_each(node, '$.metafields.edges') m WHERE CAST(m.key AS INTEGER) < 10), []) AS kept_keys
+FROM typed"""
+
+UNPARSEABLE_ORDER_VALUES_SQL = f"""WITH {ORDER_EDGES_CTE},
+raw AS (
+  SELECT page_id, edge_index, order_id, unnest([
+    {{'field': 'id', 'value': node->>'$.id', 'ok': order_id IS NOT NULL}},
+    {{'field': 'customer.id', 'value': node->>'$.customer.id', 'ok': customer_id IS NOT NULL}},
+    {{'field': 'createdAt', 'value': node->>'$.createdAt', 'ok': created_at IS NOT NULL}},
+    {{'field': 'processedAt', 'value': node->>'$.processedAt', 'ok': processed_at IS NOT NULL}},
+    {{'field': 'updatedAt', 'value': node->>'$.updatedAt', 'ok': updated_at IS NOT NULL}},
+    {{'field': 'amount', 'value': node->>'$.totalPriceSet.shopMoney.amount', 'ok': total_price IS NOT NULL}},
+    {{'field': 'pickup_date', 'value': pickup_text, 'ok': {sql_instant("pickup_text")} IS NOT NULL}}]) AS e
+  FROM typed)
+SELECT page_id, edge_index, order_id, e.field AS field, e.value AS value FROM raw
+WHERE e.value IS NOT NULL AND NOT e.ok"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cakeledger.operators import reports, requests
-from cakeledger.plans.common import BUSINESS_ZONE, DEFAULT_AS_OF, active_versions, orders, versions
+from cakeledger.plans.common import (AS_OF_SQL, BUSINESS_ZONE, DEFAULT_AS_OF, LATEST_STORED_ORDERS_CTE, REQUESTS_CTE,
+                                     active_versions, orders, versions)
 from cakeledger.session import new_run_dir
 from cakeledger.sources.tables import table_path, write_table
 
@@ -79,3 +80,85 @@ def workload_by_week(spark: SparkSession, warehouse_dir: str, as_of=DEFAULT_AS_O
 def upcoming_mix_by_week(spark: SparkSession, warehouse_dir: str, as_of=DEFAULT_AS_OF,
                          zone: str = BUSINESS_ZONE) -> DataFrame:
     return requests.upcoming_mix_by_week(orders(spark, warehouse_dir), as_of, zone)
+
+
+# --- Reference SQL (DuckDB), restating each job's rules for checking ---------------
+
+FUTURE_ORDERS_SQL = f"""
+SELECT o.order_name, v.first_name, o.financial_status, o.draft_type, o.theme, o.flavor, o.allergies, o.pickup_date
+FROM shop_orders o JOIN customer_versions v ON v.customer_id = o.customer_id AND v.is_active
+WHERE o.pickup_date > {AS_OF_SQL}
+ORDER BY o.pickup_date"""
+
+PAID_UPCOMING_ORDERS_SQL = f"""
+SELECT o.order_name, v.first_name, o.draft_type, o.theme, o.flavor, o.allergies, o.pickup_date
+FROM shop_orders o JOIN customer_versions v ON v.customer_id = o.customer_id AND v.is_active
+WHERE o.pickup_date > {AS_OF_SQL} AND o.financial_status = 'PAID'
+ORDER BY o.pickup_date"""
+
+THIS_WEEK_ORDERS_SQL = f"""
+SELECT * FROM shop_orders
+WHERE pickup_date > {AS_OF_SQL} AND pickup_date < TIMESTAMPTZ '2024-12-09 00:00:00+00'"""
+
+ORPHAN_ORDERS_SQL = f"""WITH per AS (SELECT customer_id, bool_or(is_active) AS any_active FROM customer_versions GROUP BY 1)
+SELECT * FROM (
+  SELECT o.order_id, o.order_name, o.customer_id, o.pickup_date, o.financial_status,
+    CASE WHEN o.customer_id IS NULL THEN 'no_customer'
+         WHEN p.customer_id IS NULL THEN 'unknown_customer'
+         WHEN NOT p.any_active THEN 'no_active_version' END AS reason
+  FROM shop_orders o LEFT JOIN per p ON p.customer_id = o.customer_id
+  WHERE o.pickup_date > {AS_OF_SQL})
+WHERE reason IS NOT NULL"""
+
+LOCAL_PICKUP_SCHEDULE_SQL = f"""
+SELECT order_id, order_name, pickup_date,
+  strftime(pickup_date AT TIME ZONE 'America/Chicago', '%Y-%m-%d %H:%M:%S') AS local_pickup,
+  CAST(pickup_date AT TIME ZONE 'America/Chicago' AS DATE) AS local_day,
+  CAST(hour(pickup_date AT TIME ZONE 'America/Chicago') AS INTEGER) AS local_hour,
+  CAST((epoch(pickup_date AT TIME ZONE 'America/Chicago') - epoch(pickup_date)) / 60 AS INTEGER) AS utc_offset_minutes
+FROM shop_orders WHERE pickup_date > {AS_OF_SQL}"""
+
+REQUEST_ROLLUP_SQL = f"""WITH {REQUESTS_CTE}
+SELECT customer_id, pickup_date, order_count, paid_count, ready, theme, flavor, allergies, first_order_name, total_price
+FROM requests"""
+
+PAIR_AUDIT_SQL = f"""WITH {REQUESTS_CTE}
+SELECT customer_id, pickup_date, deposits, remainings,
+  CASE WHEN deposits = 0 THEN 'missing_deposit' WHEN remainings = 0 THEN 'missing_remaining'
+       WHEN deposits > 1 OR remainings > 1 THEN 'duplicate' ELSE 'complete' END AS status
+FROM requests"""
+
+MISSING_PAYMENT_REQUESTS_SQL = f"""WITH {REQUESTS_CTE}
+SELECT r.customer_id, r.pickup_date, r.order_count, r.statuses, v.first_name, v.email, v.phone
+FROM requests r LEFT JOIN customer_versions v ON v.customer_id = r.customer_id AND v.is_active
+WHERE r.paid_count = 0
+ORDER BY r.pickup_date, r.customer_id"""
+
+WORKLOAD_BY_DAY_SQL = f"""WITH {REQUESTS_CTE}
+SELECT CAST(pickup_date AT TIME ZONE 'America/Chicago' AS DATE) AS pickup_day, count(*) AS requests,
+  count(*) FILTER (WHERE ready) AS ready_requests, CAST(sum(order_count) AS BIGINT) AS orders
+FROM requests GROUP BY 1"""
+
+WORKLOAD_BY_WEEK_SQL = f"""WITH {REQUESTS_CTE}
+SELECT CAST(date_trunc('week', CAST(pickup_date AT TIME ZONE 'America/Chicago' AS DATE)) AS DATE) AS week_start,
+  count(*) AS requests, count(*) FILTER (WHERE ready) AS ready_requests, CAST(sum(order_count) AS BIGINT) AS orders
+FROM requests GROUP BY 1"""
+
+UPCOMING_MIX_BY_WEEK_SQL = f"""WITH {REQUESTS_CTE}
+SELECT CAST(date_trunc('week', CAST(pickup_date AT TIME ZONE 'America/Chicago' AS DATE)) AS DATE) AS week_start,
+  lower(trim(flavor)) AS flavor, lower(trim(theme)) AS theme,
+  count(*) AS requests, count(*) FILTER (WHERE ready) AS ready_requests
+FROM requests GROUP BY 1, 2, 3"""
+
+WEEKLY_QUEUE_SQL = f"""WITH {LATEST_STORED_ORDERS_CTE},
+requests AS (
+  SELECT customer_id, pickup_date, count(*) AS order_count,
+    count(*) FILTER (WHERE financial_status = 'PAID') AS paid_count,
+    arg_min_null(theme, order_id) AS theme, arg_min_null(flavor, order_id) AS flavor, arg_min_null(allergies, order_id) AS allergies
+  FROM latest
+  WHERE customer_id IS NOT NULL AND pickup_date > {AS_OF_SQL} AND pickup_date < TIMESTAMPTZ '2024-12-09 00:00:00+00'
+  GROUP BY 1, 2)
+SELECT r.customer_id, v.first_name, r.pickup_date, r.order_count, r.paid_count, r.theme, r.flavor, r.allergies
+FROM requests r JOIN customer_versions v ON v.customer_id = r.customer_id AND v.is_active
+WHERE r.paid_count > 0
+ORDER BY r.pickup_date, r.customer_id"""
