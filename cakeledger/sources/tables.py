@@ -95,3 +95,22 @@ def read_jdbc_query(spark: SparkSession, url: str, query: str, properties: dict[
                 .option("numPartitions", str(num_partitions or 8))
                 .load())
     return reader.option("query", query).load()
+
+
+def catalog_type(data_type: T.DataType) -> str:
+    """The name an outside (Hive-style) catalog uses for a Spark type."""
+    if isinstance(data_type, T.TimestampNTZType):
+        return "timestamp"
+    if isinstance(data_type, T.ArrayType):
+        return f"array<{catalog_type(data_type.elementType)}>"
+    if isinstance(data_type, T.MapType):
+        return f"map<{catalog_type(data_type.keyType)},{catalog_type(data_type.valueType)}>"
+    if isinstance(data_type, T.StructType):
+        return "struct<" + ",".join(f"{f.name}:{catalog_type(f.dataType)}" for f in data_type.fields) + ">"
+    return data_type.simpleString().lower()
+
+
+def describe(df: DataFrame, table_name: str) -> list[tuple]:
+    """(table, position, column, Spark type, catalog type, nullable) for each column."""
+    return [(table_name, i + 1, f.name, f.dataType.simpleString().lower(), catalog_type(f.dataType), f.nullable)
+            for i, f in enumerate(df.schema.fields)]
