@@ -127,3 +127,24 @@ raw AS (
   FROM typed)
 SELECT page_id, edge_index, order_id, e.field AS field, e.value AS value FROM raw
 WHERE e.value IS NOT NULL AND NOT e.ok"""
+
+
+def fetch_order_pages(spark: SparkSession, warehouse_dir: str, start_date=None, end_date=None,
+                      fetcher: str = "replay", **options) -> DataFrame:
+    """Fetch order and customer pages for a date range, one parallel task per day.
+
+    With the default ``replay`` fetcher the landed page tables stand in for the shop.
+    """
+    from cakeledger.plans.common import DEFAULT_LOAD_END, DEFAULT_LOAD_START
+    from cakeledger.sources.api import fetch_pages
+    from cakeledger.sources.tables import table_path
+    from pyspark.sql import functions as F
+    start_date, end_date = start_date or DEFAULT_LOAD_START, end_date or DEFAULT_LOAD_END
+    fetched = []
+    for entity, table in (("orders", "order_pages"), ("customers", "customer_pages")):
+        opts = dict(options, fetcher=fetcher)
+        if fetcher == "replay":
+            opts["replay_path"] = table_path(warehouse_dir, table)
+        fetched.append(fetch_pages(spark, entity, start_date, end_date, **opts)
+                       .select(F.lit(entity).alias("entity"), "*"))
+    return fetched[0].unionByName(fetched[1])
