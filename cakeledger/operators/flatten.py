@@ -74,17 +74,18 @@ def pivot_metafields(pages: DataFrame, keys: list[str] | None = None) -> DataFra
         *[metafield_value(k).alias(k) for k in keys])
 
 
-def order_rows(edges: DataFrame) -> DataFrame:
+def order_rows(edges: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Order edges as stored-table rows (plus page keys), metafields pivoted and cast.
 
     A metafield never replaces a core column: only the declared keys are read.
+    ``keep`` names extra input columns to carry through.
     """
     typed = edges.select(
-        "page_id", "edge_index", "landed_at", "window_start", *core_order_columns(),
+        "page_id", "edge_index", "landed_at", "window_start", *keep, *core_order_columns(),
         *[metafield_value(k).alias(k) for k in ORDER_METAFIELD_KEYS[:-1]],
         parse_instant(metafield_value("pickup_date")).alias("pickup_date"),
     )
-    return typed.select("page_id", "edge_index", "landed_at", "window_start", *ORDER_COLUMNS)
+    return typed.select("page_id", "edge_index", "landed_at", "window_start", *keep, *ORDER_COLUMNS)
 
 
 def flatten_customers(pages: DataFrame) -> DataFrame:

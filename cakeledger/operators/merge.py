@@ -10,31 +10,53 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def upsert_latest(stored: DataFrame, batch: DataFrame, key: str = "order_id",
-                  seq: str = "updated_at") -> DataFrame:
-    """Merge ``batch`` (one row per key) into ``stored``; the source wins unless older.
+# Largest batch key set that is broadcast so untouched stored rows skip the shuffle.
+BROADCAST_KEY_LIMIT = 2_000_000
 
-    * Stored rows of keys not in the batch are kept unchanged, duplicates included.
-    * For each batch key exactly one row remains: the batch row when its ``seq`` is
-      at least the latest stored ``seq`` of that key (or the key is new), else the
-      stored row with the latest ``seq``.  A matched row is replaced whole.
 
-    Plan: one union and one window partitioned by ``key`` (a single shuffle of both
-    sides on the key), instead of an anti-join plus a join that would shuffle the
-    stored table twice.  Applying the same batch again changes nothing.
-    """
+def _window_merge(stored: DataFrame, batch: DataFrame, key: str, seq: str, batch_order: list[str]) -> DataFrame:
     cols = stored.columns
-    both = (stored.select(*cols, F.lit(0).alias("_src"))
-            .unionByName(batch.select(*cols, F.lit(1).alias("_src"))))
+    ties = [f"_t{i}" for i in range(len(batch_order))]
+    both = (stored.select(*cols, F.lit(0).alias("_src"), *[F.lit(None).alias(t) for t in ties])
+            .unionByName(batch.select(*cols, F.lit(1).alias("_src"),
+                                      *[F.col(c).alias(t) for c, t in zip(batch_order, ties)])))
     w = Window.partitionBy(key)
+    order = [F.col(seq).desc_nulls_last(), F.col("_src").desc(), *[F.col(t).desc_nulls_last() for t in ties],
+             F.xxhash64(*[F.col(c) for c in cols]).desc()]
     ranked = (both
               .withColumn("_has_batch", F.max("_src").over(w))
-              .withColumn("_rank", F.row_number().over(
-                  w.orderBy(F.col(seq).desc_nulls_last(), F.col("_src").desc(),
-                            F.xxhash64(*[F.col(c) for c in cols]).desc()))))
+              .withColumn("_rank", F.row_number().over(w.orderBy(*order))))
     return ranked.filter((F.col("_has_batch") == 0) | (F.col("_rank") == 1)).select(*cols)
 
 
+def upsert_latest(stored: DataFrame, batch: DataFrame, key: str = "order_id", seq: str = "updated_at",
+                  batch_order: list[str] | None = None, broadcast_limit: int | None = None) -> DataFrame:
+    """Merge ``batch`` into ``stored``; the source wins unless older.
+
+    * Stored rows of keys not in the batch are kept unchanged, duplicates included.
+    * For each batch key exactly one row remains: the newest batch row (by ``seq``,
+      then the ``batch_order`` columns, larger first) when its ``seq`` is at least the latest stored ``seq`` of
+      that key (or the key is new), else the stored row with the latest ``seq``.  A
+      matched row is replaced whole.
+
+    The batch need not be reduced first: one window partitioned by ``key`` over the
+    union of both sides picks the winner, so the merge costs a single shuffle.  With
+    ``broadcast_limit``, a batch whose distinct keys number at most that (checked
+    by counting, never assumed) is broadcast: stored rows of other keys then pass
+    through a broadcast anti-join unshuffled, and only rows of batch keys meet in
+    the window.  Applying the same batch again changes nothing.
+    """
+    batch_order = batch_order or []
+    if broadcast_limit:
+        keys = batch.select(key).filter(F.col(key).isNotNull()).distinct()
+        if keys.limit(broadcast_limit + 1).count() <= broadcast_limit:
+            small = F.broadcast(keys)
+            untouched = stored.join(small, key, "left_anti")
+            touched = stored.join(small, key, "left_semi")
+            return untouched.unionByName(_window_merge(touched, batch, key, seq, batch_order))
+    return _window_merge(stored, batch, key, seq, batch_order)
+
+
 def delete_by_key(stored: DataFrame, notices: DataFrame, key: str = "order_id") -> DataFrame:
     """Rows of ``stored`` whose key appears in no notice; repeats delete once."""
     return stored.join(notices.select(key).filter(F.col(key).isNotNull()), key, "left_anti").select(*stored.columns)

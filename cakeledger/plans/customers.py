@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cakeledger.operators import analytics, history
+from cakeledger.functions.columns import gid_to_id, parse_instant, parse_whole_number
 from cakeledger.operators.flatten import flatten_customers
 from cakeledger.operators.latest import latest_customer_changes, landed_order, latest_per_key
 from cakeledger.plans.common import ACTIVE_VERSION_CTE, CUSTOMER_EDGES_CTE, LATEST_CUSTOMER_CHANGES_CTE, customer_pages, versions
@@ -60,20 +61,50 @@ def list_customer_ids(spark: SparkSession, warehouse_dir: str, n: int = 250) ->
     return ids.select(F.row_number().over(Window.orderBy("customer_id")).cast("int").alias("rank"), "customer_id")
 
 
-def apply_customer_history(spark: SparkSession, warehouse_dir: str, history_dir: str | None = None) -> DataFrame:
+def stage_landed_customers(pages: DataFrame, path: str) -> DataFrame:
+    """Parse the pages once into a staged table: typed edges plus one row per rejected page."""
+    parsed = P.parse_pages(pages, "customers")
+    staged = parsed.select(
+        "page_id", "landed_at", "window_start", "http_status", "valid", "reject_reason",
+        F.try_element_at(F.col("doc.errors"), F.lit(1)).getField("message").alias("message"),
+        F.posexplode_outer(F.when(F.col("valid"), F.col("doc.data.customers.edges"))).alias("edge_index", "edge"))
+    n = F.col("edge.node")
+    typed = staged.select(
+        "page_id", F.col("edge_index").cast("int").alias("edge_index"), "landed_at", "window_start",
+        "http_status", "valid", "reject_reason", "message",
+        gid_to_id(n.getField("id")).alias("customer_id"),
+        n.getField("firstName").alias("first_name"), n.getField("lastName").alias("last_name"),
+        n.getField("email").alias("email"), n.getField("phone").alias("phone"),
+        parse_whole_number(n.getField("numberOfOrders")).alias("number_of_orders"),
+        parse_instant(n.getField("updatedAt")).alias("updated_at"))
+    return write_table(typed, path)
+
+
+def apply_customer_history(spark: SparkSession, warehouse_dir: str, history_dir: str | None = None,
+                           start_date=None, end_date=None) -> DataFrame:
     """Apply landed customer pages to the stored type-2 history and write the result.
 
     Invalid pages are written aside; the history table must exist; when no change
-    applies nothing is written and the stored history is returned.
+    applies nothing is written and the stored history is returned.  With a date
+    range, only changes whose UTC ``updatedAt`` day lies in it are applied.
     """
     history_dir = history_dir or warehouse_dir
     if not table_exists(spark, table_path(history_dir, "customer_versions")):
         raise FileNotFoundError(f"customer history missing in {history_dir}")
-    pages = customer_pages(spark, warehouse_dir)
     run = new_run_dir(spark, "apply_customer_history")
-    write_table(P.rejected_pages(pages, "customers"), table_path(run, "rejected_pages"))
+    staged = stage_landed_customers(customer_pages(spark, warehouse_dir), table_path(run, "staged_pages"))
+    write_table(staged.filter(F.col("reject_reason").isNotNull())
+                .select(F.lit("customers").alias("entity"), "page_id", "window_start", "http_status",
+                        F.col("reject_reason").alias("reason"), "message").distinct(),
+                table_path(run, "rejected_pages"))
+    edges = staged.filter(F.col("valid") & F.col("customer_id").isNotNull() & F.col("updated_at").isNotNull())
+    if start_date is not None:
+        edges = edges.filter(F.to_date("updated_at") >= F.lit(str(start_date)).cast("date"))
+    if end_date is not None:
+        edges = edges.filter(F.to_date("updated_at") <= F.lit(str(end_date)).cast("date"))
+    changes = latest_per_key(edges.withColumn("effective_date", F.date_add(F.to_date("updated_at"), 1)),
+                             ["customer_id", "effective_date"], [F.col("updated_at").desc(), *landed_order()])
     stored = versions(spark, history_dir)
-    changes = latest_customer_changes(pages)
     result, opened = history.apply_changes(stored, changes)
     if opened.isEmpty():
         return stored

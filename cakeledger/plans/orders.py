@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from cakeledger.functions.columns import zone_day_start
 from cakeledger.operators import analytics
+from cakeledger.operators.flatten import order_rows
 from cakeledger.operators.latest import (landed_order, landed_order_rows, latest_order_versions,
                                          latest_order_versions_with_landing, latest_per_key)
-from cakeledger.operators.merge import classify_against_stored, delete_by_key, upsert_latest
+from cakeledger.operators.merge import BROADCAST_KEY_LIMIT, classify_against_stored, delete_by_key, upsert_latest
 from cakeledger.plans.common import (DEFAULT_LOAD_END, DEFAULT_LOAD_START, LATEST_LANDED_ORDERS_CTE,
                                      LATEST_STORED_ORDERS_CTE, ORDER_COLUMNS_SQL, ORDER_EDGES_CTE, order_pages,
                                      orders, table)
@@ -28,8 +29,10 @@ def latest_order_versions_job(spark: SparkSession, warehouse_dir: str) -> DataFr
 
 def merged_orders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Stored orders with the newest landed version of every order merged in."""
-    batch = latest_order_versions(order_pages(spark, warehouse_dir), with_versions=False)
-    return upsert_latest(orders(spark, warehouse_dir), batch)
+    rows = window_rows(order_pages(spark, warehouse_dir))
+    return upsert_latest(orders(spark, warehouse_dir),
+                         rows.select(*ORDER_COLUMNS, *LANDING_KEYS),
+                         batch_order=LANDING_KEYS, broadcast_limit=BROADCAST_KEY_LIMIT)
 
 
 def upsert_orders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -69,19 +72,51 @@ def orders_in_window(spark: SparkSession, warehouse_dir: str, start_date=dt.date
             .select("order_id", "order_name", "processed_at", "updated_at", "financial_status"))
 
 
+# Tie-breakers between landed versions with equal updated_at, larger wins.
+LANDING_KEYS = ["landed_at", "page_id", "edge_index"]
+
+
 def _as_date(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
-def load_batch(pages: DataFrame, start_date=None, end_date=None) -> DataFrame:
-    """Typed rows of valid pages processed in [start_date, end_date + 1 day) UTC, newest per order."""
-    rows = landed_order_rows(pages)
+def window_rows(pages: DataFrame, start_date=None, end_date=None) -> DataFrame:
+    """Typed rows of valid pages processed in [start_date, end_date + 1 day) UTC, every version."""
+    return _in_window(landed_order_rows(pages).filter(F.col("order_id").isNotNull()), start_date, end_date)
+
+
+def _in_window(rows: DataFrame, start_date=None, end_date=None) -> DataFrame:
     if start_date is not None:
         rows = rows.filter(F.col("processed_at") >= F.lit(_as_date(start_date).isoformat()).cast("timestamp"))
     if end_date is not None:
         upper = _as_date(end_date) + dt.timedelta(days=1)
         rows = rows.filter(F.col("processed_at") < F.lit(upper.isoformat()).cast("timestamp"))
-    return latest_order_versions_with_landing(rows).select(*ORDER_COLUMNS)
+    return rows
+
+
+def load_batch(pages: DataFrame, start_date=None, end_date=None) -> DataFrame:
+    """The batch of a load: the newest version per order among ``window_rows``."""
+    return latest_order_versions_with_landing(window_rows(pages, start_date, end_date)).select(*ORDER_COLUMNS)
+
+
+def stage_landed_orders(pages: DataFrame, path: str) -> DataFrame:
+    """Parse the pages once and write one staged table for a load.
+
+    Valid pages contribute one typed row per edge; every rejected page contributes a
+    row with its reason and first error message.  Later steps (quarantine, the empty
+    check, the merge) read this compact table instead of parsing JSON again, and it
+    stays behind as the record of what the load saw.
+    """
+    parsed = P.parse_pages(pages, "orders")
+    edges = F.when(F.col("valid"), F.col("doc.data.orders.edges"))
+    staged = parsed.select(
+        "page_id", "landed_at", "window_start", "http_status", "valid", "reject_reason",
+        F.try_element_at(F.col("doc.errors"), F.lit(1)).getField("message").alias("message"),
+        F.posexplode_outer(edges).alias("edge_index", "edge"))
+    typed = order_rows(staged.withColumn("edge_index", F.col("edge_index").cast("int"))
+                       .withColumn("node", F.col("edge.node")).drop("edge"),
+                       keep=("http_status", "valid", "reject_reason", "message"))
+    return write_table(typed, path)
 
 
 def load_orders(spark: SparkSession, warehouse_dir: str, start_date=DEFAULT_LOAD_START,
@@ -90,23 +125,30 @@ def load_orders(spark: SparkSession, warehouse_dir: str, start_date=DEFAULT_LOAD
     """Load landed order pages for a date range into the orders table by keyed upsert.
 
     Invalid pages are written aside with their reason; the target table must exist;
-    an empty batch writes nothing and returns the target as it is.  The merged table
-    goes to a new folder, and the catalog entry is repointed at it.
+    an empty batch writes nothing and returns the target as it is.  The pages are
+    parsed once into a staged table; the batch is merged without a separate
+    reduction (newest per order wins inside the merge); the merged table goes to a
+    new folder, and the catalog entry is repointed at it.
     """
     target_dir = target_dir or warehouse_dir
     if not table_exists(spark, table_path(target_dir, "shop_orders")):
         raise FileNotFoundError(f"orders table missing in {target_dir}")
-    pages = order_pages(spark, warehouse_dir)
     run = new_run_dir(spark, "load_orders")
-    write_table(P.rejected_pages(pages, "orders"), table_path(run, "rejected_pages"))
+    staged = stage_landed_orders(order_pages(spark, warehouse_dir), table_path(run, "staged_pages"))
+    write_table(staged.filter(F.col("reject_reason").isNotNull())
+                .select(F.lit("orders").alias("entity"), "page_id", "window_start", "http_status",
+                        F.col("reject_reason").alias("reason"), "message").distinct(),
+                table_path(run, "rejected_pages"))
     target = table(spark, target_dir, "shop_orders")
-    batch = load_batch(pages, start_date, end_date)
-    if batch.isEmpty():
+    rows = _in_window(staged.filter(F.col("valid") & F.col("order_id").isNotNull()), start_date, end_date)
+    if rows.isEmpty():
         return target
-    merged = write_table(upsert_latest(target, batch), table_path(run, "shop_orders"))
+    merged = upsert_latest(target, rows.select(*ORDER_COLUMNS, *LANDING_KEYS),
+                           batch_order=LANDING_KEYS, broadcast_limit=BROADCAST_KEY_LIMIT)
+    written = write_table(merged, table_path(run, "shop_orders"))
     if catalog_name:
         register_table(spark, catalog_name, table_path(run, "shop_orders"))
-    return merged
+    return written
 
 
 def window_change_log(stored: DataFrame, landed: DataFrame) -> DataFrame:

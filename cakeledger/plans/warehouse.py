@@ -7,14 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cakeledger.operators import forecast, generate, history, reports
-from cakeledger.operators.latest import latest_customer_changes
-from cakeledger.operators.merge import upsert_latest
-from cakeledger.plans.common import (DEFAULT_AS_OF, DEFAULT_LOAD_END, DEFAULT_LOAD_START,
-                                     customer_pages, order_pages, orders, versions)
-from cakeledger.plans.orders import load_batch
+from cakeledger.operators import forecast, generate, reports
+from cakeledger.plans.common import DEFAULT_AS_OF, DEFAULT_LOAD_END, DEFAULT_LOAD_START, orders, versions
+from cakeledger.plans.customers import apply_customer_history
+from cakeledger.plans.orders import load_orders
 from cakeledger.session import new_run_dir
-from cakeledger.sources.pages import rejected_pages
 from cakeledger.sources.tables import describe, read_table, table_path, write_table
 
 STORED_TABLES = ["shop_orders", "customer_versions", "order_pages", "customer_pages", "order_deletes"]
@@ -31,26 +28,20 @@ def describe_tables(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, warehouse_dir: str, start_date=DEFAULT_LOAD_START,
                       end_date=DEFAULT_LOAD_END, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Run both loads, then both reports from the loaded tables, into one run folder.
+    """Run both loads for one date range, then both reports from the loaded tables.
 
     Returns one row per written table with its path and row count.
     """
-    run = new_run_dir(spark, "refresh_warehouse")
-    opages, cpages = order_pages(spark, warehouse_dir), customer_pages(spark, warehouse_dir)
-    write_table(rejected_pages(opages, "orders").unionByName(rejected_pages(cpages, "customers")),
-                table_path(run, "rejected_pages"))
-    loaded_orders = write_table(upsert_latest(orders(spark, warehouse_dir), load_batch(opages, start_date, end_date)),
-                                table_path(run, "shop_orders"))
-    changes = latest_customer_changes(cpages).filter(
-        (F.col("updated_at") >= F.lit(str(start_date)).cast("timestamp"))
-        & (F.col("updated_at") < F.date_add(F.lit(str(end_date)).cast("date"), 1).cast("timestamp")))
-    new_history, _ = history.apply_changes(versions(spark, warehouse_dir), changes)
-    loaded_history = write_table(new_history, table_path(run, "customer_versions"))
+    loaded_orders = load_orders(spark, warehouse_dir, start_date, end_date, catalog_name=None)
+    loaded_history = apply_customer_history(spark, warehouse_dir, start_date=start_date, end_date=end_date)
     active = loaded_history.filter("is_active")
-    write_table(reports.future_orders(loaded_orders, active, as_of), table_path(run, "future_orders"))
-    write_table(reports.paid_upcoming_orders(loaded_orders, active, as_of), table_path(run, "weekly_streamline_orders"))
-    names = ["shop_orders", "customer_versions", "future_orders", "weekly_streamline_orders"]
-    counts = [(n, table_path(run, n), spark.read.parquet(table_path(run, n)).count()) for n in names]
+    run = new_run_dir(spark, "refresh_warehouse")
+    future = write_table(reports.future_orders(loaded_orders, active, as_of), table_path(run, "future_orders"))
+    weekly = write_table(reports.paid_upcoming_orders(loaded_orders, active, as_of),
+                         table_path(run, "weekly_streamline_orders"))
+    tables = [("shop_orders", loaded_orders), ("customer_versions", loaded_history),
+              ("future_orders", future), ("weekly_streamline_orders", weekly)]
+    counts = [(name, ",".join(df.inputFiles()[:1]).rsplit("/", 1)[0], df.count()) for name, df in tables]
     return spark.createDataFrame(counts, "table_name string, path string, row_count bigint")
 
 
