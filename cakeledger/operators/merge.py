@@ -30,7 +30,8 @@ def _window_merge(stored: DataFrame, batch: DataFrame, key: str, seq: str, batch
 
 
 def upsert_latest(stored: DataFrame, batch: DataFrame, key: str = "order_id", seq: str = "updated_at",
-                  batch_order: list[str] | None = None, broadcast_limit: int | None = None) -> DataFrame:
+                  batch_order: list[str] | None = None, broadcast_limit: int | None = None,
+                  batch_rows_bound: int | None = None) -> DataFrame:
     """Merge ``batch`` into ``stored``; the source wins unless older.
 
     * Stored rows of keys not in the batch are kept unchanged, duplicates included.
@@ -44,12 +45,16 @@ def upsert_latest(stored: DataFrame, batch: DataFrame, key: str = "order_id", se
     ``broadcast_limit``, a batch whose distinct keys number at most that (checked
     by counting, never assumed) is broadcast: stored rows of other keys then pass
     through a broadcast anti-join unshuffled, and only rows of batch keys meet in
-    the window.  Applying the same batch again changes nothing.
+    the window.  ``batch_rows_bound``, a known upper bound on the batch's rows,
+    settles the check without counting.  Applying the same batch again changes
+    nothing.
     """
     batch_order = batch_order or []
     if broadcast_limit:
         keys = batch.select(key).filter(F.col(key).isNotNull()).distinct()
-        if keys.limit(broadcast_limit + 1).count() <= broadcast_limit:
+        small_enough = (batch_rows_bound <= broadcast_limit if batch_rows_bound is not None
+                        else keys.limit(broadcast_limit + 1).count() <= broadcast_limit)
+        if small_enough:
             small = F.broadcast(keys)
             untouched = stored.join(small, key, "left_anti")
             touched = stored.join(small, key, "left_semi")

@@ -197,7 +197,8 @@ def backfill_order_windows(spark: SparkSession, warehouse_dir: str, run_dir: str
     if not table_exists(spark, f"{log_path}/_SUCCESS"):
         write_table(window_change_log(orders(spark, warehouse_dir), landed), log_path, mode="overwrite")
     log = spark.read.parquet(log_path)
-    windows = sorted(r["window_start"] for r in log.select("window_start").collect())
+    edge_counts = {r["window_start"]: r["edges"] for r in log.select("window_start", "edges").collect()}
+    windows = sorted(edge_counts)
     finished = [w for w in windows if table_exists(spark, f"{run_dir}/steps/{w.isoformat()}/_SUCCESS")]
     current = (spark.read.parquet(f"{run_dir}/steps/{finished[-1].isoformat()}") if finished
                else orders(spark, warehouse_dir))
@@ -205,8 +206,9 @@ def backfill_order_windows(spark: SparkSession, warehouse_dir: str, run_dir: str
         if finished and w <= finished[-1]:
             continue
         day = landed.filter((F.col("window_start") == F.lit(w)) & F.col("order_id").isNotNull())
-        batch = latest_order_versions_with_landing(day).select(*ORDER_COLUMNS)
-        current = write_table(upsert_latest(current, batch), f"{run_dir}/steps/{w.isoformat()}", mode="overwrite")
+        merged = upsert_latest(current, day.select(*ORDER_COLUMNS, *LANDING_KEYS), batch_order=LANDING_KEYS,
+                               broadcast_limit=BROADCAST_KEY_LIMIT, batch_rows_bound=edge_counts[w])
+        current = write_table(merged, f"{run_dir}/steps/{w.isoformat()}", mode="overwrite")
     return log
 
 
