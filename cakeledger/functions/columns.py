@@ -99,3 +99,67 @@ def zone_day_start(day, zone: str) -> Column:
 def differs(left: Column, right: Column) -> Column:
     """True when two values differ, NULL counting as a value of its own."""
     return ~left.eqNullSafe(right)
+
+
+def local_to_utc(c, zone: str) -> Column:
+    """A zone-less local wall time in ``zone`` as a UTC instant.
+
+    An ambiguous wall time (the repeated hour when clocks fall back) is read as
+    standard time, the later of the two instants: when the instant an hour later
+    shows the same wall time, that later instant is taken.  A skipped wall time
+    (spring forward) moves forward by the gap.
+    """
+    wall = _col(c).cast("timestamp_ntz")
+    first = F.convert_timezone(F.lit(zone), F.lit("UTC"), wall)
+    later = first + F.expr("INTERVAL 1 HOUR")
+    same_wall = F.convert_timezone(F.lit("UTC"), F.lit(zone), later) == wall
+    return F.when(same_wall, later).otherwise(first).cast("timestamp")
+
+
+def utc_to_local_text(c, zone: str) -> Column:
+    """A UTC instant as local wall-time text in ``zone`` ('yyyy-MM-dd HH:mm:ss', no zone)."""
+    return F.date_format(local_wall_time(c, zone), "yyyy-MM-dd HH:mm:ss")
+
+
+def local_to_utc_text(c, zone: str) -> Column:
+    """Local wall-time text in ``zone`` as UTC ISO text ending in 'Z'."""
+    return F.date_format(local_to_utc(c, zone), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+
+
+def local_midnight_utc_date(c, zone: str) -> Column:
+    """The UTC date of local midnight of a local date in ``zone``."""
+    midnight = F.to_date(_col(c)).cast("timestamp_ntz")
+    return F.to_date(local_to_utc(midnight, zone))
+
+
+def business_date(now, zone: str) -> Column:
+    """The calendar date in ``zone`` at instant ``now`` (passed in, never read from a clock)."""
+    return local_date(instant(now), zone)
+
+
+def parse_date(c) -> Column:
+    """'yyyy-MM-dd' text as a date (the open end 9999-12-31 included); NULL otherwise."""
+    return F.try_to_date(_col(c), "yyyy-MM-dd")
+
+
+# Day offsets of a request's milestones: deposit created, remaining created,
+# deposit paid, remaining paid, pickup.
+TIMELINE_DAYS = [0, 1, 3, 5, 6]
+
+
+def request_timeline(start, zone: str) -> Column:
+    """Five milestones from ``start``, as local ISO text with the zone's offset."""
+    return F.array(*[
+        F.date_format(F.from_utc_timestamp(_col(start) + F.make_dt_interval(F.lit(d)), zone),
+                      "yyyy-MM-dd'T'HH:mm:ss") for d in TIMELINE_DAYS])
+
+
+def contact_fields(full_name, domain: str = "example.com", area: str = "+1512") -> Column:
+    """First and last name from a full name, with an email and a phone built from them."""
+    name = F.trim(_col(full_name))
+    first = F.split_part(name, F.lit(" "), F.lit(1))
+    last = F.split_part(name, F.lit(" "), F.lit(2))
+    digits = F.lpad(F.pmod(F.xxhash64(name), F.lit(10_000_000)).cast("string"), 7, "0")
+    return F.struct(first.alias("first_name"), last.alias("last_name"),
+                    F.concat(first, F.lit("."), last, F.lit(f"@{domain}")).alias("email"),
+                    F.concat(F.lit(area), digits).alias("phone"))

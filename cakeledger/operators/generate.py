@@ -140,3 +140,41 @@ def synthesize_order_requests(spark: SparkSession, customer_ids: DataFrame, n: i
         (F.col("base") + F.lit(TAX) + F.col("leg") * DECORATION).cast("decimal(20,4)").alias("total_price"),
         "theme", "flavor", "allergies",
         (F.col("t") + F.make_dt_interval(F.lit(PICKUP_DAYS))).alias("pickup_date"))
+
+
+# Words generated names are built from (first and last parts).
+FIRST_NAMES = ["Ada", "Bo", "Cleo", "Dara", "Eli", "Fern", "Gus", "Hana", "Ivo", "June"]
+LAST_NAMES = ["Stone", "Reed", "Vale", "Moss", "Hart", "Lane", "Frost", "Wren", "Quill", "Marsh"]
+
+
+def generate_customers(spark: SparkSession, n: int, seed: int, first_id: int = 7_100_000_000_000) -> DataFrame:
+    """``n`` customers with names, contact details and a one-line address."""
+    from cakeledger.functions.columns import contact_fields
+    base = spark.range(n).withColumnRenamed("id", "request_no")
+    full = F.concat(_pick(FIRST_NAMES, seed, "first"), F.lit(" "), _pick(LAST_NAMES, seed, "last"))
+    people = base.select("request_no", contact_fields(full).alias("c"))
+    return people.select(
+        (F.lit(first_id) + F.col("request_no")).alias("customer_id"), "c.first_name", "c.last_name", "c.email",
+        "c.phone", F.array(F.struct(
+            F.concat((_draw(seed, "street", 9000) + 100).cast("string"), F.lit(" Main St")).alias("address1"),
+            F.lit("Austin").alias("city"), F.lit("Texas").alias("province"), F.col("c.phone").alias("phone"),
+            F.lpad(_draw(seed, "zip", 100000).cast("string"), 5, "0").alias("zip"),
+            F.col("c.last_name").alias("last_name"), F.col("c.first_name").alias("first_name"),
+            F.lit("US").alias("country"))).alias("addresses"))
+
+
+def line_items(base_price: Column, draft_type: Column) -> Column:
+    """An order's line items: the sized cake with its tax line, plus decoration on the balance order."""
+    cake = F.struct(F.lit("Custom cake").alias("title"), F.lit(1).alias("quantity"),
+                    base_price.cast("decimal(20,4)").alias("price"), F.lit(1300).alias("grams"),
+                    F.lit(TAX).cast("decimal(20,4)").alias("tax"))
+    decoration = F.struct(F.lit("Decoration").alias("title"), F.lit(1).alias("quantity"),
+                          F.lit(DECORATION).cast("decimal(20,4)").alias("price"), F.lit(10).alias("grams"),
+                          F.lit(0).cast("decimal(20,4)").alias("tax"))
+    return F.when(draft_type == "remaining", F.array(cake, decoration)).otherwise(F.array(cake))
+
+
+def line_items_total(items: Column) -> Column:
+    """Sum of price times quantity plus tax over an order's line items."""
+    return F.aggregate(items, F.lit(0).cast("decimal(20,4)"),
+                       lambda acc, i: (acc + i["price"] * i["quantity"] + i["tax"]).cast("decimal(20,4)"))

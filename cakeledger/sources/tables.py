@@ -114,3 +114,58 @@ def describe(df: DataFrame, table_name: str) -> list[tuple]:
     """(table, position, column, Spark type, catalog type, nullable) for each column."""
     return [(table_name, i + 1, f.name, f.dataType.simpleString().lower(), catalog_type(f.dataType), f.nullable)
             for i, f in enumerate(df.schema.fields)]
+
+
+def create_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = TABLE_FORMAT,
+                 catalog_name: str | None = None) -> DataFrame:
+    """Write an empty table with ``schema``; fails if ``path`` already holds one."""
+    if table_exists(spark, path):
+        raise FileExistsError(f"a table already exists at {path}")
+    df = write_table(spark.createDataFrame([], schema), path, fmt=fmt)
+    if catalog_name:
+        register_table(spark, catalog_name, path, fmt)
+    return df
+
+
+def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Cast the declared columns by name in one projection; extra columns and order are kept.
+
+    A declared column missing from ``df`` is an error; a value that does not cast
+    becomes NULL.
+    """
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"columns missing from the input: {missing}")
+    types = {f.name: f.dataType for f in schema.fields}
+    return df.select(*[df[c].try_cast(types[c]).alias(c) if c in types else df[c] for c in df.columns])
+
+
+def pad_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Add each declared column ``df`` lacks as a typed NULL."""
+    from pyspark.sql import functions as F
+    extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in df.columns]
+    return df.select("*", *extra)
+
+
+def read_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """JSON records whose key sets differ, read with a declared schema (absent keys are NULL)."""
+    return spark.read.schema(schema).json(path)
+
+
+def register_views(spark: SparkSession, warehouse_dir: str, names: list[str]) -> None:
+    """Expose stored tables as temporary views under their names, for SQL."""
+    for name in names:
+        spark.read.format(TABLE_FORMAT).load(table_path(warehouse_dir, name)).createOrReplaceTempView(name)
+
+
+def sql_over_tables(spark: SparkSession, warehouse_dir: str, names: list[str], text: str,
+                    args: dict | None = None) -> DataFrame:
+    """Run SQL (CTEs, named parameters) over stored tables registered as views."""
+    register_views(spark, warehouse_dir, names)
+    return spark.sql(text, args=args)
+
+
+def list_keys(df: DataFrame, key: str, n: int = 250) -> DataFrame:
+    """The ``n`` smallest distinct values of ``key``, in order (a top-n, not a full sort)."""
+    from pyspark.sql import functions as F
+    return df.select(key).filter(F.col(key).isNotNull()).distinct().orderBy(key).limit(n)
