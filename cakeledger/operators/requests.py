@@ -56,9 +56,14 @@ def rollup(latest_orders: DataFrame) -> DataFrame:
         F.collect_set("financial_status").alias("_statuses"),
         F.count_if(F.lower(F.trim("draft_type")) == "deposit").alias("deposits"),
         F.count_if(F.lower(F.trim("draft_type")) == "remaining").alias("remainings"),
+        F.count_if((F.lower(F.trim("draft_type")) == "deposit") & is_paid()).alias("paid_deposits"),
+        F.count_if((F.lower(F.trim("draft_type")) == "remaining") & ~is_paid()).alias("unpaid_remainings"),
+        F.sum(F.when((F.lower(F.trim("draft_type")) == "remaining") & ~is_paid(), F.col("total_price")))
+         .cast("decimal(30,4)").alias("balance_due"),
     ).select(*REQUEST_KEY, "order_count", "paid_count", (F.col("paid_count") > 0).alias("ready"),
              "_d.theme", "_d.flavor", "_d.allergies", "_d.first_order_name", "total_price",
-             F.array_sort("_statuses").alias("statuses"), "deposits", "remainings"))
+             F.array_sort("_statuses").alias("statuses"), "deposits", "remainings", "paid_deposits",
+             "unpaid_remainings", "balance_due"))
 
 
 def upcoming_requests(orders: DataFrame, as_of, before=None) -> DataFrame:
@@ -129,3 +134,19 @@ def weekly_queue(orders: DataFrame, active_versions: DataFrame, as_of) -> DataFr
             .select("customer_id", "first_name", "pickup_date", "order_count", "paid_count",
                     "theme", "flavor", "allergies")
             .orderBy("pickup_date", "customer_id"))
+
+
+def balance_due_requests(orders: DataFrame, active_versions: DataFrame, as_of, days: int = 14) -> DataFrame:
+    """Upcoming requests whose deposit is paid but whose balance order is not.
+
+    Pickups within ``days`` after ``as_of``; the balance is the unpaid remaining
+    orders' total.  Contact details come from the active version (NULL if none).
+    """
+    start = instant(as_of)
+    end = start + F.make_dt_interval(F.lit(days))
+    reqs = rollup(latest_orders_where(orders, (F.col("pickup_date") > start) & (F.col("pickup_date") <= end)))
+    due = reqs.filter((F.col("paid_deposits") > 0) & (F.col("unpaid_remainings") > 0))
+    contacts = active_versions.select("customer_id", "first_name", "email", "phone")
+    return (due.join(contacts, "customer_id", "left")
+            .select("customer_id", "pickup_date", "first_order_name", "balance_due", "first_name", "email", "phone")
+            .orderBy("pickup_date", "customer_id"))

@@ -82,6 +82,12 @@ def upcoming_mix_by_week(spark: SparkSession, warehouse_dir: str, as_of=DEFAULT_
     return requests.upcoming_mix_by_week(orders(spark, warehouse_dir), as_of, zone)
 
 
+def balance_due_requests(spark: SparkSession, warehouse_dir: str, as_of=DEFAULT_AS_OF, days: int = 14) -> DataFrame:
+    """Requests picked up within ``days`` whose deposit is paid and balance is not."""
+    return requests.balance_due_requests(orders(spark, warehouse_dir), active_versions(spark, warehouse_dir),
+                                         as_of, days)
+
+
 # --- Reference SQL (DuckDB), restating each job's rules for checking ---------------
 
 FUTURE_ORDERS_SQL = f"""
@@ -162,3 +168,19 @@ SELECT r.customer_id, v.first_name, r.pickup_date, r.order_count, r.paid_count,
 FROM requests r JOIN customer_versions v ON v.customer_id = r.customer_id AND v.is_active
 WHERE r.paid_count > 0
 ORDER BY r.pickup_date, r.customer_id"""
+
+BALANCE_DUE_REQUESTS_SQL = f"""WITH {LATEST_STORED_ORDERS_CTE},
+r AS (
+  SELECT customer_id, pickup_date, arg_min_null(order_name, order_id) AS first_order_name,
+    count(*) FILTER (WHERE lower(trim(draft_type)) = 'deposit' AND financial_status = 'PAID') AS paid_deposits,
+    count(*) FILTER (WHERE lower(trim(draft_type)) = 'remaining' AND financial_status IS DISTINCT FROM 'PAID') AS unpaid,
+    CAST(sum(total_price) FILTER (WHERE lower(trim(draft_type)) = 'remaining'
+                                  AND financial_status IS DISTINCT FROM 'PAID') AS DECIMAL(30,4)) AS balance_due
+  FROM latest
+  WHERE customer_id IS NOT NULL AND pickup_date > {AS_OF_SQL}
+    AND pickup_date <= {AS_OF_SQL} + INTERVAL 14 DAY
+  GROUP BY 1, 2)
+SELECT r.customer_id, r.pickup_date, r.first_order_name, r.balance_due, v.first_name, v.email, v.phone
+FROM r LEFT JOIN customer_versions v ON v.customer_id = r.customer_id AND v.is_active
+WHERE r.paid_deposits > 0 AND r.unpaid > 0
+ORDER BY r.pickup_date, r.customer_id"""
