@@ -63,11 +63,14 @@ def write_new_table(df: DataFrame, job: str, name: str, fmt: str = TABLE_FORMAT,
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = TABLE_FORMAT) -> None:
     """Publish ``path`` under ``name`` in the catalog, repointing an existing entry."""
     quoted = f"`{name}`"
-    if spark.catalog.tableExists(name):
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source=fmt)
+    elif spark.catalog.getTable(name).isTemporary:
+        # A temporary view of that name shadows the catalog: repoint the view.
+        spark.read.format(fmt).load(path).createOrReplaceTempView(name)
+    else:
         spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=path, source=fmt)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
