@@ -154,7 +154,7 @@ def request_timeline(start, zone: str) -> Column:
                       "yyyy-MM-dd'T'HH:mm:ss") for d in TIMELINE_DAYS])
 
 
-def contact_fields(full_name, domain: str = "example.com", area: str = "+1512") -> Column:
+def contact_fields(full_name, domain: str = "example.com", area: str = "+1555") -> Column:
     """First and last name from a full name, with an email and a phone built from them."""
     name = F.trim(_col(full_name))
     first = F.split_part(name, F.lit(" "), F.lit(1))

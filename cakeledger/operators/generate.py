@@ -147,7 +147,8 @@ FIRST_NAMES = ["Ada", "Bo", "Cleo", "Dara", "Eli", "Fern", "Gus", "Hana", "Ivo",
 LAST_NAMES = ["Stone", "Reed", "Vale", "Moss", "Hart", "Lane", "Frost", "Wren", "Quill", "Marsh"]
 
 
-def generate_customers(spark: SparkSession, n: int, seed: int, first_id: int = 7_100_000_000_000) -> DataFrame:
+def generate_customers(spark: SparkSession, n: int, seed: int, first_id: int = 7_100_000_000_000,
+                       city: str = "Springfield", province: str = "Illinois") -> DataFrame:
     """``n`` customers with names, contact details and a one-line address."""
     from cakeledger.functions.columns import contact_fields
     base = spark.range(n).withColumnRenamed("id", "request_no")
@@ -157,7 +158,7 @@ def generate_customers(spark: SparkSession, n: int, seed: int, first_id: int = 7
         (F.lit(first_id) + F.col("request_no")).alias("customer_id"), "c.first_name", "c.last_name", "c.email",
         "c.phone", F.array(F.struct(
             F.concat((_draw(seed, "street", 9000) + 100).cast("string"), F.lit(" Main St")).alias("address1"),
-            F.lit("Austin").alias("city"), F.lit("Texas").alias("province"), F.col("c.phone").alias("phone"),
+            F.lit(city).alias("city"), F.lit(province).alias("province"), F.col("c.phone").alias("phone"),
             F.lpad(_draw(seed, "zip", 100000).cast("string"), 5, "0").alias("zip"),
             F.col("c.last_name").alias("last_name"), F.col("c.first_name").alias("first_name"),
             F.lit("US").alias("country"))).alias("addresses"))

@@ -35,7 +35,7 @@ def test_timeline_and_contacts(spark):
     r = df.select(C.request_timeline("t", "America/Chicago").alias("tl"), C.contact_fields("n").alias("c")).first()
     assert r["tl"][0] == "2024-06-20T10:00:00" and r["tl"][4] == "2024-06-26T10:00:00"
     assert (r["c"]["first_name"], r["c"]["last_name"], r["c"]["email"]) == ("Ada", "Stone", "Ada.Stone@example.com")
-    assert r["c"]["phone"].startswith("+1512") and len(r["c"]["phone"]) == 12
+    assert r["c"]["phone"].startswith("+1555") and len(r["c"]["phone"]) == 12
 
 
 def test_cast_pad_and_create(spark, tmp_path):
