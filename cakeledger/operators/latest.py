@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cakeledger.operators.flatten import customer_edges, flatten_customers, order_edges, order_rows
+from cakeledger.operators.flatten import flatten_customers, order_edges, order_rows
 from cakeledger.schemas import ORDER_COLUMNS
 
 # Tie-breakers for landed versions: later landing, then larger page id and edge index.
@@ -80,7 +80,3 @@ def latest_customer_changes(pages: DataFrame, per_page: bool = False) -> DataFra
     keys = ["customer_id", "effective_date"] + (["page_id"] if per_page else [])
     return latest_per_key(customer_changes(pages), keys,
                           [F.col("updated_at").desc_nulls_last(), *landed_order()])
-
-
-__all__ = ["latest_per_key", "latest_stored_orders", "latest_order_versions", "landed_order_rows",
-           "latest_customer_changes", "customer_changes", "customer_edges"]

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cakeledger.functions.columns import instant, local_date, local_wall_time, utc_offset_minutes
-from cakeledger.operators.requests import is_paid
+from cakeledger.functions.columns import instant, local_wall_time, utc_offset_minutes
 
 
 def upcoming(orders: DataFrame, as_of) -> DataFrame:
@@ -78,7 +77,3 @@ def report_json(report: DataFrame) -> DataFrame:
             c = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss'Z'")
         fields.append(c.alias(f.name))
     return report.select("pickup_date", F.to_json(F.struct(*fields)).alias("doc"))
-
-
-__all__ = ["future_orders", "paid_upcoming_orders", "this_week_orders", "orphan_orders",
-           "local_pickup_schedule", "report_json", "is_paid", "local_date"]

@@ -12,7 +12,7 @@ from cakeledger.operators import analytics
 from cakeledger.operators.flatten import order_rows
 from cakeledger.operators.latest import (landed_order, landed_order_rows, latest_order_versions,
                                          latest_order_versions_with_landing, latest_per_key)
-from cakeledger.operators.merge import BROADCAST_KEY_LIMIT, classify_against_stored, delete_by_key, upsert_latest
+from cakeledger.operators.merge import BROADCAST_KEY_LIMIT, delete_by_key, upsert_latest
 from cakeledger.plans.common import (DEFAULT_LOAD_END, DEFAULT_LOAD_START, LATEST_LANDED_ORDERS_CTE,
                                      LATEST_STORED_ORDERS_CTE, ORDER_COLUMNS_SQL, ORDER_EDGES_CTE, order_pages,
                                      orders, table)

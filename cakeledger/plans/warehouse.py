@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cakeledger.operators import forecast, generate, reports
 from cakeledger.plans.common import DEFAULT_AS_OF, DEFAULT_LOAD_END, DEFAULT_LOAD_START, orders, versions

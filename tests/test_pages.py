@@ -10,7 +10,6 @@ import pytest
 
 from cakeledger.plans import pages
 from tests import brute
-from tests.compare import norm
 
 
 def hand_chain_audit(folder):
