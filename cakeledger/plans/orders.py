@@ -82,10 +82,10 @@ def _as_date(d) -> dt.date:
 
 def window_rows(pages: DataFrame, start_date=None, end_date=None) -> DataFrame:
     """Typed rows of valid pages processed in [start_date, end_date + 1 day) UTC, every version."""
-    return _in_window(landed_order_rows(pages).filter(F.col("order_id").isNotNull()), start_date, end_date)
+    return in_processing_window(landed_order_rows(pages).filter(F.col("order_id").isNotNull()), start_date, end_date)
 
 
-def _in_window(rows: DataFrame, start_date=None, end_date=None) -> DataFrame:
+def in_processing_window(rows: DataFrame, start_date=None, end_date=None) -> DataFrame:
     if start_date is not None:
         rows = rows.filter(F.col("processed_at") >= F.lit(_as_date(start_date).isoformat()).cast("timestamp"))
     if end_date is not None:
@@ -140,7 +140,7 @@ def load_orders(spark: SparkSession, warehouse_dir: str, start_date=DEFAULT_LOAD
                         F.col("reject_reason").alias("reason"), "message").distinct(),
                 table_path(run, "rejected_pages"))
     target = table(spark, target_dir, "shop_orders")
-    rows = _in_window(staged.filter(F.col("valid") & F.col("order_id").isNotNull()), start_date, end_date)
+    rows = in_processing_window(staged.filter(F.col("valid") & F.col("order_id").isNotNull()), start_date, end_date)
     if rows.isEmpty():
         return target
     merged = upsert_latest(target, rows.select(*ORDER_COLUMNS, *LANDING_KEYS),

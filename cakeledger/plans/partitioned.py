@@ -1,0 +1,74 @@
+"""Orders kept as a catalog table partitioned by UTC creation month.
+
+A full-table upsert rewrites every stored row on every load.  With the orders table
+partitioned by creation month, a load only rewrites the months it touches: the
+months of its batch rows plus the months where stored rows of its keys live (a
+version may move month).  Those months are merged and written to a new folder, and
+only their partitions are repointed in the catalog; every other month's files stay
+where they are, unread and unwritten.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cakeledger.operators.merge import BROADCAST_KEY_LIMIT, upsert_latest
+from cakeledger.plans.common import DEFAULT_LOAD_END, DEFAULT_LOAD_START
+from cakeledger.plans.orders import LANDING_KEYS, in_processing_window, stage_landed_orders
+from cakeledger.schemas import ORDER_COLUMNS, ORDERS
+from cakeledger.session import new_run_dir
+from cakeledger.sources.tables import table_path
+
+MONTH = "created_month"
+UNKNOWN_MONTH = "unknown"
+
+
+def month_of(created_at: str = "created_at"):
+    return F.coalesce(F.date_format(F.col(created_at), "yyyy-MM"), F.lit(UNKNOWN_MONTH))
+
+
+def _ddl() -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ORDERS.fields) + f", `{MONTH}` string"
+
+
+def create_orders_by_month(spark: SparkSession, orders: DataFrame, table_name: str) -> DataFrame:
+    """Write ``orders`` partitioned by creation month and register it as ``table_name``."""
+    root = f"{new_run_dir(spark, 'orders_by_month')}/base"
+    orders.select(*ORDER_COLUMNS, month_of().alias(MONTH)).write.partitionBy(MONTH).parquet(root)
+    spark.sql(f"CREATE TABLE `{table_name}` ({_ddl()}) USING parquet PARTITIONED BY ({MONTH}) LOCATION '{root}'")
+    spark.sql(f"ALTER TABLE `{table_name}` RECOVER PARTITIONS")
+    return spark.table(table_name)
+
+
+def load_orders_by_month(spark: SparkSession, table_name: str, pages: DataFrame, start_date=DEFAULT_LOAD_START,
+                         end_date=DEFAULT_LOAD_END) -> list[str]:
+    """Load landed pages into the month-partitioned orders table; return the months rewritten.
+
+    The merge rule is the one of ``load_orders``; only touched months are read,
+    merged and rewritten.
+    """
+    run = new_run_dir(spark, "load_orders_by_month")
+    staged = stage_landed_orders(pages, table_path(run, "staged_pages"))
+    rows = in_processing_window(staged.filter(F.col("valid") & F.col("order_id").isNotNull()), start_date, end_date)
+    batch = rows.select(*ORDER_COLUMNS, *LANDING_KEYS)
+    if batch.isEmpty():
+        return []
+    stored = spark.table(table_name)
+    keys = batch.select("order_id").distinct()
+    if keys.limit(BROADCAST_KEY_LIMIT + 1).count() <= BROADCAST_KEY_LIMIT:
+        keys = F.broadcast(keys)
+    # Both lists hold at most one entry per calendar month, so they are small by construction.
+    moved_from = stored.join(keys, "order_id", "left_semi").select(MONTH).distinct()
+    moved_to = batch.select(month_of().alias(MONTH)).distinct()
+    touched = sorted(r[0] for r in moved_from.union(moved_to).distinct().collect())
+    affected = stored.filter(F.col(MONTH).isin(touched)).select(*ORDER_COLUMNS)
+    merged = upsert_latest(affected, batch, batch_order=LANDING_KEYS)
+    out = f"{run}/months"
+    merged.select(*ORDER_COLUMNS, month_of().alias(MONTH)).write.partitionBy(MONTH).parquet(out)
+    for month in touched:
+        location = f"{out}/{MONTH}={month}"
+        spark.sql(f"ALTER TABLE `{table_name}` ADD IF NOT EXISTS PARTITION ({MONTH}='{month}') LOCATION '{location}'")
+        spark.sql(f"ALTER TABLE `{table_name}` PARTITION ({MONTH}='{month}') SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table_name)
+    return touched
