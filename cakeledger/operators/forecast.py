@@ -40,11 +40,15 @@ def forecast_weeks(spark: SparkSession, weekly: DataFrame, train_before: dt.date
                            & (F.col("week_start") >= F.date_sub(cut, 7 * history_weeks)))
     fit = recent.agg(F.regr_slope("actual_requests", _week_index(F.col("week_start"))).alias("slope"),
                      F.regr_intercept("actual_requests", _week_index(F.col("week_start"))).alias("intercept"),
-                     F.avg("actual_requests").alias("level"))
+                     F.avg("actual_requests").alias("level")).first()
     weeks = spark.range(horizon).select(F.date_add(cut, (F.col("id") * 7).cast("int")).alias("week_start"))
-    predicted = F.coalesce(F.col("intercept") + F.col("slope") * _week_index(F.col("week_start")), F.col("level"))
-    return (weeks.crossJoin(fit)
-            .select("week_start", F.greatest(predicted, F.lit(0.0)).cast("double").alias("predicted_requests"))
+    # The fitted model is three numbers; it travels as literals.
+    if fit["slope"] is not None and fit["intercept"] is not None:
+        predicted = F.lit(fit["intercept"]) + F.lit(fit["slope"]) * _week_index(F.col("week_start"))
+    else:
+        predicted = F.lit(fit["level"] if fit["level"] is not None else 0.0)
+    return (weeks
+            .select("week_start", F.greatest(predicted.cast("double"), F.lit(0.0)).alias("predicted_requests"))
             .join(weekly, "week_start", "left")
             .select("week_start", "predicted_requests",
                     F.coalesce("actual_requests", F.lit(0)).cast("bigint").alias("actual_requests")))

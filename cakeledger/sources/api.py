@@ -138,7 +138,11 @@ class ShopPagesReader(DataSourceReader):
         fetcher = FETCHERS[self.options.get("fetcher", "http")](self.options)
         day = dt.date.fromisoformat(partition.day)
         cursor, page_no = None, 1
-        while page_no <= self.max_pages:
+        while True:
+            if page_no > self.max_pages:
+                # A guard against a cursor that never ends; never truncate silently.
+                raise RuntimeError(f"{self.entity} {partition.day}: more than {self.max_pages} pages; "
+                                   "raise max_pages_per_day if the day is really that large")
             page_id, status, body, fetched_at, landed_at = fetcher.fetch(self.entity, partition.day, cursor)
             yield (page_id if page_id is not None else _page_id(self.entity, partition.day, page_no),
                    day, day, page_no, cursor, fetched_at, landed_at, status, body)
