@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -178,6 +179,28 @@ def window_change_log(stored: DataFrame, landed: DataFrame) -> DataFrame:
             .select("window_start", "edges", "inserted", "updated", "unchanged", "stale"))
 
 
+def _finished(spark: SparkSession, base: str) -> str | None:
+    """A sub-folder of ``base`` whose write completed, if any."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    for status in fs.listStatus(path):
+        child = status.getPath()
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
+            return child.toString()
+    return None
+
+
+def backfill_table_after(spark: SparkSession, run_dir: str, window_start: dt.date) -> DataFrame:
+    """The orders table a backfill run left after applying ``window_start``."""
+    path = _finished(spark, f"{run_dir}/steps/{window_start.isoformat()}")
+    if path is None:
+        raise FileNotFoundError(f"window {window_start} has not finished in {run_dir}")
+    return spark.read.parquet(path)
+
+
 def backfill_order_windows(spark: SparkSession, warehouse_dir: str, run_dir: str | None = None) -> DataFrame:
     """Apply landed windows one day at a time, in order, logging what each changed.
 
@@ -189,26 +212,30 @@ def backfill_order_windows(spark: SparkSession, warehouse_dir: str, run_dir: str
     """
     run_dir = run_dir or new_run_dir(spark, "backfill_order_windows")
     pages = order_pages(spark, warehouse_dir)
-    landed_path = f"{run_dir}/landed_rows"
-    if not table_exists(spark, f"{landed_path}/_SUCCESS"):
-        write_table(landed_order_rows(pages), landed_path, partition_by=["window_start"], mode="overwrite")
+    # Every folder is written once under a fresh name; a restart reuses only
+    # folders whose write finished (_SUCCESS) and never overwrites anything.
+    landed_path = _finished(spark, f"{run_dir}/landed_rows")
+    if landed_path is None:
+        landed_path = f"{run_dir}/landed_rows/{uuid.uuid4().hex}"
+        write_table(landed_order_rows(pages), landed_path, partition_by=["window_start"])
     landed = spark.read.parquet(landed_path)
-    log_path = f"{run_dir}/log"
-    if not table_exists(spark, f"{log_path}/_SUCCESS"):
-        write_table(window_change_log(orders(spark, warehouse_dir), landed), log_path, mode="overwrite")
+    log_path = _finished(spark, f"{run_dir}/log")
+    if log_path is None:
+        log_path = f"{run_dir}/log/{uuid.uuid4().hex}"
+        write_table(window_change_log(orders(spark, warehouse_dir), landed), log_path)
     log = spark.read.parquet(log_path)
     edge_counts = {r["window_start"]: r["edges"] for r in log.select("window_start", "edges").collect()}
     windows = sorted(edge_counts)
-    finished = [w for w in windows if table_exists(spark, f"{run_dir}/steps/{w.isoformat()}/_SUCCESS")]
-    current = (spark.read.parquet(f"{run_dir}/steps/{finished[-1].isoformat()}") if finished
-               else orders(spark, warehouse_dir))
+    finished = {w: p for w in windows if (p := _finished(spark, f"{run_dir}/steps/{w.isoformat()}"))}
+    done = [w for w in windows if w in finished]
+    current = spark.read.parquet(finished[done[-1]]) if done else orders(spark, warehouse_dir)
     for w in windows:
-        if finished and w <= finished[-1]:
+        if done and w <= done[-1]:
             continue
         day = landed.filter((F.col("window_start") == F.lit(w)) & F.col("order_id").isNotNull())
         merged = upsert_latest(current, day.select(*ORDER_COLUMNS, *LANDING_KEYS), batch_order=LANDING_KEYS,
                                broadcast_limit=BROADCAST_KEY_LIMIT, batch_rows_bound=edge_counts[w])
-        current = write_table(merged, f"{run_dir}/steps/{w.isoformat()}", mode="overwrite")
+        current = write_table(merged, f"{run_dir}/steps/{w.isoformat()}/{uuid.uuid4().hex}")
     return log
 
 

@@ -99,11 +99,12 @@ def apply_customer_batch(spark: SparkSession, pages: DataFrame, batch_id: int, i
                          state_root: str) -> None:
     if versions.is_committed(spark, state_root, batch_id):
         return
-    rejected_pages(pages, "customers").write.mode("overwrite").parquet(f"{state_root}/rejected/{batch_id}")
+    rejected_pages(pages, "customers").write.parquet(versions.unique_path(f"{state_root}/rejected", batch_id))
     stored = versions.current(spark, state_root, initial)
     written = written_changes(stored, pages)
-    apply_written(stored, written).write.mode("overwrite").parquet(versions.version_path(state_root, batch_id))
-    versions.commit(spark, state_root, batch_id)
+    path = versions.new_version_path(state_root, batch_id)
+    apply_written(stored, written).write.parquet(path)
+    versions.commit(spark, state_root, batch_id, path)
 
 
 def stream_customer_history(spark: SparkSession, landing_dir: str, initial: DataFrame, state_root: str,

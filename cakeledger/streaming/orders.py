@@ -29,11 +29,12 @@ def apply_order_batch(spark: SparkSession, pages: DataFrame, batch_id: int, init
     """
     if versions.is_committed(spark, state_root, batch_id):
         return
-    rejected_pages(pages, "orders").write.mode("overwrite").parquet(f"{state_root}/rejected/{batch_id}")
+    rejected_pages(pages, "orders").write.parquet(versions.unique_path(f"{state_root}/rejected", batch_id))
     batch = latest_order_versions_with_landing(landed_order_rows(pages)).select(*ORDER_COLUMNS)
     merged = upsert_latest(versions.current(spark, state_root, initial), batch)
-    merged.write.mode("overwrite").parquet(versions.version_path(state_root, batch_id))
-    versions.commit(spark, state_root, batch_id)
+    path = versions.new_version_path(state_root, batch_id)
+    merged.write.parquet(path)
+    versions.commit(spark, state_root, batch_id, path)
 
 
 def stream_orders(spark: SparkSession, landing_dir: str, initial: DataFrame, state_root: str,

@@ -77,8 +77,9 @@ def fold_deltas(spark: SparkSession, deltas: DataFrame, batch_id: int, state_roo
     merged = (counts.unionByName(deltas).groupBy("day")
               .agg(F.sum("orders").cast("long").alias("orders"), F.sum("paid_orders").cast("long").alias("paid_orders"))
               .filter(F.col("orders") != 0))
-    merged.write.mode("overwrite").parquet(versions.version_path(state_root, batch_id))
-    versions.commit(spark, state_root, batch_id)
+    path = versions.new_version_path(state_root, batch_id)
+    merged.write.parquet(path)
+    versions.commit(spark, state_root, batch_id, path)
 
 
 def stream_upcoming_counts(spark: SparkSession, landing_dir: str, state_root: str, as_of, zone: str,

@@ -1,13 +1,17 @@
 """Versioned table folders driven by micro-batch ids.
 
-A stream writes version ``<batch_id>`` of its table into ``<root>/v/<batch_id>``
-and then a marker ``<root>/commits/<batch_id>``.  The current table is the highest
-committed version (or the initial table).  Re-running a committed batch is a no-op;
-re-running an uncommitted one overwrites its own half-written folder.
+A stream writes each version of its table into a fresh folder
+``<root>/v/<batch_id>-<unique>`` and then commits it with a marker file
+``<root>/commits/<batch_id>`` holding that folder's path.  The current table is the
+folder named by the highest committed batch (or the initial table).  Re-running a
+committed batch is a no-op; re-running an uncommitted one writes another fresh
+folder, so nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,7 +25,7 @@ def committed_ids(spark: SparkSession, root: str) -> list[int]:
     fs, p = _fs(spark, f"{root}/commits")
     if not fs.exists(p):
         return []
-    return sorted(int(s.getPath().getName()) for s in fs.listStatus(p))
+    return sorted(int(s.getPath().getName()) for s in fs.listStatus(p) if s.getPath().getName().isdigit())
 
 
 def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
@@ -29,15 +33,33 @@ def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
     return fs.exists(p)
 
 
-def commit(spark: SparkSession, root: str, batch_id: int) -> None:
+def unique_path(base: str, batch_id: int) -> str:
+    """A folder name no earlier attempt of the same batch can have used."""
+    return f"{base}/{batch_id}-{uuid.uuid4().hex}"
+
+
+def new_version_path(root: str, batch_id: int) -> str:
+    return unique_path(f"{root}/v", batch_id)
+
+
+def commit(spark: SparkSession, root: str, batch_id: int, version_path: str) -> None:
     fs, p = _fs(spark, f"{root}/commits/{batch_id}")
-    fs.create(p, True).close()
+    out = fs.create(p, False)
+    out.write(bytearray(version_path.encode("utf-8")))
+    out.close()
 
 
-def version_path(root: str, batch_id: int) -> str:
-    return f"{root}/v/{batch_id}"
+def committed_path(spark: SparkSession, root: str, batch_id: int) -> str:
+    fs, p = _fs(spark, f"{root}/commits/{batch_id}")
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine()
+    finally:
+        stream.close()
 
 
 def current(spark: SparkSession, root: str, initial: DataFrame) -> DataFrame:
     ids = committed_ids(spark, root)
-    return spark.read.parquet(version_path(root, ids[-1])) if ids else initial
+    return spark.read.parquet(committed_path(spark, root, ids[-1])) if ids else initial

@@ -64,7 +64,7 @@ def test_backfill_matches_batch_upsert_and_resumes(spark, odd_dir, tmp_path):
     assert log.count() == len({r[0] for r in pages.filter(F.col("window_start").isin(first_days))
                                 .select("window_start").distinct().collect()})
     last = max(first_days)
-    final = spark.read.parquet(f"{run}/steps/{last.isoformat()}")
+    final = jobs.backfill_table_after(spark, run, last)
     assert bag(final) == bag(jobs.merged_orders(spark, folder))
     # Running again with the same folder finds every window done and changes nothing.
     again = jobs.backfill_order_windows(spark, folder, run_dir=run)
