@@ -133,6 +133,25 @@ def detect_changes(changes: DataFrame, versions: DataFrame) -> DataFrame:
             .filter(F.size("changed_columns") > 0))
 
 
+def customer_state(stored: DataFrame) -> DataFrame:
+    """Per customer, in one aggregate: latest ``updated_at`` and the current version's attributes.
+
+    The current version is the active row with the latest start, then the latest
+    ``updated_at`` (a row hash settles exact ties), as in
+    ``current_version_per_customer``; ``_has_active`` is NULL when no row is active.
+    """
+    active = F.col("is_active")
+    rank = F.struct("effective_start_date", "updated_at", F.xxhash64(*[F.col(c) for c in stored.columns]))
+    attrs = F.struct(*[F.col(c).alias(f"_a_{c}") for c in TRACKED_CUSTOMER_COLUMNS])
+    return (stored.groupBy("customer_id").agg(
+        F.max("updated_at").alias("_max_updated_at"),
+        F.max_by(F.when(active, attrs), F.when(active, rank)).alias("_cur"),
+        F.bool_or(active).alias("_any_active"))
+        .select("customer_id", "_max_updated_at",
+                F.when(F.col("_any_active"), F.lit(True)).alias("_has_active"),
+                *[F.col(f"_cur._a_{c}").alias(f"_a_{c}") for c in TRACKED_CUSTOMER_COLUMNS]))
+
+
 def new_versions_from_changes(stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Work out which changes open a version, given the stored history.
 
@@ -147,10 +166,7 @@ def new_versions_from_changes(stored: DataFrame, changes: DataFrame) -> tuple[Da
     Returns ``(opened, closing)``: the versions to open, and per customer the
     effective date at which its stored active rows close.
     """
-    state = (stored.groupBy("customer_id").agg(F.max("updated_at").alias("_max_updated_at"))
-             .join(current_version_per_customer(stored).select(
-                 "customer_id", F.lit(True).alias("_has_active"),
-                 *[F.col(c).alias(f"_a_{c}") for c in TRACKED_CUSTOMER_COLUMNS]), "customer_id", "left"))
+    state = customer_state(stored)
     fresh = (changes.join(state, "customer_id", "left")
              .filter(F.col("_max_updated_at").isNull() | (F.col("updated_at") > F.col("_max_updated_at"))))
     w = Window.partitionBy("customer_id").orderBy("effective_date")

@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cakeledger.operators.history import current_version_per_customer, open_end
+from cakeledger.operators.history import customer_state, open_end
 from cakeledger.operators.latest import latest_customer_changes
 from cakeledger.schemas import CUSTOMER_VERSION_COLUMNS, TRACKED_CUSTOMER_COLUMNS
 from cakeledger.sources.pages import rejected_pages
@@ -66,10 +66,7 @@ def written_changes(stored: DataFrame, pages: DataFrame) -> DataFrame:
     """Changes of ``pages`` that open versions when each page is applied alone, in order."""
     changes = latest_customer_changes(pages, per_page=True)
     keyed = changes.withColumn("seq_landed", F.unix_micros("landed_at"))
-    state = (stored.groupBy("customer_id").agg(F.max("updated_at").alias("_u0"))
-             .join(current_version_per_customer(stored).select(
-                 "customer_id", F.lit(True).alias("_has_active"),
-                 *[F.col(c).alias(f"_a_{c}") for c in TRACKED_CUSTOMER_COLUMNS]), "customer_id", "left"))
+    state = customer_state(stored).withColumnRenamed("_max_updated_at", "_u0")
     rows = keyed.join(state, "customer_id", "left")
     w = Window.partitionBy("customer_id").orderBy("seq_landed", "page_id", "effective_date")
     rows = rows.withColumn("seq", F.row_number().over(w).cast("bigint"))

@@ -28,3 +28,20 @@ def test_flattening_needs_no_shuffle_and_no_python(spark, sf_tiny):
 def test_reports_prune_columns(spark, sf_tiny):
     text = plan(reports.request_rollup(spark, sf_tiny))
     assert "ReadSchema: struct<order_id:bigint,updated_at:timestamp>" in text
+
+
+def test_small_batch_merge_never_shuffles_the_stored_table(spark, sf_small):
+    from cakeledger.operators.merge import upsert_latest
+    from cakeledger.plans.orders import LANDING_KEYS, window_rows
+    stored = orders(spark, sf_small)
+    batch = window_rows(order_pages(spark, sf_small), "2024-07-01", "2024-07-02")
+    merged = upsert_latest(stored, batch.select(*stored.columns, *LANDING_KEYS), batch_order=LANDING_KEYS,
+                           broadcast_limit=10_000)
+    merged.write.format("noop").mode("overwrite").save()
+    text = plan(merged)
+    assert "BroadcastHashJoin" in text and "LeftAnti" in text
+    # The pass-through branch (stored rows of untouched keys) reaches the table scan
+    # through no hash-partitioning exchange.
+    below = text.split("LeftAnti", 1)[1]
+    to_scan = below[:below.index("FileScan parquet")]
+    assert "Exchange hashpartitioning" not in to_scan
