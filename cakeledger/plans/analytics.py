@@ -68,7 +68,7 @@ ORDERS_WITH_HISTORIC_CUSTOMER_SQL = f"""WITH {LATEST_STORED_ORDERS_CTE},
 v AS (SELECT DISTINCT * FROM customer_versions)
 SELECT l.order_id, l.created_at, l.customer_id, v.first_name, v.last_name, v.email, v.effective_start_date
 FROM latest l LEFT JOIN v ON v.customer_id = l.customer_id
-  AND v.effective_start_date <= CAST(l.created_at AS DATE) AND CAST(l.created_at AS DATE) < v.effective_end_date"""
+  AND v.effective_start_date <= CAST(l.created_at AT TIME ZONE 'UTC' AS DATE) AND CAST(l.created_at AT TIME ZONE 'UTC' AS DATE) < v.effective_end_date"""
 
 TOP_CUSTOMERS_BY_SPEND_SQL = f"""WITH {LATEST_STORED_ORDERS_CTE},
 spend AS (

@@ -137,8 +137,8 @@ customer_rows AS (
 LATEST_CUSTOMER_CHANGES_CTE = CUSTOMER_EDGES_CTE + """,
 changes AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, CAST(updated_at AS DATE) + 1 AS effective_date,
-      row_number() OVER (PARTITION BY customer_id, CAST(updated_at AS DATE)
+    SELECT *, CAST(updated_at AT TIME ZONE 'UTC' AS DATE) + 1 AS effective_date,
+      row_number() OVER (PARTITION BY customer_id, CAST(updated_at AT TIME ZONE 'UTC' AS DATE)
         ORDER BY updated_at DESC, landed_at DESC, page_id DESC, edge_index DESC) AS rn
     FROM customer_rows WHERE customer_id IS NOT NULL AND updated_at IS NOT NULL) WHERE rn = 1)"""
 
