@@ -1,4 +1,7 @@
-"""Column functions on hand-made odd values."""
+"""Column functions on hand-made odd values.
+
+All ids, times and amounts below are made up for the tests.
+"""
 
 from __future__ import annotations
 

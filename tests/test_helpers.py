@@ -1,4 +1,7 @@
-"""Smaller helpers: time-zone conversions, schemas, tables, SQL and generators."""
+"""Smaller helpers: time-zone conversions, schemas, tables, SQL and generators.
+
+Names, phone numbers and rows below are made up for the tests.
+"""
 
 from __future__ import annotations
 

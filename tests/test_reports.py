@@ -1,4 +1,4 @@
-"""Report rendering and the stored-report contract."""
+"""Report rendering and the layout of stored reports."""
 
 from __future__ import annotations
 
