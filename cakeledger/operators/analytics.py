@@ -19,7 +19,7 @@ def _paid_value():
 
 def monthly_revenue(orders: DataFrame, zone: str) -> DataFrame:
     """Orders, paid orders, paid revenue and customers per local creation month."""
-    latest = latest_stored_orders(orders)
+    latest = latest_stored_orders(orders, ["created_at", "financial_status", "total_price", "customer_id"])
     month = F.trunc(local_date("created_at", zone), "month").alias("month")
     return latest.groupBy(month).agg(
         F.count(F.lit(1)).alias("orders"),
@@ -35,7 +35,9 @@ def customer_order_summary(orders: DataFrame) -> DataFrame:
     and the distinct pickup count is expanded on (customer, pickup), so no task
     holds the hot customer's rows.
     """
-    latest = latest_stored_orders(orders).filter(F.col("customer_id").isNotNull())
+    latest = (latest_stored_orders(orders, ["customer_id", "pickup_date", "financial_status", "total_price",
+                                            "created_at"])
+              .filter(F.col("customer_id").isNotNull()))
     return latest.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_distinct("pickup_date").alias("requests"),
@@ -47,7 +49,7 @@ def customer_order_summary(orders: DataFrame) -> DataFrame:
 
 def order_count_reconciliation(orders: DataFrame, versions: DataFrame) -> DataFrame:
     """Customers whose recorded order count differs from the orders stored for them."""
-    stored = (latest_stored_orders(orders).filter(F.col("customer_id").isNotNull())
+    stored = (latest_stored_orders(orders, ["customer_id"]).filter(F.col("customer_id").isNotNull())
               .groupBy("customer_id").agg(F.count(F.lit(1)).alias("stored")))
     recorded = current_version_per_customer(versions).select("customer_id", F.col("number_of_orders").alias("recorded"))
     both = recorded.join(stored, "customer_id", "full")
@@ -63,7 +65,7 @@ def orders_with_historic_customer(orders: DataFrame, versions: DataFrame) -> Dat
     An equi-join on customer_id with the validity range as an extra join
     condition; a left join keeps orders with no valid version.
     """
-    latest = latest_stored_orders(orders).select("order_id", "created_at", "customer_id")
+    latest = latest_stored_orders(orders, ["created_at", "customer_id"]).select("order_id", "created_at", "customer_id")
     v = versions.dropDuplicates().select(
         F.col("customer_id").alias("_v_customer_id"), "first_name", "last_name", "email",
         "effective_start_date", "effective_end_date")
@@ -81,7 +83,8 @@ def top_customers_by_spend(orders: DataFrame, k: int) -> DataFrame:
     ``orderBy().limit(k)`` runs as a per-partition top-k and a merge of k-row
     lists, so no task ever sorts all customers.
     """
-    latest = latest_stored_orders(orders).filter(F.col("customer_id").isNotNull() & is_paid())
+    latest = (latest_stored_orders(orders, ["customer_id", "financial_status", "total_price"])
+              .filter(F.col("customer_id").isNotNull() & is_paid()))
     spend = latest.groupBy("customer_id").agg(
         F.coalesce(F.sum("total_price"), F.lit(0)).cast("decimal(30,4)").alias("paid_value"),
         F.count(F.lit(1)).alias("paid_orders"))
@@ -92,7 +95,7 @@ def top_customers_by_spend(orders: DataFrame, k: int) -> DataFrame:
 
 def stored_vs_landed(orders: DataFrame, landed_latest: DataFrame) -> DataFrame:
     """Order ids in both, where the landed version is newer than the stored one."""
-    stored = latest_stored_orders(orders).select(
+    stored = latest_stored_orders(orders, ["pickup_date", "financial_status"]).select(
         "order_id", *[F.col(c).alias(f"old_{c}") for c in ("updated_at", "pickup_date", "financial_status")])
     return landed_latest.join(stored, "order_id", "inner").filter(F.col("updated_at") > F.col("old_updated_at"))
 

@@ -21,7 +21,7 @@ EPOCH_MONDAY = "1970-01-05"
 
 def weekly_requests(orders: DataFrame) -> DataFrame:
     """Requests (orders sharing customer and pickup) per Monday of the UTC pickup date."""
-    reqs = (latest_stored_orders(orders)
+    reqs = (latest_stored_orders(orders, ["customer_id", "pickup_date"])
             .filter(F.col("customer_id").isNotNull() & F.col("pickup_date").isNotNull())
             .select("customer_id", "pickup_date").distinct())
     return reqs.groupBy(week_start(F.to_date("pickup_date")).alias("week_start")).agg(

@@ -34,8 +34,17 @@ def _row_tiebreak(df: DataFrame) -> Column:
     return F.xxhash64(*[F.col(c) for c in df.columns]).desc()
 
 
-def latest_stored_orders(orders: DataFrame) -> DataFrame:
-    """Stored orders reduced to one row per order_id: the latest ``updated_at``."""
+def latest_stored_orders(orders: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Stored orders reduced to one row per order_id: the latest ``updated_at``.
+
+    ``columns`` names the columns the caller needs; only those (with the key and
+    ``updated_at``) are read and shuffled, so long text columns stay in the files.
+    Rows tied on ``updated_at`` are exact copies in the stored table; the hash of the
+    kept columns only makes the pick repeatable.
+    """
+    if columns is not None:
+        keep = ["order_id", "updated_at", *[c for c in columns if c not in ("order_id", "updated_at")]]
+        orders = orders.select(*keep)
     return latest_per_key(orders, ["order_id"],
                           [F.col("updated_at").desc_nulls_last(), _row_tiebreak(orders)])
 
