@@ -17,7 +17,7 @@ from cakeledger.operators.merge import BROADCAST_KEY_LIMIT, delete_by_key, upser
 from cakeledger.plans.common import (DEFAULT_LOAD_END, DEFAULT_LOAD_START, LATEST_LANDED_ORDERS_CTE,
                                      LATEST_STORED_ORDERS_CTE, ORDER_COLUMNS_SQL, ORDER_EDGES_CTE, order_pages,
                                      orders, table)
-from cakeledger.schemas import ORDER_COLUMNS
+from cakeledger.schemas import LANDING_KEYS, ORDER_COLUMNS
 from cakeledger.session import new_run_dir
 from cakeledger.sources import pages as P
 from cakeledger.sources.tables import register_table, table_exists, table_path, write_table
@@ -73,10 +73,6 @@ def orders_in_window(spark: SparkSession, warehouse_dir: str, start_date=dt.date
             .select("order_id", "order_name", "processed_at", "updated_at", "financial_status"))
 
 
-# Tie-breakers between landed versions with equal updated_at, larger wins.
-LANDING_KEYS = ["landed_at", "page_id", "edge_index"]
-
-
 def _as_date(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 

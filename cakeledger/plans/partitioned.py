@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from cakeledger.operators.merge import BROADCAST_KEY_LIMIT, upsert_latest
 from cakeledger.plans.common import DEFAULT_LOAD_END, DEFAULT_LOAD_START
-from cakeledger.plans.orders import LANDING_KEYS, in_processing_window, stage_landed_orders
-from cakeledger.schemas import ORDER_COLUMNS, ORDERS
+from cakeledger.plans.orders import in_processing_window, stage_landed_orders
+from cakeledger.schemas import LANDING_KEYS, ORDER_COLUMNS, ORDERS
 from cakeledger.session import new_run_dir
 from cakeledger.sources.tables import table_path
 

@@ -14,6 +14,10 @@ OPEN_END = "9999-12-31"
 # Attributes whose change opens a new customer version (updated_at alone does not).
 TRACKED_CUSTOMER_COLUMNS = ["first_name", "last_name", "email", "phone", "number_of_orders"]
 
+# Tie-breakers between landed versions with equal updated_at: later landing, then
+# larger page id, then larger edge index wins.
+LANDING_KEYS = ["landed_at", "page_id", "edge_index"]
+
 # Metafield keys pivoted into order columns, in output order.
 ORDER_METAFIELD_KEYS = ["draft_type", "theme", "flavor", "allergies", "pickup_date"]
 

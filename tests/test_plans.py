@@ -32,7 +32,8 @@ def test_reports_prune_columns(spark, sf_tiny):
 
 def test_small_batch_merge_never_shuffles_the_stored_table(spark, sf_small):
     from cakeledger.operators.merge import upsert_latest
-    from cakeledger.plans.orders import LANDING_KEYS, window_rows
+    from cakeledger.plans.orders import window_rows
+    from cakeledger.schemas import LANDING_KEYS
     stored = orders(spark, sf_small)
     batch = window_rows(order_pages(spark, sf_small), "2024-07-01", "2024-07-02")
     merged = upsert_latest(stored, batch.select(*stored.columns, *LANDING_KEYS), batch_order=LANDING_KEYS,
