@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cakeledger.functions.columns import differs
+from cakeledger.operators.merge import BROADCAST_KEY_LIMIT
 from cakeledger.schemas import CUSTOMER_VERSION_COLUMNS, OPEN_END, TRACKED_CUSTOMER_COLUMNS
 
 ATTRIBUTES = ["first_name", "last_name", "email", "phone", "number_of_orders"]
@@ -187,14 +188,20 @@ def new_versions_from_changes(stored: DataFrame, changes: DataFrame) -> tuple[Da
     return opened.select(*CUSTOMER_VERSION_COLUMNS), closing
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def apply_changes(stored: DataFrame, changes: DataFrame,
+                  changes_bound: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply one load of customer changes to the stored history.
 
     Every active row of a customer with an applied change closes (end = the first
     applied effective date, inactive); closed rows never change; other rows,
-    duplicates included, are kept.  Returns ``(history, opened)``.
+    duplicates included, are kept.  ``changes_bound``, a known upper bound on the
+    rows of ``changes``, lets the close step broadcast.  Returns ``(history, opened)``.
     """
     opened, closing = new_versions_from_changes(stored, changes)
+    # Few customers change per load: when a known bound on the change rows allows,
+    # broadcast their close dates so the history is not shuffled just to close rows.
+    if changes_bound is not None and changes_bound <= BROADCAST_KEY_LIMIT:
+        closing = F.broadcast(closing)
     closed = (stored.join(closing, "customer_id", "left")
               .select(*[F.when(F.col("is_active") & F.col("_close_date").isNotNull(), F.col("_close_date"))
                         .otherwise(F.col("effective_end_date")).alias(c) if c == "effective_end_date"

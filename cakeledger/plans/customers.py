@@ -105,7 +105,8 @@ def apply_customer_history(spark: SparkSession, warehouse_dir: str, history_dir:
     changes = latest_per_key(edges.withColumn("effective_date", F.date_add(F.to_date("updated_at"), 1)),
                              ["customer_id", "effective_date"], [F.col("updated_at").desc(), *landed_order()])
     stored = versions(spark, history_dir)
-    result, opened = history.apply_changes(stored, changes)
+    # The staged table is compact, so counting its edges is cheap; it bounds the changes.
+    result, opened = history.apply_changes(stored, changes, changes_bound=edges.count())
     if opened.isEmpty():
         return stored
     return write_table(result, table_path(run, "customer_versions"))
