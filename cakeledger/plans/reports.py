@@ -51,9 +51,10 @@ def local_pickup_schedule(spark: SparkSession, warehouse_dir: str, as_of=DEFAULT
 def export_reports_json(spark: SparkSession, warehouse_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Write the future-orders report as JSON lines for the display layer."""
     report = reports.future_orders(orders(spark, warehouse_dir), active_versions(spark, warehouse_dir), as_of)
-    docs = reports.report_json(report)
-    folder = f"{new_run_dir(spark, 'export_reports_json')}/future_orders_json"
-    docs.select("doc").write.text(folder)
+    run = new_run_dir(spark, "export_reports_json")
+    # Compute the report once: keep (pickup_date, doc), then emit the JSON lines from it.
+    docs = write_table(reports.report_json(report), table_path(run, "future_orders_docs"))
+    docs.select("doc").write.text(f"{run}/future_orders_json")
     return docs
 
 
