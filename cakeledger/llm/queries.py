@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cakeledger.llm.jaccard import jaccard_components
+from cakeledger.llm.packing import pack_documents
+from cakeledger.llm.wordpieces import count_tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,3 +17,13 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 75 % or more."""
     return jaccard_components(_table(spark, folder, "documents"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and greedy longest-match tokens of every document."""
+    return count_tokens(_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token pieces with their places in sequences of 1024 tokens."""
+    return pack_documents(_table(spark, folder, "documents"))
