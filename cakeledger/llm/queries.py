@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cakeledger.llm.jaccard import jaccard_components
+from cakeledger.llm.language import fit_languages, predict_language
 from cakeledger.llm.packing import pack_documents
+from cakeledger.llm.quality import judge_quality
 from cakeledger.llm.wordpieces import count_tokens
 
 
@@ -27,3 +29,17 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token pieces with their places in sequences of 1024 tokens."""
     return pack_documents(_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures and verdict of every document."""
+    return judge_quality(_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a fifth of them, by id, is held out of training."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = fit_languages(docs.filter(~held_out).select(F.col("doc_id").alias("id"), "text", "lang"))
+    return predict_language(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score", "rejected")
