@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cakeledger.llm.jaccard import jaccard_components
 from cakeledger.llm.language import fit_languages, predict_language
 from cakeledger.llm.packing import pack_documents
+from cakeledger.llm.passages import repeated_passages
 from cakeledger.llm.quality import judge_quality
 from cakeledger.llm.wordpieces import count_tokens
 
@@ -43,3 +44,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_languages(docs.filter(~held_out).select(F.col("doc_id").alias("id"), "text", "lang"))
     return predict_language(docs, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with another one."""
+    return repeated_passages(_table(spark, folder, "documents"))

@@ -118,3 +118,13 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
             total *= _RADIX
             total += hashes[place:place + count]
     return mix(total)
+
+
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each of ``starts``, from one prefix sum over all words."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    with np.errstate(over="ignore"):
+        np.cumsum(hashes * _powers(_RADIX, len(hashes)), out=sums[1:])
+        return mix((sums[starts + size] - sums[starts]) * _powers(_INVERSE, len(hashes))[starts])
