@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cakeledger.llm.html import extract_main_text
 from cakeledger.llm.jaccard import jaccard_components
 from cakeledger.llm.language import fit_languages, predict_language
 from cakeledger.llm.packing import pack_documents
 from cakeledger.llm.passages import repeated_passages
 from cakeledger.llm.quality import judge_quality
+from cakeledger.llm.urls import judge_urls
 from cakeledger.llm.wordpieces import count_tokens
 
 
@@ -49,3 +51,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with another one."""
     return repeated_passages(_table(spark, folder, "documents"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_main_text(_table(spark, folder, "pages"))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page's URL is allowed, by site rules or by mined ones."""
+    return judge_urls(_table(spark, folder, "pages"))
