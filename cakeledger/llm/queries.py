@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cakeledger.llm.html import extract_main_text
 from cakeledger.llm.jaccard import jaccard_components
 from cakeledger.llm.language import fit_languages, predict_language
+from cakeledger.llm.leaks import find_leaks
+from cakeledger.llm.licenses import scan_licenses
 from cakeledger.llm.packing import pack_documents
 from cakeledger.llm.passages import repeated_passages
 from cakeledger.llm.quality import judge_quality
@@ -61,3 +63,13 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every page's URL is allowed, by site rules or by mined ones."""
     return judge_urls(_table(spark, folder, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, exact or edited."""
+    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in documents."""
+    return scan_licenses(_table(spark, folder, "documents"))

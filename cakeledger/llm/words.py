@@ -21,6 +21,9 @@ CHUNK_BYTES = 4 << 20
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+#: Separators when only letters and digits count: every other ASCII character.
+_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 _RADIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -68,10 +71,10 @@ class Words:
         return len(self.bounds) - 1
 
 
-def split_words(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[Words]:
+def split_words(column: pa.Array | pa.ChunkedArray, lower: bool = False, bare: bool = False) -> Iterator[Words]:
     """Words of every text of a column, in chunks of whole texts; null counts as empty.
 
-    ``lower`` hashes A-Z as a-z.
+    ``lower`` hashes A-Z as a-z. ``bare`` splits at ASCII punctuation as well.
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -84,18 +87,19 @@ def split_words(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iter
     while row < len(column):
         last = int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1
         last = min(max(last, row + 1), len(column))
-        yield _split(row, data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row], lower)
+        yield _split(row, data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row], lower,
+                     _MARK if bare else _SPACE)
         row = last
 
 
-def _split(first: int, data: np.ndarray, text_ends: np.ndarray, lower: bool) -> Words:
+def _split(first: int, data: np.ndarray, text_ends: np.ndarray, lower: bool, gaps: np.ndarray) -> Words:
     size = len(data)
     if not size:
         none = np.zeros(0, np.int64)
         return Words(first, data, text_ends, none, none, np.zeros(len(text_ends), np.int64),
                      np.zeros(0, np.uint64))
     inside = np.zeros(size + 2, dtype=bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~gaps[data]
     cut = np.zeros(size + 1, dtype=bool)
     cut[text_ends] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
