@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cakeledger.llm.components import connected_components
-from cakeledger.llm.storage import stored
+from cakeledger.llm.storage import stored, with_id
 from cakeledger.llm.words import mix, split_words, windows
 
 #: A shingle is in the last part of the order if more than one text in so many holds it.
@@ -367,8 +367,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 [batch.column(0), pa.array([n for n, _ in found], pa.int64()),
                  pa.array([k for _, k in found], pa.int64())], ["id", "n_shingles", "key"])
 
-    kind = texts.schema["id"].dataType.simpleString()
-    classes = stored(texts.mapInArrow(classed, f"id {kind}, n_shingles long, key long"), "jaccard")
+    classes = stored(texts.mapInArrow(classed, with_id(texts.schema["id"], "n_shingles long, key long")), "jaccard")
     copies = classes.filter("n_shingles > 0").groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     common = _common_shingles(texts, shingle_words)
     families = connected_components(_candidates(_prefix_rows(texts, shingle_words, percent, common), percent))

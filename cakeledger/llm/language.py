@@ -16,6 +16,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cakeledger.llm.storage import with_id
 from cakeledger.llm.words import CHUNK_BYTES, split_words
 
 #: Hash bins of the trigrams.
@@ -140,5 +141,4 @@ def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
                  pa.array([s < least_cosine for s in scores], pa.bool_())], ["id", "lang_pred", "score", "rejected"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(predicted, f"id {kind}, lang_pred string, score double, rejected boolean").withColumnRenamed("id", id_col)
+    return texts.mapInArrow(predicted, with_id(texts.schema["id"], "lang_pred string, score double, rejected boolean")).withColumnRenamed("id", id_col)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from cakeledger.llm.words import split_words, windows
 
@@ -123,7 +124,7 @@ def _leaks_of(hashes: np.ndarray, places: np.ndarray, seeds: np.ndarray, items:
                     score, end, rows = align(passage, own)
                     if score >= least * len(own) and score / len(own) > found.get(item, (0,))[0]:
                         _, length, _ = align(passage[:end][::-1], own[:rows][::-1])
-                        found[item] = (score / len(own), start + end - length, start + end)
+                        found[item] = (round(score / len(own), 6), start + end - length, start + end)
             if seed + 1 < len(items.seeds) and items.seeds[seed + 1] == items.seeds[seed]:
                 seed += 1
             else:
@@ -132,7 +133,7 @@ def _leaks_of(hashes: np.ndarray, places: np.ndarray, seeds: np.ndarray, items:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               item_id_col: str = "item_id", item_text_col: str = "text", least_score: float = 0.6) -> DataFrame:
+               item_id_col: str = "item_id", item_text_col: str = "text", least_score: float = 0.5) -> DataFrame:
     """Every text and benchmark item that it holds, in full or edited.
 
     Columns: ``id_col``, ``item_id_col``, ``score`` (1 for an exact copy, ``least_score`` at
@@ -143,8 +144,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """
     texts = docs.select(F.col(text_col).cast("string").alias("text"), F.col(id_col).alias("id"))
     items_in = benchmark.select(F.col(item_id_col), F.col(item_text_col).cast("string"))
-    kinds = [x.dataType.simpleString() for x in (texts.schema["id"], items_in.schema[0])]
-    schema = f"`{id_col}` {kinds[0]}, `{item_id_col}` {kinds[1]}, score double, start long, end long"
+    schema = StructType([StructField(id_col, texts.schema["id"].dataType), StructField(item_id_col, items_in.schema[0].dataType),
+                         *StructType.fromDDL("score double, start long, end long").fields])
     item_arrow = to_arrow_type(items_in.schema[0].dataType)
 
     def searched(items: Items):

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cakeledger.llm.storage import with_id
 from cakeledger.llm.words import split_words
 
 #: Notices by licence; a licence may have several.
@@ -123,5 +124,5 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
                 ["id", "license", "coverage", "start", "end"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(scanned, f"id {kind}, license string, coverage double, start long, end long").withColumnRenamed("id", id_col)
+    columns = "license string, coverage double, start long, end long"
+    return texts.mapInArrow(scanned, with_id(texts.schema["id"], columns)).withColumnRenamed("id", id_col)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cakeledger.llm.storage import stored
+from cakeledger.llm.storage import stored, with_id
 from cakeledger.llm.token_ids import SegmentEncoder
 
 #: Pieces that one task packs together, on average.
@@ -141,9 +141,8 @@ def tokenised_pieces(docs: DataFrame, capacity: int, tokenizer: str, end_id: int
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"id {kind}, piece int, start long, length long, ids_crc32 long"
-                            + ", ids array<int>" * with_ids)
+    return texts.mapInArrow(cut, with_id(texts.schema["id"], "piece int, start long, length long, ids_crc32 long"
+                            + ", ids array<int>" * with_ids))
 
 
 def pack_documents(docs: DataFrame, capacity: int = 1024, tokenizer: str | None = None, end_id: int = 2,

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cakeledger.llm.storage import stored
+from cakeledger.llm.storage import stored, with_id
 from cakeledger.llm.words import mix, run_hashes, split_words, windows
 
 #: Words by whose hash a start is selected, and words that bring suffixes together.
@@ -70,7 +70,7 @@ def _suffixes(texts: DataFrame, least: int, opening: int) -> DataFrame:
 
 
 def _surroundings(texts: DataFrame, points: DataFrame, reach: int) -> DataFrame:
-    """``(row, place, id, before, after)``: hashes of the words around each point, nearest first."""
+    """``(id, row, place, before, after)``: hashes of the words around each point, nearest first."""
     def around(batches):
         for batch in batches:
             places = batch.column(2)
@@ -84,15 +84,14 @@ def _surroundings(texts: DataFrame, points: DataFrame, reach: int) -> DataFrame:
                         before.append(short[max(a, a + place - reach):a + place][::-1])
                         after.append(short[a + place:min(b, a + place + reach)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(at, pa.int32()),
-                 batch.column(3).take(pa.array(rows, pa.int64())),
+                [batch.column(3).take(pa.array(rows, pa.int64())),
+                 batch.column(0).take(pa.array(rows, pa.int64())), pa.array(at, pa.int32()),
                  pa.array(before, pa.list_(pa.int32())), pa.array(after, pa.list_(pa.int32()))],
-                ["row", "place", "id", "before", "after"])
+                ["id", "row", "place", "before", "after"])
 
     wanted = points.groupBy("row").agg(F.collect_set("place").alias("places"))
-    kind = texts.schema["id"].dataType.simpleString()
     return (texts.select("row", "text", "id").join(wanted.hint("shuffle_hash"), "row").select("row", "text", "places", "id")
-            .mapInArrow(around, f"row long, place int, id {kind}, before array<int>, after array<int>")
+            .mapInArrow(around, with_id(texts.schema["id"], "row long, place int, before array<int>, after array<int>"))
             .dropDuplicates(["row", "place"]))
 
 
@@ -164,15 +163,17 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str = "doc
 
 
 def cut_repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str = "doc_id", text_col: str = "text",
-                          scope_col: str | None = None) -> DataFrame:
+                          scope_col: str | None = None, drop_emptied: bool = False) -> DataFrame:
     """``docs`` with every repeated passage cut from all texts but one.
 
     All columns stay, in order. A text that loses passages keeps the rest of its characters
-    as they are; other texts, null ones included, don't change.
+    as they are; with ``drop_emptied``, rows whose text loses all its words go. Other texts,
+    null ones included, don't change.
     """
     def cut(batches):
         for batch in batches:
             spans, out = batch.column(batch.num_columns - 1), batch.column(place).to_pylist()
+            filled = np.ones(len(out), bool)
             for words in split_words(batch.column(place)):
                 for text in range(len(words)):
                     own = spans[words.first + text].as_py()
@@ -184,10 +185,12 @@ def cut_repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str =
                         last = a + span["end"]
                         stop = words.starts[last] if last < words.bounds[text + 1] else end
                         keep[words.starts[a + span["start"]] - start:stop - start] = False
+                    filled[words.first + text] = keep[words.starts[a:words.bounds[text + 1]] - start].any()
                     out[words.first + text] = words.data[start:end][keep].tobytes().decode("utf-8", "replace")
             columns = [batch.column(i) for i in range(batch.num_columns - 1)]
             columns[place] = pa.array(out, batch.schema.field(place).type)
-            yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
+            result = pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
+            yield result.filter(pa.array(filled)) if drop_emptied else result
 
     place = docs.columns.index(text_col)
     texts = _identified(docs, id_col, text_col, scope_col)

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cakeledger.llm.storage import with_id
 from cakeledger.llm.words import Words, split_words, windows
 
 #: Character classes by byte. Bytes inside a character count with its first byte's class.
@@ -187,7 +188,6 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 ["id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
                  "character_distance", "word_distance", "nearest_lang"])
 
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(judged, f"id {kind}, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+    return texts.mapInArrow(judged, with_id(texts.schema["id"], "n_words long, word_chars long, n_symbols long, n_dup_lines long, "
                             "n_repeat_words long, base_failed boolean, kept boolean, character_distance double, "
-                            "word_distance double, nearest_lang string").withColumnRenamed("id", id_col)
+                            "word_distance double, nearest_lang string")).withColumnRenamed("id", id_col)

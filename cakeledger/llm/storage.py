@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 from cakeledger.session import new_run_dir
 
@@ -13,3 +14,8 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = new_run_dir(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_id(field: StructField, columns: str) -> StructType:
+    """Schema of ``columns`` (as DDL) behind an ``id`` of any type."""
+    return StructType([StructField("id", field.dataType), *StructType.fromDDL(columns).fields])

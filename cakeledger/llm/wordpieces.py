@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cakeledger.llm.storage import with_id
 from cakeledger.llm.words import split_words
 
 #: With so few words left to match, bytes are read in a plain loop.
@@ -139,5 +140,4 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None, id_col: str = "
                 ["id", "n_words", "n_tokens"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(counted, f"id {kind}, n_words long, n_tokens long").withColumnRenamed("id", id_col)
+    return texts.mapInArrow(counted, with_id(texts.schema["id"], "n_words long, n_tokens long")).withColumnRenamed("id", id_col)
