@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cakeledger.llm.storage import stored, with_id
-from cakeledger.llm.token_ids import SegmentEncoder
+from cakeledger.llm.token_ids import SegmentEncoder, read_ranks
 
 #: Pieces that one task packs together, on average.
 TASK_PIECES = 60_000
@@ -113,12 +113,10 @@ def tokenised_pieces(docs: DataFrame, capacity: int, tokenizer: str, end_id: int
                      id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
     """Pieces of at most ``capacity`` tokens: id, piece, start, length, ids_crc32 (and ids)."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    with open(tokenizer, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(tokenizer))
 
     def cut(batches):
-        from tokenizers import Tokenizer
-        encoder = SegmentEncoder(Tokenizer.from_str(shared.value))
+        encoder = SegmentEncoder(shared.value)
         for batch in batches:
             rows, piece, start, length, crc, ids_out = [], [], [], [], [], []
             for row, ids in encoder.encode(batch.column(1)):

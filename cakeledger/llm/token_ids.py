@@ -7,26 +7,48 @@ segment is encoded once; the ids of all texts are then gathered in one step.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 
 from cakeledger.llm.words import Words, mix, split_words
 
 #: Distinct segments kept from chunk to chunk; past this the store starts afresh.
-KEPT_SEGMENTS = 400_000
+KEPT_SEGMENTS = 1_000_000
 
 #: First two bytes of the white space outside ASCII, which may continue a run.
 _WIDE_SPACE = [0xC285, 0xC2A0, 0xE19A, 0xE280, 0xE281, 0xE380]
 
+#: How byte-level tokenizers of this kind split a text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Tokens and ids of a byte-level tokenizer file (JSON), without its special tokens.
+
+    The file writes printable bytes as themselves and the others, in order, as characters
+    from 256 on.
+    """
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    codes = {chr(b): b for b in plain}
+    codes |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+    special = {token["content"] for token in content["added_tokens"]}
+    return {bytes(codes[c] for c in token): number
+            for token, number in content["model"]["vocab"].items() if token not in special}
+
 
 class SegmentEncoder:
-    """Encodes texts with ``tokenizer`` (from the tokenizers library)."""
+    """Encodes texts with the tokens and ids of ``read_ranks``; merges go by ascending id."""
 
-    def __init__(self, tokenizer):
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.tokenizer = tokenizer
+    def __init__(self, ranks: dict[bytes, int]):
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes[list(ranks.values())] = [len(token) for token in ranks]
         self._forget()
 
     def _forget(self) -> None:
@@ -35,11 +57,16 @@ class SegmentEncoder:
         self.lengths = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths = np.array([len(x) for x in found], np.int64)
-        places = len(self.ids) + np.append(0, np.cumsum(lengths)[:-1])
-        self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.uint32)])
+    def _ids(self, text: bytes) -> np.ndarray:
+        return np.array(self.encoding.encode_ordinary(text.decode("utf-8", "replace")), np.uint32)
+
+    def _learn(self, keys: np.ndarray, texts: list[bytes]) -> None:
+        """``texts`` start with white space, so that their joint ids are each one's in order."""
+        found = self._ids(b"".join(texts))
+        ends = np.searchsorted(np.cumsum(self.sizes[found]), np.cumsum([len(t) for t in texts])) + 1
+        lengths = np.diff(np.append(0, ends))
+        places = len(self.ids) + ends - lengths
+        self.ids = np.concatenate([self.ids, found])
         keys = np.concatenate([self.keys, keys])
         order = np.argsort(keys)
         self.keys = keys[order]
@@ -56,7 +83,8 @@ class SegmentEncoder:
         # A segment runs from the end of the word before it (or the text's start) to its word's end.
         filled = bounds[1:] > bounds[:-1]
         begins = np.append(0, words.ends[:-1]) if len(words.ends) else np.zeros(0, np.int64)
-        begins[bounds[:-1][filled]] = text_ends[:-1][filled]
+        openings = bounds[:-1][filled]
+        begins[openings] = text_ends[:-1][filled]
         gap = words.starts - begins
         alone = gap == 1
         codes = np.zeros(len(gap), np.uint64)
@@ -65,31 +93,35 @@ class SegmentEncoder:
             codes[at] = hash(data[begins[at]:words.starts[at]].tobytes()) & 0xFFFFFFFFFFFF | 1 << 50
         with np.errstate(over="ignore"):
             keys = mix(words.hashes + mix(codes))
-        distinct, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        # A text's first word may have no white space in front; it is encoded by itself.
+        bare = gap == 0
+        distinct, first, which = np.unique(keys[~bare], return_index=True, return_inverse=True)
+        first = np.flatnonzero(~bare)[first]
         if len(self.keys) > KEPT_SEGMENTS:
             self._forget()
         new = ~np.isin(distinct, self.keys, assume_unique=True)
         if new.any():
-            self._learn(distinct[new], [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(
+            self._learn(distinct[new], [data[a:b].tobytes() for a, b in zip(
                 begins[first[new]].tolist(), words.ends[first[new]].tolist())])
-        segment = np.searchsorted(self.keys, distinct)[which]
+        segment = np.zeros(len(gap), np.int64)
+        segment[~bare] = np.searchsorted(self.keys, distinct)[which]
         pairs = (data[:-1].astype(np.uint16) << 8 | data[1:]) if len(data) else data
         wide = np.flatnonzero(np.isin(pairs, _WIDE_SPACE)) if data.max(initial=0) >= 0xC2 else np.zeros(0, int)
         wide = set((np.searchsorted(text_ends, wide, side="right") - 1).tolist())
         for text in range(len(words)):
             start, end, low, high = int(text_ends[text]), int(text_ends[text + 1]), bounds[text], bounds[text + 1]
             if text in wide:
-                whole = data[start:end].tobytes().decode("utf-8", "replace")
-                ids = np.array(self.tokenizer.encode(whole, add_special_tokens=False).ids, np.uint32)
+                ids = self._ids(data[start:end].tobytes())
             else:
+                opening = low < high and bare[low]
+                head = self._ids(data[start:words.ends[low]].tobytes()) if opening else self.ids[:0]
+                low += opening
                 own = segment[low:high]
                 counts = self.lengths[own]
                 ends = np.cumsum(counts)
                 total = int(ends[-1]) if len(ends) else 0
                 ids = self.ids[np.repeat(self.places[own] - ends + counts, counts) + np.arange(total)]
-                last = int(words.ends[high - 1]) if high > low else start
-                if last < end:  # white space behind the last word
-                    tail = data[last:end].tobytes().decode()
-                    ids = np.append(ids, np.array(
-                        self.tokenizer.encode(tail, add_special_tokens=False).ids, np.uint32))
+                last = int(words.ends[high - 1]) if bounds[text] < high else start
+                tail = self._ids(data[last:end].tobytes()) if last < end else self.ids[:0]
+                ids = np.concatenate([head, ids, tail])
             yield words.first + text, ids
