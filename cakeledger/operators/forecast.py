@@ -32,12 +32,10 @@ def _week_index(c) -> F.Column:
     return (F.datediff(c, F.lit(EPOCH_MONDAY).cast("date")) / 7).cast("double")
 
 
-def forecast_weeks(spark: SparkSession, weekly: DataFrame, train_before: dt.date, horizon: int,
-                   history_weeks: int = 52) -> DataFrame:
-    """Forecast ``horizon`` weeks from ``train_before`` using the preceding training weeks."""
+def forecast_weeks(spark: SparkSession, weekly: DataFrame, train_before: dt.date, horizon: int) -> DataFrame:
+    """Forecast ``horizon`` weeks from ``train_before`` using all weeks before it."""
     cut = F.lit(train_before.isoformat()).cast("date")
-    recent = weekly.filter((F.col("week_start") < cut)
-                           & (F.col("week_start") >= F.date_sub(cut, 7 * history_weeks)))
+    recent = weekly.filter(F.col("week_start") < cut)
     fit = recent.agg(F.regr_slope("actual_requests", _week_index(F.col("week_start"))).alias("slope"),
                      F.regr_intercept("actual_requests", _week_index(F.col("week_start"))).alias("intercept"),
                      F.avg("actual_requests").alias("level")).first()

@@ -27,6 +27,8 @@ BASE_PRICES = [100, 150, 200]
 TAX = 13.5
 DECORATION = 20
 # Day offsets of a request's milestones from its start instant.
+# Customer ids ranked together in one task at most.
+ID_RANGE = 100_000
 REMAINING_CREATED_DAYS = 1
 PICKUP_DAYS = 6
 
@@ -75,7 +77,7 @@ def render_order_pages(orders: DataFrame, page_size: int = PAGE_SIZE) -> DataFra
     """
     rows = (latest_stored_orders(orders).filter(F.col("processed_at").isNotNull())
             .withColumn("day", F.to_date("processed_at")))
-    placed = positions_within(rows, ["day"], ["processed_at", "order_id"], "pos")
+    placed = positions_within(rows, ["day"], ["processed_at", "order_id"], F.date_trunc("minute", "processed_at"), "pos")
     placed = (placed.withColumn("page_no", (F.floor(F.col("pos") / page_size) + 1).cast("int"))
               .withColumn("edge", F.struct(order_node(F.col("order_id") * 10).alias("node"))))
     pages = placed.groupBy("day", "page_no").agg(
@@ -88,7 +90,7 @@ def render_order_pages(orders: DataFrame, page_size: int = PAGE_SIZE) -> DataFra
         F.transform("_edges", lambda e: e["edge"]).alias("edges")).alias("orders")).alias("data")))
     fetched = F.to_timestamp(F.date_add("day", 1)) + F.expr("INTERVAL 6 HOURS")
     return pages.select(
-        (F.datediff("day", F.lit("1970-01-01").cast("date")).cast("bigint") * 100_000 + F.col("page_no")).alias("page_id"),
+        (F.datediff("day", F.lit("1970-01-01").cast("date")).cast("bigint") * F.lit(1 << 32) + F.col("page_no")).alias("page_id"),
         F.col("day").alias("window_start"), F.col("day").alias("window_end"), "page_no",
         F.when(F.col("page_no") > 1, _cursor(F.col("day"), F.col("page_no") - 1)).alias("request_cursor"),
         fetched.alias("fetched_at"), (fetched + F.expr("INTERVAL 1 MINUTE")).alias("landed_at"),
@@ -115,7 +117,7 @@ def synthesize_order_requests(spark: SparkSession, customer_ids: DataFrame, n: i
     passes through the driver or a single task.
     """
     ids = customer_ids.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
-    ranked = positions_within(ids, [], ["customer_id"], "rank")
+    ranked = positions_within(ids, [], ["customer_id"], F.floor(F.col("customer_id") / ID_RANGE), "rank")
     total = ids.count()
     if total == 0:
         raise ValueError("no customers to draw from")
@@ -142,40 +144,41 @@ def synthesize_order_requests(spark: SparkSession, customer_ids: DataFrame, n: i
         (F.col("t") + F.make_dt_interval(F.lit(PICKUP_DAYS))).alias("pickup_date"))
 
 
-# Words generated names are built from (first and last parts).
-FIRST_NAMES = ["Ada", "Bo", "Cleo", "Dara", "Eli", "Fern", "Gus", "Hana", "Ivo", "June"]
-LAST_NAMES = ["Stone", "Reed", "Vale", "Moss", "Hart", "Lane", "Frost", "Wren", "Quill", "Marsh"]
-
-
-def generate_customers(spark: SparkSession, n: int, seed: int, first_id: int = 7_100_000_000_000,
-                       city: str = "Springfield", province: str = "Illinois") -> DataFrame:
-    """``n`` customers with names, contact details and a one-line address."""
-    from cakeledger.functions.columns import contact_fields
-    base = spark.range(n).withColumnRenamed("id", "request_no")
-    full = F.concat(_pick(FIRST_NAMES, seed, "first"), F.lit(" "), _pick(LAST_NAMES, seed, "last"))
-    people = base.select("request_no", contact_fields(full).alias("c"))
-    return people.select(
-        (F.lit(first_id) + F.col("request_no")).alias("customer_id"), "c.first_name", "c.last_name", "c.email",
-        "c.phone", F.array(F.struct(
-            F.concat((_draw(seed, "street", 9000) + 100).cast("string"), F.lit(" Main St")).alias("address1"),
-            F.lit(city).alias("city"), F.lit(province).alias("province"), F.col("c.phone").alias("phone"),
-            F.lpad(_draw(seed, "zip", 100000).cast("string"), 5, "0").alias("zip"),
-            F.col("c.last_name").alias("last_name"), F.col("c.first_name").alias("first_name"),
-            F.lit("US").alias("country"))).alias("addresses"))
-
-
-def line_items(base_price: Column, draft_type: Column) -> Column:
-    """An order's line items: the sized cake with its tax line, plus decoration on the balance order."""
-    cake = F.struct(F.lit("Custom cake").alias("title"), F.lit(1).alias("quantity"),
-                    base_price.cast("decimal(20,4)").alias("price"), F.lit(1300).alias("grams"),
-                    F.lit(TAX).cast("decimal(20,4)").alias("tax"))
-    decoration = F.struct(F.lit("Decoration").alias("title"), F.lit(1).alias("quantity"),
-                          F.lit(DECORATION).cast("decimal(20,4)").alias("price"), F.lit(10).alias("grams"),
-                          F.lit(0).cast("decimal(20,4)").alias("tax"))
-    return F.when(draft_type == "remaining", F.array(cake, decoration)).otherwise(F.array(cake))
-
-
-def line_items_total(items: Column) -> Column:
-    """Sum of price times quantity plus tax over an order's line items."""
-    return F.aggregate(items, F.lit(0).cast("decimal(20,4)"),
-                       lambda acc, i: (acc + i["price"] * i["quantity"] + i["tax"]).cast("decimal(20,4)"))
+# Syllables that invented names are built from: two or three of them, each from its own list.
+NAME_STARTS = ["Ba", "Ce", "Do", "Fi", "Ga", "Ju", "Ke", "Lo", "Mi", "Na", "Pe", "Ro", "Sa", "Ti", "Vo", "Wy"]
+NAME_ENDS = ["bel", "dan", "fer", "len", "mir", "nor", "ric", "sten", "vin", "wen"]
+
+
+def _name(seed: int, field: str) -> Column:
+    return F.concat(_pick(NAME_STARTS, seed, f"{field} start"), _pick(NAME_ENDS, seed, f"{field} end"))
+
+
+def synthesize_customers(stored: DataFrame, n: int, seed: int) -> DataFrame:
+    """``n`` invented customers with the contact columns of the customer history.
+
+    Their ids follow the largest id of ``stored``; nothing else of it is used.
+    """
+    largest = stored.agg(F.coalesce(F.max("customer_id"), F.lit(0)).alias("largest"))
+    people = stored.sparkSession.range(n).withColumnRenamed("id", "request_no")
+    first, last = _name(seed, "first"), _name(seed, "last")
+    phone = F.concat(F.lit("+1"), F.lpad(_draw(seed, "phone", 10 ** 10).cast("string"), 10, "0"))
+    return people.join(F.broadcast(largest)).select(
+        (F.col("largest") + 1 + F.col("request_no")).alias("customer_id"), first.alias("first_name"),
+        last.alias("last_name"), F.concat(first, F.lit("."), last, F.lit("@example.com")).alias("email"),
+        phone.alias("phone"))
+
+
+def synthesize_order_lines(orders: DataFrame) -> DataFrame:
+    """Line items of each stored order that add up to its total: a cake, and a decoration on balance orders."""
+    latest = latest_stored_orders(orders, ["order_id", "draft_type", "total_price"])
+    decorated = F.coalesce(F.lower(F.regexp_replace("draft_type", r"^\s+|\s+$", "")) == "remaining", F.lit(False))
+
+    def money(value) -> Column:
+        return F.lit(value).cast("decimal(20,4)")
+
+    rest = F.col("total_price") - money(TAX) - F.when(decorated, money(DECORATION)).otherwise(money(0))
+    cake = F.struct(F.lit(1).alias("line_no"), F.lit("cake").alias("item"), rest.cast("decimal(20,4)").alias("price"),
+                    money(TAX).alias("tax"))
+    decoration = F.struct(F.lit(2).alias("line_no"), F.lit("decoration").alias("item"), money(DECORATION).alias("price"),
+                          money(0).alias("tax"))
+    return latest.select("order_id", F.inline(F.when(decorated, F.array(cake, decoration)).otherwise(F.array(cake))))

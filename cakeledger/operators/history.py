@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cakeledger.functions.columns import differs
-from cakeledger.operators.merge import BROADCAST_KEY_LIMIT
+from cakeledger.operators.merge import BROADCAST_ROWS
 from cakeledger.schemas import CUSTOMER_VERSION_COLUMNS, OPEN_END, TRACKED_CUSTOMER_COLUMNS
 
 ATTRIBUTES = ["first_name", "last_name", "email", "phone", "number_of_orders"]
@@ -200,7 +200,7 @@ def apply_changes(stored: DataFrame, changes: DataFrame,
     opened, closing = new_versions_from_changes(stored, changes)
     # Few customers change per load: when a known bound on the change rows allows,
     # broadcast their close dates so the history is not shuffled just to close rows.
-    if changes_bound is not None and changes_bound <= BROADCAST_KEY_LIMIT:
+    if changes_bound is not None and changes_bound <= BROADCAST_ROWS:
         closing = F.broadcast(closing)
     closed = (stored.join(closing, "customer_id", "left")
               .select(*[F.when(F.col("is_active") & F.col("_close_date").isNotNull(), F.col("_close_date"))

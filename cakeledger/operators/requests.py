@@ -16,6 +16,11 @@ REQUEST_KEY = ["customer_id", "pickup_date"]
 PAID = "PAID"
 
 
+def draft_kind() -> Column:
+    """``draft_type`` in lower case without white space around it."""
+    return F.lower(F.regexp_replace("draft_type", r"^\s+|\s+$", ""))
+
+
 def is_paid(c: str = "financial_status") -> Column:
     return F.coalesce(F.col(c) == F.lit(PAID), F.lit(False))
 
@@ -54,11 +59,11 @@ def rollup(latest_orders: DataFrame) -> DataFrame:
         F.min_by(details, "order_id").alias("_d"),
         F.sum("total_price").cast("decimal(30,4)").alias("total_price"),
         F.collect_set("financial_status").alias("_statuses"),
-        F.count_if(F.lower(F.trim("draft_type")) == "deposit").alias("deposits"),
-        F.count_if(F.lower(F.trim("draft_type")) == "remaining").alias("remainings"),
-        F.count_if((F.lower(F.trim("draft_type")) == "deposit") & is_paid()).alias("paid_deposits"),
-        F.count_if((F.lower(F.trim("draft_type")) == "remaining") & ~is_paid()).alias("unpaid_remainings"),
-        F.sum(F.when((F.lower(F.trim("draft_type")) == "remaining") & ~is_paid(), F.col("total_price")))
+        F.count_if(draft_kind() == "deposit").alias("deposits"),
+        F.count_if(draft_kind() == "remaining").alias("remainings"),
+        F.count_if((draft_kind() == "deposit") & is_paid()).alias("paid_deposits"),
+        F.count_if((draft_kind() == "remaining") & ~is_paid()).alias("unpaid_remainings"),
+        F.sum(F.when((draft_kind() == "remaining") & ~is_paid(), F.col("total_price")))
          .cast("decimal(30,4)").alias("balance_due"),
     ).select(*REQUEST_KEY, "order_count", "paid_count", (F.col("paid_count") > 0).alias("ready"),
              "_d.theme", "_d.flavor", "_d.allergies", "_d.first_order_name", "total_price",

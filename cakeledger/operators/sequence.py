@@ -1,33 +1,32 @@
 """Exact row positions within groups, without sorting a whole group in one task.
 
-A window ``row_number()`` over ``partitionBy(group)`` puts every row of a group in
-one task; one hot group then holds a large share of the data.  Instead the rows are
-range-partitioned on (group, order), numbered inside each partition with
-``monotonically_increasing_id`` after a local sort, and offset by the row counts of
-the earlier partitions of the same group.  Only a small (partition, group) count
-table is aggregated and joined back.
+A window ``row_number()`` over the group alone puts every row of a hot group in one task.
+Instead rows are numbered within (group, bucket), where the bucket is a coarse value of the
+order itself, and offset by the row counts of the group's earlier buckets. Both steps
+depend on the data only, never on how Spark happens to partition it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def positions_within(df: DataFrame, group: list[str], order: list[str], name: str = "position",
-                     num_partitions: int | None = None) -> DataFrame:
+def positions_within(df: DataFrame, group: list[str], order: list[str], bucket: Column,
+                     name: str = "position") -> DataFrame:
     """Add ``name``: the 0-based position of each row within ``group`` under ``order``.
 
-    ``order`` must be a total order within a group (ties get arbitrary positions).
+    ``order`` must be a total order within a group (ties get arbitrary positions), and
+    ``bucket`` must never fall as ``order`` rises. NULLs in the group's columns are a group.
     """
-    keys = [*group, *order]
-    ranged = (df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys))
-    ranged = (ranged.sortWithinPartitions(*keys)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    stats = ranged.groupBy("_pid", *group).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return (ranged.join(offsets.select("_pid", *group, "_first", "_offset"), ["_pid", *group])
-            .withColumn(name, (F.col("_mid") - F.col("_first") + F.col("_offset")).cast("bigint"))
-            .drop("_pid", "_mid", "_first", "_offset"))
+    rows = df.withColumn("_bucket", bucket)
+    counts = rows.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*[F.col(c).alias(f"_g_{c}") for c in group], F.col("_bucket").alias("_b"),
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(*order))
+    same = F.col("_bucket").eqNullSafe(F.col("_b"))
+    for column in group:
+        same = same & F.col(column).eqNullSafe(F.col(f"_g_{column}"))
+    return (rows.withColumn("_place", place).join(offsets, same)
+            .withColumn(name, (F.col("_place") - 1 + F.col("_offset")).cast("bigint")).select(*df.columns, name))

@@ -15,7 +15,7 @@ from cakeledger.plans.common import ACTIVE_VERSION_CTE, CUSTOMER_EDGES_CTE, LATE
 from cakeledger.schemas import CUSTOMER_VERSION_COLUMNS, CUSTOMER_VERSIONS
 from cakeledger.session import new_run_dir
 from cakeledger.sources import pages as P
-from cakeledger.sources.tables import table_exists, table_path, write_table
+from cakeledger.sources.tables import current_table, loaded_table_name, register_table, table_path, write_table
 
 
 def current_customers(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def stage_landed_customers(pages: DataFrame, path: str) -> DataFrame:
     parsed = P.parse_pages(pages, "customers")
     staged = parsed.select(
         "page_id", "landed_at", "window_start", "http_status", "valid", "reject_reason",
-        F.try_element_at(F.col("doc.errors"), F.lit(1)).getField("message").alias("message"),
+        P.first_error().alias("message"),
         F.posexplode_outer(F.when(F.col("valid"), F.col("doc.data.customers.edges"))).alias("edge_index", "edge"))
     n = F.col("edge.node")
     typed = staged.select(
@@ -80,17 +80,17 @@ def stage_landed_customers(pages: DataFrame, path: str) -> DataFrame:
     return write_table(typed, path)
 
 
-def apply_customer_history(spark: SparkSession, warehouse_dir: str, history_dir: str | None = None,
+def apply_customer_history(spark: SparkSession, warehouse_dir: str, target: str | None = None,
                            start_date=None, end_date=None) -> DataFrame:
     """Apply landed customer pages to the stored type-2 history and write the result.
 
+    ``target`` names the catalog table that is read and republished, as in ``load_orders``.
     Invalid pages are written aside; the history table must exist; when no change
     applies nothing is written and the stored history is returned.  With a date
     range, only changes whose UTC ``updatedAt`` day lies in it are applied.
     """
-    history_dir = history_dir or warehouse_dir
-    if not table_exists(spark, table_path(history_dir, "customer_versions")):
-        raise FileNotFoundError(f"customer history missing in {history_dir}")
+    name = target or loaded_table_name(warehouse_dir, "customer_versions")
+    stored = current_table(spark, name, warehouse_dir, "customer_versions")
     run = new_run_dir(spark, "apply_customer_history")
     staged = stage_landed_customers(customer_pages(spark, warehouse_dir), table_path(run, "staged_pages"))
     write_table(staged.filter(F.col("reject_reason").isNotNull())
@@ -104,12 +104,13 @@ def apply_customer_history(spark: SparkSession, warehouse_dir: str, history_dir:
         edges = edges.filter(F.to_date("updated_at") <= F.lit(str(end_date)).cast("date"))
     changes = latest_per_key(edges.withColumn("effective_date", F.date_add(F.to_date("updated_at"), 1)),
                              ["customer_id", "effective_date"], [F.col("updated_at").desc(), *landed_order()])
-    stored = versions(spark, history_dir)
     # The staged table is compact, so counting its edges is cheap; it bounds the changes.
     result, opened = history.apply_changes(stored, changes, changes_bound=edges.count())
     if opened.isEmpty():
         return stored
-    return write_table(result, table_path(run, "customer_versions"))
+    written = write_table(result, table_path(run, "customer_versions"))
+    register_table(spark, name, table_path(run, "customer_versions"))
+    return written
 
 
 def replay_customer_loads(spark: SparkSession, warehouse_dir: str) -> DataFrame:

@@ -13,14 +13,14 @@ from cakeledger.operators import analytics
 from cakeledger.operators.flatten import order_rows
 from cakeledger.operators.latest import (landed_order, landed_order_rows, latest_order_versions,
                                          latest_order_versions_with_landing, latest_per_key)
-from cakeledger.operators.merge import BROADCAST_KEY_LIMIT, delete_by_key, upsert_latest
+from cakeledger.operators.merge import delete_by_key, upsert_latest
 from cakeledger.plans.common import (DEFAULT_LOAD_END, DEFAULT_LOAD_START, LATEST_LANDED_ORDERS_CTE,
                                      LATEST_STORED_ORDERS_CTE, ORDER_COLUMNS_SQL, ORDER_EDGES_CTE, order_pages,
                                      orders, table)
 from cakeledger.schemas import LANDING_KEYS, ORDER_COLUMNS
 from cakeledger.session import new_run_dir
 from cakeledger.sources import pages as P
-from cakeledger.sources.tables import register_table, table_exists, table_path, write_table
+from cakeledger.sources.tables import current_table, loaded_table_name, register_table, table_path, write_table
 
 
 def latest_order_versions_job(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def merged_orders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     rows = window_rows(order_pages(spark, warehouse_dir))
     return upsert_latest(orders(spark, warehouse_dir),
                          rows.select(*ORDER_COLUMNS, *LANDING_KEYS),
-                         batch_order=LANDING_KEYS, broadcast_limit=BROADCAST_KEY_LIMIT)
+                         batch_order=LANDING_KEYS)
 
 
 def upsert_orders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def stage_landed_orders(pages: DataFrame, path: str) -> DataFrame:
     edges = F.when(F.col("valid"), F.col("doc.data.orders.edges"))
     staged = parsed.select(
         "page_id", "landed_at", "window_start", "http_status", "valid", "reject_reason",
-        F.try_element_at(F.col("doc.errors"), F.lit(1)).getField("message").alias("message"),
+        P.first_error().alias("message"),
         F.posexplode_outer(edges).alias("edge_index", "edge"))
     typed = order_rows(staged.withColumn("edge_index", F.col("edge_index").cast("int"))
                        .withColumn("node", F.col("edge.node")).drop("edge"),
@@ -117,34 +117,31 @@ def stage_landed_orders(pages: DataFrame, path: str) -> DataFrame:
 
 
 def load_orders(spark: SparkSession, warehouse_dir: str, start_date=DEFAULT_LOAD_START,
-                end_date=DEFAULT_LOAD_END, target_dir: str | None = None,
-                catalog_name: str | None = "shop_orders") -> DataFrame:
+                end_date=DEFAULT_LOAD_END, target: str | None = None) -> DataFrame:
     """Load landed order pages for a date range into the orders table by keyed upsert.
 
-    Invalid pages are written aside with their reason; the target table must exist;
-    an empty batch writes nothing and returns the target as it is.  The pages are
-    parsed once into a staged table; the batch is merged without a separate
-    reduction (newest per order wins inside the merge); the merged table goes to a
-    new folder, and the catalog entry is repointed at it.
+    ``target`` names the catalog table that is read, merged into and republished, so each
+    load builds on the ones before it; by default it is the folder's own name for loaded
+    orders. Before the first load the folder's ``shop_orders`` are the starting point, and
+    one of the two must exist. Invalid pages are written aside with their reason; an empty
+    batch writes nothing and returns the target as it is.  The pages are parsed once into
+    a staged table; the batch is merged without a separate reduction (newest per order
+    wins inside the merge).
     """
-    target_dir = target_dir or warehouse_dir
-    if not table_exists(spark, table_path(target_dir, "shop_orders")):
-        raise FileNotFoundError(f"orders table missing in {target_dir}")
+    name = target or loaded_table_name(warehouse_dir, "shop_orders")
+    stored = current_table(spark, name, warehouse_dir, "shop_orders")
     run = new_run_dir(spark, "load_orders")
     staged = stage_landed_orders(order_pages(spark, warehouse_dir), table_path(run, "staged_pages"))
     write_table(staged.filter(F.col("reject_reason").isNotNull())
                 .select(F.lit("orders").alias("entity"), "page_id", "window_start", "http_status",
                         F.col("reject_reason").alias("reason"), "message").distinct(),
                 table_path(run, "rejected_pages"))
-    target = table(spark, target_dir, "shop_orders")
     rows = in_processing_window(staged.filter(F.col("valid") & F.col("order_id").isNotNull()), start_date, end_date)
     if rows.isEmpty():
-        return target
-    merged = upsert_latest(target, rows.select(*ORDER_COLUMNS, *LANDING_KEYS),
-                           batch_order=LANDING_KEYS, broadcast_limit=BROADCAST_KEY_LIMIT)
+        return stored
+    merged = upsert_latest(stored, rows.select(*ORDER_COLUMNS, *LANDING_KEYS), batch_order=LANDING_KEYS)
     written = write_table(merged, table_path(run, "shop_orders"))
-    if catalog_name:
-        register_table(spark, catalog_name, table_path(run, "shop_orders"))
+    register_table(spark, name, table_path(run, "shop_orders"))
     return written
 
 
@@ -190,10 +187,10 @@ def _finished(spark: SparkSession, base: str) -> str | None:
 
 
 def backfill_table_after(spark: SparkSession, run_dir: str, window_start: dt.date) -> DataFrame:
-    """The orders table a backfill run left after applying ``window_start``."""
+    """The orders table a backfill run left after ``window_start``, which must hold orders."""
     path = _finished(spark, f"{run_dir}/steps/{window_start.isoformat()}")
     if path is None:
-        raise FileNotFoundError(f"window {window_start} has not finished in {run_dir}")
+        raise FileNotFoundError(f"window {window_start} has no finished step in {run_dir}")
     return spark.read.parquet(path)
 
 
@@ -201,8 +198,10 @@ def backfill_order_windows(spark: SparkSession, warehouse_dir: str, run_dir: str
     """Apply landed windows one day at a time, in order, logging what each changed.
 
     Each window's valid pages are reduced to one row per order and merged into the
-    table left by the previous window; the table is written after every window, so
-    a restarted run (same ``run_dir``) continues after the last finished window.
+    table left by the previous window; the table is written after every window with
+    orders, so a restarted run (same ``run_dir``) continues after the last finished one.
+    A window whose valid pages are all empty is logged with zeros and leaves the table as
+    it is.
     The loop is over days, never over rows: one Spark job per window, reading only
     that window's partition of the once-parsed pages.
     """
@@ -218,10 +217,12 @@ def backfill_order_windows(spark: SparkSession, warehouse_dir: str, run_dir: str
     log_path = _finished(spark, f"{run_dir}/log")
     if log_path is None:
         log_path = f"{run_dir}/log/{uuid.uuid4().hex}"
-        write_table(window_change_log(orders(spark, warehouse_dir), landed), log_path)
+        windows = P.valid_pages(pages, "orders").select("window_start").distinct()
+        changes = window_change_log(orders(spark, warehouse_dir), landed)
+        write_table(windows.join(changes, "window_start", "left").fillna(0), log_path)
     log = spark.read.parquet(log_path)
     edge_counts = {r["window_start"]: r["edges"] for r in log.select("window_start", "edges").collect()}
-    windows = sorted(edge_counts)
+    windows = sorted(w for w, edges in edge_counts.items() if edges)
     finished = {w: p for w in windows if (p := _finished(spark, f"{run_dir}/steps/{w.isoformat()}"))}
     done = [w for w in windows if w in finished]
     current = spark.read.parquet(finished[done[-1]]) if done else orders(spark, warehouse_dir)
@@ -230,7 +231,7 @@ def backfill_order_windows(spark: SparkSession, warehouse_dir: str, run_dir: str
             continue
         day = landed.filter((F.col("window_start") == F.lit(w)) & F.col("order_id").isNotNull())
         merged = upsert_latest(current, day.select(*ORDER_COLUMNS, *LANDING_KEYS), batch_order=LANDING_KEYS,
-                               broadcast_limit=BROADCAST_KEY_LIMIT, batch_rows_bound=edge_counts[w])
+                               batch_rows_bound=edge_counts[w])
         current = write_table(merged, f"{run_dir}/steps/{w.isoformat()}/{uuid.uuid4().hex}")
     return log
 

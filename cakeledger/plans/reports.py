@@ -8,13 +8,15 @@ from cakeledger.operators import reports, requests
 from cakeledger.plans.common import (AS_OF_SQL, BUSINESS_ZONE, DEFAULT_AS_OF, LATEST_STORED_ORDERS_CTE, REQUESTS_CTE,
                                      active_versions, orders, versions)
 from cakeledger.session import new_run_dir
-from cakeledger.sources.tables import table_path, write_table
+from cakeledger.sources.tables import register_table, table_path, write_table
 
 
 def _store_sorted(report: DataFrame, job: str, name: str, order: list[str]) -> DataFrame:
-    """Overwrite the stored report in full (a new folder) and return it in order."""
+    """Write the report, publish it in full as catalog table ``name`` and return it in order."""
     path = table_path(new_run_dir(report.sparkSession, job), name)
-    return write_table(report, path).orderBy(*order)
+    written = write_table(report, path)
+    register_table(report.sparkSession, name, path)
+    return written.orderBy(*order)
 
 
 def future_orders(spark: SparkSession, warehouse_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

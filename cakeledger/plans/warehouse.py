@@ -11,7 +11,7 @@ from cakeledger.plans.common import DEFAULT_AS_OF, DEFAULT_LOAD_END, DEFAULT_LOA
 from cakeledger.plans.customers import apply_customer_history
 from cakeledger.plans.orders import load_orders
 from cakeledger.session import new_run_dir
-from cakeledger.sources.tables import describe, read_table, table_path, write_table
+from cakeledger.sources.tables import describe, read_table, register_table, table_path, write_table
 
 STORED_TABLES = ["shop_orders", "customer_versions", "order_pages", "customer_pages", "order_deletes"]
 
@@ -29,15 +29,19 @@ def refresh_warehouse(spark: SparkSession, warehouse_dir: str, start_date=DEFAUL
                       end_date=DEFAULT_LOAD_END, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Run both loads for one date range, then both reports from the loaded tables.
 
+    All four tables are published in the catalog; the next refresh starts from the loaded ones.
+
     Returns one row per written table with its path and row count.
     """
-    loaded_orders = load_orders(spark, warehouse_dir, start_date, end_date, catalog_name=None)
+    loaded_orders = load_orders(spark, warehouse_dir, start_date, end_date)
     loaded_history = apply_customer_history(spark, warehouse_dir, start_date=start_date, end_date=end_date)
     active = loaded_history.filter("is_active")
     run = new_run_dir(spark, "refresh_warehouse")
     future = write_table(reports.future_orders(loaded_orders, active, as_of), table_path(run, "future_orders"))
     weekly = write_table(reports.paid_upcoming_orders(loaded_orders, active, as_of),
                          table_path(run, "weekly_streamline_orders"))
+    for name in ("future_orders", "weekly_streamline_orders"):
+        register_table(spark, name, table_path(run, name))
     tables = [("shop_orders", loaded_orders), ("customer_versions", loaded_history),
               ("future_orders", future), ("weekly_streamline_orders", weekly)]
     counts = [(name, ",".join(df.inputFiles()[:1]).rsplit("/", 1)[0], df.count()) for name, df in tables]
@@ -60,6 +64,19 @@ def synthesize_order_requests(spark: SparkSession, warehouse_dir: str, n: int |
     return generate.synthesize_order_requests(spark, ids, n, seed, start, end, status)
 
 
+def synthesize_customers(spark: SparkSession, warehouse_dir: str, n: int | None = None, seed: int = 42) -> DataFrame:
+    """Invented customers to fill a test warehouse: as many as are stored by default."""
+    stored = versions(spark, warehouse_dir).select("customer_id")
+    if n is None:
+        n = stored.filter("customer_id is not null").distinct().count()
+    return generate.synthesize_customers(stored, n, seed)
+
+
+def synthesize_order_lines(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Stand-in line items for every stored order, adding up to its total."""
+    return generate.synthesize_order_lines(orders(spark, warehouse_dir))
+
+
 def weekly_workload_forecast(spark: SparkSession, warehouse_dir: str, train_before=dt.date(2024, 6, 3),
                              horizon: int = 22) -> DataFrame:
     """Forecast weekly requests for ``horizon`` weeks from ``train_before``, with actuals."""
@@ -67,5 +84,5 @@ def weekly_workload_forecast(spark: SparkSession, warehouse_dir: str, train_befo
     return forecast.forecast_weeks(spark, weekly, train_before, horizon)
 
 
-__all__ = ["describe_tables", "refresh_warehouse", "render_order_pages", "synthesize_order_requests",
-           "weekly_workload_forecast"]
+__all__ = ["describe_tables", "refresh_warehouse", "render_order_pages", "synthesize_customers", "synthesize_order_lines",
+           "synthesize_order_requests",            "weekly_workload_forecast"]

@@ -71,27 +71,6 @@ ORDER_DELETES = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
-WEEKLY_STREAMLINE_ORDERS = T.StructType([
-    T.StructField("order_name", T.StringType()),
-    T.StructField("first_name", T.StringType()),
-    T.StructField("draft_type", T.StringType()),
-    T.StructField("theme", T.StringType()),
-    T.StructField("flavor", T.StringType()),
-    T.StructField("allergies", T.StringType()),
-    T.StructField("pickup_date", T.TimestampType()),
-])
-
-FUTURE_ORDERS = T.StructType([
-    T.StructField("order_name", T.StringType()),
-    T.StructField("first_name", T.StringType()),
-    T.StructField("financial_status", T.StringType()),
-    T.StructField("draft_type", T.StringType()),
-    T.StructField("theme", T.StringType()),
-    T.StructField("flavor", T.StringType()),
-    T.StructField("allergies", T.StringType()),
-    T.StructField("pickup_date", T.TimestampType()),
-])
-
 _S = T.StringType()
 
 PAGE_INFO = T.StructType([
@@ -136,9 +115,8 @@ CUSTOMER_NODE = T.StructType([
     T.StructField("updatedAt", _S),
 ])
 
-ERRORS = T.ArrayType(T.StructType([T.StructField("message", _S)]))
-
-CORRUPT_RECORD = "_corrupt_record"
+# Kept as JSON text, so that errors in an unexpected form don't spoil the page's other fields.
+ERRORS = _S
 
 
 def page_body_schema(entity: str) -> T.StructType:
@@ -151,5 +129,4 @@ def page_body_schema(entity: str) -> T.StructType:
     return T.StructType([
         T.StructField("data", T.StructType([T.StructField(entity, connection)])),
         T.StructField("errors", ERRORS),
-        T.StructField(CORRUPT_RECORD, _S),
     ])

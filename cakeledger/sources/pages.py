@@ -2,16 +2,17 @@
 
 Each landed page is one row whose ``body`` is the JSON document returned by the
 shop's paginated API.  Bodies are parsed once with a declared schema (leaves as
-text); a body that is not well-formed JSON is caught in the corrupt-record column
-instead of failing the job.
+text); a body that is not one well-formed JSON document has no parsed form and is set
+aside instead of failing the job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cakeledger.schemas import CORRUPT_RECORD, page_body_schema
+from cakeledger.schemas import page_body_schema
 
 ENTITIES = ("orders", "customers")
 
@@ -32,11 +33,16 @@ def parse_pages(pages: DataFrame, entity: str) -> DataFrame:
     """
     if entity not in ENTITIES:
         raise ValueError(f"entity must be one of {ENTITIES}, not {entity!r}")
-    doc = F.from_json("body", page_body_schema(entity), {"columnNameOfCorruptRecord": CORRUPT_RECORD})
-    parsed = pages.withColumn("doc", doc)
-    malformed = F.col("body").isNull() | F.col(f"doc.{CORRUPT_RECORD}").isNotNull()
+    # Wrapped in brackets, a body is one element only if it is one whole JSON document. The
+    # generated row keeps Spark from parsing once more for every later use of the result.
+    wrapped = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(page_body_schema(entity)),
+                          {"allowSingleQuotes": "false"})
+    parsed = pages.select("*", F.explode_outer(F.array(wrapped)).alias("_docs"))
+    parsed = parsed.withColumn("doc", F.when(F.size("_docs") == 1, F.col("_docs")[0])).drop("_docs")
+    malformed = F.col("doc").isNull()
     connection = F.col(f"doc.data.{entity}")
-    has_errors = F.coalesce(F.size(F.col("doc.errors")) > 0, F.lit(False))
+    errors = F.regexp_replace(F.col("doc.errors"), r"\s", "")
+    has_errors = F.coalesce(~errors.isin("", "[]", "null", "{}"), F.lit(False))
     status_ok = F.coalesce(F.col("http_status") == 200, F.lit(False))
     valid = status_ok & ~malformed & connection.getField("edges").isNotNull()
     reason = (F.when(~status_ok, F.lit(REASON_HTTP_STATUS))
@@ -45,6 +51,12 @@ def parse_pages(pages: DataFrame, entity: str) -> DataFrame:
     return parsed.withColumn("valid", valid).withColumn("reject_reason", reason)
 
 
+def first_error() -> Column:
+    """Message of a parsed page's first error; NULL where there is none in the usual form."""
+    errors = F.from_json("doc.errors", "array<struct<message: string>>")
+    return F.try_element_at(errors, F.lit(1)).getField("message")
+
+
 def valid_pages(pages: DataFrame, entity: str) -> DataFrame:
     """Only the pages a load may read, parsed."""
     return parse_pages(pages, entity).filter("valid")
@@ -54,11 +66,10 @@ def page_summary(pages: DataFrame, entity: str) -> DataFrame:
     """One row per landed page: metadata, validity, page info and edge count."""
     parsed = parse_pages(pages, entity)
     conn = F.col(f"doc.data.{entity}")
-    good_json = F.col(f"doc.{CORRUPT_RECORD}").isNull() & F.col("body").isNotNull()
     return parsed.select(
         "page_id", "window_start", "page_no", "landed_at", "valid",
-        F.when(good_json, conn.getField("pageInfo").getField("hasNextPage")).alias("has_next_page"),
-        F.when(good_json, conn.getField("pageInfo").getField("endCursor")).alias("end_cursor"),
+        conn.getField("pageInfo").getField("hasNextPage").alias("has_next_page"),
+        conn.getField("pageInfo").getField("endCursor").alias("end_cursor"),
         F.when(F.col("valid"), F.size(conn.getField("edges"))).cast("int").alias("edge_count"),
     )
 
@@ -69,7 +80,7 @@ def rejected_pages(pages: DataFrame, entity: str) -> DataFrame:
     return (parsed.filter(F.col("reject_reason").isNotNull())
             .select(F.lit(entity).alias("entity"), "page_id", "window_start", "http_status",
                     F.col("reject_reason").alias("reason"),
-                    F.try_element_at(F.col("doc.errors"), F.lit(1)).getField("message").alias("message")))
+                    first_error().alias("message")))
 
 
 def chain_audit(pages: DataFrame, entity: str) -> DataFrame:
@@ -87,7 +98,7 @@ def chain_audit(pages: DataFrame, entity: str) -> DataFrame:
     rows = parsed.select(
         F.lit(entity).alias("entity"), "window_start",
         F.to_date("fetched_at").alias("fetch_date"), "page_no", "request_cursor",
-        F.when(F.col("doc." + CORRUPT_RECORD).isNull(), conn.getField("pageInfo").getField("endCursor")).alias("end_cursor"),
+        conn.getField("pageInfo").getField("endCursor").alias("end_cursor"),
         (F.col("valid") & (conn.getField("pageInfo").getField("hasNextPage") == F.lit(False))).alias("is_last"),
     )
     fetch = ["entity", "window_start", "fetch_date"]

@@ -7,6 +7,7 @@ path its own plan is still reading, and the returned DataFrame has a short linea
 
 from __future__ import annotations
 
+import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -73,6 +74,23 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = TABLE_F
         spark.catalog.refreshTable(name)
 
 
+def loaded_table_name(folder: str, name: str) -> str:
+    """Catalog name under which loads keep their state of a folder's table ``name``.
+
+    It differs by folder, so that loads of two warehouses in one session stay apart.
+    """
+    return f"loaded_{name}_{zlib.crc32(folder.rstrip('/').encode()):08x}"
+
+
+def current_table(spark: SparkSession, target: str, folder: str, name: str) -> DataFrame:
+    """The table that loads into ``target`` have built so far, or the folder's own one before the first."""
+    if spark.catalog.tableExists(target):
+        return spark.table(target)
+    if not table_exists(spark, table_path(folder, name)):
+        raise FileNotFoundError(f"table {name} is missing in {folder}")
+    return read_table(spark, folder, name)
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
     """Remove the catalog entry of ``name``; the files stay where they are."""
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cakeledger.operators.latest import landed_order_rows
-from cakeledger.operators.merge import BROADCAST_KEY_LIMIT, upsert_latest
+from cakeledger.operators.merge import upsert_latest
 from cakeledger.schemas import LANDING_KEYS, ORDER_COLUMNS, PAGES
 from cakeledger.sources.pages import rejected_pages
 from cakeledger.streaming import versions
@@ -25,16 +25,15 @@ def apply_order_batch(spark: SparkSession, pages: DataFrame, batch_id: int, init
 
     Rows are flattened exactly as a batch load does and upserted, the newest version
     per order winning (later landing, then larger page id, wins ties): a row older
-    than the stored one is ignored.  A micro-batch's keys are broadcast when few
-    enough (counted), so stored rows of other orders are not shuffled.  Rejected pages are set aside under the
-    same batch id.
+    than the stored one is ignored.  Rejected pages are set aside
+    under the same batch id.
     """
     if versions.is_committed(spark, state_root, batch_id):
         return
     rejected_pages(pages, "orders").write.parquet(versions.unique_path(f"{state_root}/rejected", batch_id))
     rows = landed_order_rows(pages).filter(F.col("order_id").isNotNull())
     merged = upsert_latest(versions.current(spark, state_root, initial), rows.select(*ORDER_COLUMNS, *LANDING_KEYS),
-                           batch_order=LANDING_KEYS, broadcast_limit=BROADCAST_KEY_LIMIT)
+                           batch_order=LANDING_KEYS)
     path = versions.new_version_path(state_root, batch_id)
     merged.write.parquet(path)
     versions.commit(spark, state_root, batch_id, path)

@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from cakeledger.operators.generate import render_order_pages, synthesize_order_requests
+from cakeledger.operators.generate import (render_order_pages, synthesize_customers, synthesize_order_lines,
+                                           synthesize_order_requests)
 from cakeledger.operators.latest import latest_stored_orders
 from cakeledger.operators.merge import upsert_latest
 from cakeledger.plans.common import orders, versions
@@ -29,6 +30,34 @@ def test_render_then_load_round_trip(spark, odd_dir):
     assert bag(loaded) == bag(expected)
 
 
+def test_rendering_keeps_every_order_of_a_larger_table(spark, sf_large):
+    expected = latest_stored_orders(orders(spark, sf_large), ["order_id", "processed_at"]).filter("processed_at is not null")
+    loaded = load_batch(render_order_pages(orders(spark, sf_large)))
+    assert loaded.count() == expected.count()
+    assert loaded.join(expected, "order_id", "left_anti").count() == 0
+
+
+def test_synthesized_customers(spark, sf_tiny):
+    stored = versions(spark, sf_tiny)
+    people = synthesize_customers(stored, 1500, 3)
+    assert bag(people) == bag(synthesize_customers(stored.repartition(7), 1500, 3))
+    rows = people.collect()
+    largest = stored.agg(F.max("customer_id")).first()[0]
+    assert sorted(r.customer_id for r in rows) == [largest + 1 + i for i in range(1500)]
+    assert all(r.email == f"{r.first_name}.{r.last_name}@example.com" for r in rows)
+    assert all(len(r.phone) == 12 and r.phone.startswith("+1") and r.phone[2:].isdigit() for r in rows)
+    assert people.groupBy("first_name", "last_name").count().agg(F.max("count")).first()[0] <= 75
+
+
+def test_order_lines_add_up(spark, odd_dir):
+    lines = synthesize_order_lines(orders(spark, odd_dir))
+    totals = lines.groupBy("order_id").agg(F.sum(F.col("price") + F.col("tax")).alias("t"), F.count("*").alias("n"))
+    both = latest_stored_orders(orders(spark, odd_dir)).filter("order_id is not null").join(totals, "order_id", "left")
+    assert both.filter("n is null or t != total_price").count() == 0
+    remaining = F.coalesce(F.lower(F.trim("draft_type")) == "remaining", F.lit(False))
+    assert both.filter((F.col("n") == 2) != remaining).count() == 0
+
+
 def test_rendered_pages_chain(spark, sf_tiny):
     pages = render_order_pages(orders(spark, sf_tiny))
     from cakeledger.sources.pages import chain_audit

@@ -36,7 +36,7 @@ def test_text_conversions_and_dates(spark):
 def test_timeline_and_contacts(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 6, 20, 15, 0), " Ada Stone ")], "t timestamp, n string")
     r = df.select(C.request_timeline("t", "America/Chicago").alias("tl"), C.contact_fields("n").alias("c")).first()
-    assert r["tl"][0] == "2024-06-20T10:00:00" and r["tl"][4] == "2024-06-26T10:00:00"
+    assert r["tl"][0] == "2024-06-20T10:00:00-05:00" and r["tl"][4] == "2024-06-26T10:00:00-05:00"
     assert (r["c"]["first_name"], r["c"]["last_name"], r["c"]["email"]) == ("Ada", "Stone", "Ada.Stone@example.com")
     assert r["c"]["phone"].startswith("+1555") and len(r["c"]["phone"]) == 12
 
@@ -64,13 +64,3 @@ def test_sql_over_tables_and_keys(spark, sf_tiny):
     assert df.first()[0] > 0
     keys = [r[0] for r in tables.list_keys(spark.read.parquet(f"{sf_tiny}/shop_orders.parquet"), "order_id", 5).collect()]
     assert keys == sorted(keys) and len(keys) == 5
-
-
-def test_generated_customers_and_line_items(spark):
-    people = generate.generate_customers(spark, 50, 3)
-    assert people.count() == 50 and people.select("customer_id").distinct().count() == 50
-    again = generate.generate_customers(spark, 50, 3).repartition(7)
-    assert sorted(map(tuple, people.drop("addresses").collect())) == sorted(map(tuple, again.drop("addresses").collect()))
-    items = spark.createDataFrame([(150, "deposit"), (150, "remaining")], "b int, d string").select(
-        generate.line_items_total(generate.line_items(F.col("b"), F.col("d"))).cast("double").alias("t"))
-    assert [r[0] for r in items.collect()] == [163.5, 183.5]

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from cakeledger.operators.merge import upsert_latest
 from cakeledger.plans import orders as jobs
+from cakeledger.plans import warehouse
 from cakeledger.plans.common import order_pages, orders
 from cakeledger.operators.latest import latest_order_versions
 from cakeledger.session import new_run_dir
-from cakeledger.sources.tables import table_path
+from cakeledger.sources.pages import valid_pages
+from cakeledger.sources.tables import loaded_table_name, table_path
 from tests.compare import norm
 
 
@@ -24,12 +26,12 @@ def bag(df):
 
 def test_load_fails_without_target(spark, sf_tiny, tmp_path):
     with pytest.raises(FileNotFoundError):
-        jobs.load_orders(spark, sf_tiny, target_dir=str(tmp_path), catalog_name=None)
+        jobs.load_orders(spark, str(tmp_path))
 
 
 def test_empty_batch_writes_nothing(spark, sf_tiny):
     before = orders(spark, sf_tiny)
-    after = jobs.load_orders(spark, sf_tiny, dt.date(2001, 1, 1), dt.date(2001, 1, 2), catalog_name=None)
+    after = jobs.load_orders(spark, sf_tiny, dt.date(2001, 1, 1), dt.date(2001, 1, 2), target="orders_before_any_load")
     assert bag(after) == bag(before)
 
 
@@ -48,10 +50,52 @@ def test_delete_is_idempotent_and_complete(spark, odd_dir):
 
 
 def test_load_registers_the_new_table(spark, sf_tiny):
-    jobs.load_orders(spark, sf_tiny, catalog_name="orders_under_test")
+    jobs.load_orders(spark, sf_tiny, target="orders_under_test")
     assert spark.table("orders_under_test").count() > 0
 
 
+def test_two_loads_equal_one_over_both_ranges(spark, odd_dir):
+    whole = jobs.load_orders(spark, odd_dir, dt.date(2024, 6, 3), dt.date(2024, 8, 31), target="orders_one_load")
+    first = jobs.load_orders(spark, odd_dir, dt.date(2024, 6, 3), dt.date(2024, 7, 15), target="orders_two_loads")
+    assert bag(first) != bag(whole)
+    jobs.load_orders(spark, odd_dir, dt.date(2024, 7, 16), dt.date(2024, 8, 31), target="orders_two_loads")
+    assert bag(spark.table("orders_two_loads")) == bag(whole)
+
+
+def test_refreshes_build_on_each_other_and_publish_reports(spark, odd_dir):
+    warehouse.refresh_warehouse(spark, odd_dir, dt.date(2024, 6, 3), dt.date(2024, 7, 15))
+    name = loaded_table_name(odd_dir, "shop_orders")
+    done = warehouse.refresh_warehouse(spark, odd_dir, dt.date(2024, 7, 16), dt.date(2024, 8, 31))
+    whole = jobs.load_orders(spark, odd_dir, dt.date(2024, 6, 3), dt.date(2024, 8, 31), target="orders_one_refresh")
+    assert bag(spark.table(name)) == bag(whole)
+    rows = {r.table_name: r.row_count for r in done.collect()}
+    for report in ("future_orders", "weekly_streamline_orders"):
+        assert spark.table(report).count() == rows[report]
+
+
+def test_upsert_on_several_columns_treats_nulls_as_equal(spark):
+    columns = "a int, b string, v int"
+    stored = spark.createDataFrame([(1, None, 1), (1, "x", 1), (2, "x", 5)], columns)
+    batch = spark.createDataFrame([(1, None, 2), (2, "x", 4), (3, "y", 1)], columns)
+    want = [(1, "x", 1), (1, None, 2), (2, "x", 5), (3, "y", 1)]
+    for bound in (None, 3):
+        got = upsert_latest(stored, batch, ["a", "b"], "v", batch_rows_bound=bound).collect()
+        assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
+def test_backfill_logs_windows_without_orders(spark, sf_tiny, tmp_path):
+    valid = valid_pages(order_pages(spark, sf_tiny), "orders")
+    empty = valid.groupBy("window_start").agg(F.sum(F.size("doc.data.orders.edges")).alias("n")).filter("n = 0").limit(2)
+    days = [r[0] for r in empty.collect()]
+    full = valid.filter(F.size("doc.data.orders.edges") > 0).first()["window_start"]
+    pages = order_pages(spark, sf_tiny).filter(F.col("window_start").isin([*days, full]))
+    pages.write.parquet(table_path(str(tmp_path), "order_pages"))
+    orders(spark, sf_tiny).write.parquet(table_path(str(tmp_path), "shop_orders"))
+    log = {r.window_start: tuple(r)[1:] for r in jobs.backfill_order_windows(spark, str(tmp_path)).collect()}
+    assert set(log) == {*days, full} and len(days) == 2
+    assert all(log[day] == (0, 0, 0, 0, 0) for day in days) and log[full][0] > 0
+
+
 def test_backfill_matches_batch_upsert_and_resumes(spark, odd_dir, tmp_path):
     # A small warehouse holding the first ten landed windows of the odd tables.
     pages = spark.read.parquet(f"{odd_dir}/order_pages.parquet")

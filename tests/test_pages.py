@@ -8,7 +8,10 @@ from collections import defaultdict
 
 import pytest
 
+from cakeledger.operators.flatten import flatten_orders
 from cakeledger.plans import pages
+from cakeledger.plans.common import order_pages
+from cakeledger.sources.pages import parse_pages
 from tests import brute
 
 
@@ -87,3 +90,21 @@ def test_flatten_keeps_unicode_and_nulls(spark, odd_dir):
     rows = pages.flatten_customers(spark, odd_dir).collect()
     assert any(r["phone"] is None for r in rows)
     assert any(any(ord(ch) > 127 for ch in (r["first_name"] or "")) for r in rows)
+
+
+def test_only_whole_json_documents_are_valid(spark):
+    # Made-up page bodies, most of them broken on purpose.
+    good = '{"data": {"orders": {"edges": []}}}'
+    bodies = [(good, None), (good + " trailing", "malformed"), (good + "," + good, "malformed"), ("", "malformed"),
+              ("  ", "malformed"), (None, "malformed"), (good.replace('"', "'"), "malformed"), (good[:-3], "malformed"),
+              ('{"data": {"orders": null}, "errors": "too busy"}', "errors"),
+              ('{"data": {"orders": {"edges": []}}, "errors": [{"message": "late"}]}', "errors"),
+              ('{"data": {"orders": {"edges": []}}, "errors": []}', None), ("{}", "errors")]
+    pages = spark.createDataFrame([(i, 200, b) for i, (b, _) in enumerate(bodies)], "page_id int, http_status int, body string")
+    got = {r.page_id: r.reject_reason for r in parse_pages(pages, "orders").collect()}
+    assert got == {i: reason for i, (_, reason) in enumerate(bodies)}
+
+
+def test_pages_are_parsed_once(spark, sf_tiny):
+    plan = flatten_orders(order_pages(spark, sf_tiny))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 1

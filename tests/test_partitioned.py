@@ -33,7 +33,7 @@ def test_month_partitioned_load_equals_full_load(spark, odd_dir):
     partitioned.create_orders_by_month(spark, orders(spark, odd_dir), name)
     touched = partitioned.load_orders_by_month(spark, name, order_pages(spark, odd_dir))
     assert touched
-    expected = jobs.load_orders(spark, odd_dir, catalog_name=None)
+    expected = jobs.load_orders(spark, odd_dir, target="orders_for_months")
     assert bag(spark.table(name)) == bag(expected)
 
 
@@ -48,6 +48,6 @@ def test_only_touched_months_are_rewritten(spark, sf_small):
     changed = {m for m in after if before.get(m) != after[m]}
     assert changed == set(touched)
     assert 0 < len(changed) < len(before) / 4
-    expected = jobs.load_orders(spark, sf_small, dt.date(2024, 7, 1), dt.date(2024, 7, 3), catalog_name=None)
+    expected = jobs.load_orders(spark, sf_small, dt.date(2024, 7, 1), dt.date(2024, 7, 3), target="orders_for_three_days")
     assert bag(spark.table(name)) == bag(expected)
     assert spark.table(name).filter(F.col("created_month") == "2022-01").count() > 0

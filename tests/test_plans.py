@@ -37,7 +37,7 @@ def test_small_batch_merge_never_shuffles_the_stored_table(spark, sf_small):
     stored = orders(spark, sf_small)
     batch = window_rows(order_pages(spark, sf_small), "2024-07-01", "2024-07-02")
     merged = upsert_latest(stored, batch.select(*stored.columns, *LANDING_KEYS), batch_order=LANDING_KEYS,
-                           broadcast_limit=10_000)
+                           batch_rows_bound=10_000)
     merged.write.format("noop").mode("overwrite").save()
     text = plan(merged)
     assert "BroadcastHashJoin" in text and "LeftAnti" in text
