@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from cakeledger.llm.storage import stored, with_id
 from cakeledger.llm.words import mix, run_hashes, split_words, windows
 
-#: Words by whose hash a start is selected, and words that bring suffixes together.
+#: Words by whose hash a start is selected, at most.
 SELECT_WORDS = 8
 _PLACE_BITS = np.uint64(22)
 
 
 def _selected(words, least: int, opening: int) -> tuple[np.ndarray, np.ndarray]:
     """Kept starts (word numbers of the chunk) and the text of each."""
-    grams = windows(words.hashes, SELECT_WORDS)
+    grams = windows(words.hashes, min(SELECT_WORDS, opening))
     count = len(words.hashes) - least + 1
     if count <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
