@@ -42,7 +42,7 @@ def test_replayed_history_is_well_formed(spark, sf_small):
 
 def test_apply_fails_without_history_table(spark, sf_small, tmp_path):
     with pytest.raises(FileNotFoundError):
-        customers.apply_customer_history(spark, sf_small, history_dir=str(tmp_path))
+        customers.apply_customer_history(spark, str(tmp_path))
 
 
 def test_closed_versions_never_change(spark, sf_small):
