@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cakeledger.functions import columns as C
-from cakeledger.operators import generate
 from cakeledger.sources import tables
 
 
