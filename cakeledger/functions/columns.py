@@ -149,15 +149,16 @@ TIMELINE_DAYS = [0, 1, 3, 5, 6]
 
 def request_timeline(start, zone: str) -> Column:
     """Five milestones from ``start``, as local ISO text with the zone's offset."""
-    return F.array(*[_local_iso(_col(start) + F.make_dt_interval(F.lit(d)), zone) for d in TIMELINE_DAYS])
+    return F.array(*[local_iso(_col(start) + F.make_dt_interval(F.lit(d)), zone) for d in TIMELINE_DAYS])
 
 
-def _local_iso(instant: Column, zone: str) -> Column:
+def local_iso(instant: Column, zone: str, offset_separator: str = ":") -> Column:
+    """A UTC instant as ISO wall time in ``zone`` with the offset in force then, fractions dropped."""
     local = F.from_utc_timestamp(instant, zone)
     minutes = ((F.unix_timestamp(local) - F.unix_timestamp(instant)) / 60).cast("int")
     size = F.abs(minutes)
     return F.concat(F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss"), F.when(minutes < 0, "-").otherwise("+"),
-                    F.lpad(F.floor(size / 60).cast("string"), 2, "0"), F.lit(":"),
+                    F.lpad(F.floor(size / 60).cast("string"), 2, "0"), F.lit(offset_separator),
                     F.lpad((size % 60).cast("string"), 2, "0"))
 
 

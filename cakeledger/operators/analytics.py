@@ -179,3 +179,20 @@ def approx_heavy_customers(orders: DataFrame, threshold: float = 0.01) -> DataFr
             .select(F.col("t.item").cast("bigint").alias("customer_id"),
                     (F.col("t.count") / F.col("n")).cast("double").alias("share"))
             .filter(F.col("share") >= 0.75 * threshold))
+
+
+def returning_customers(orders: DataFrame, zone: str) -> DataFrame:
+    """How many of the customers first served in a month come back in each later month.
+
+    A customer is active in the local month of every pickup. Orders are reduced to one row
+    per customer and month before any grouping by customer, so the counter account stays small.
+    """
+    pickups = (latest_stored_orders(orders, ["customer_id", "pickup_date"])
+               .filter(F.col("customer_id").isNotNull() & F.col("pickup_date").isNotNull()))
+    active = pickups.select("customer_id", F.trunc(local_date("pickup_date", zone), "month").alias("month")).distinct()
+    cohorts = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    later = F.months_between("month", "cohort_month").cast("int").alias("months_later")
+    counts = cohorts.groupBy("cohort_month", later).agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max("customers").over(Window.partitionBy("cohort_month"))  # all are active in the first month
+    return (counts.withColumn("cohort_size", size)
+            .withColumn("share", F.col("customers") / F.col("cohort_size")))

@@ -122,6 +122,12 @@ def list_metafields(pages: DataFrame, order_ids: DataFrame | None = None) -> Dat
         m.getField("value").alias("value"), m.getField("type").alias("type"))
 
 
+def other_metafields(known: list[str], node: str = "node"):
+    """Key and value of every metafield whose key is not NULL and not ``known``, in list order."""
+    others = F.filter(_metafields(node), lambda e: ~e["node"]["key"].isin(known))
+    return F.transform(others, lambda e: F.struct(e["node"]["key"].alias("key"), e["node"]["value"].alias("value")))
+
+
 def limit_metafields(pages: DataFrame, n: int = SOURCE_ORDER_METAFIELD_LIMIT) -> DataFrame:
     """Keep the first ``n`` metafields of each edge, as the source request does."""
     mf = F.coalesce(_metafields(), F.array())

@@ -40,6 +40,21 @@ def current_version_per_customer(versions: DataFrame) -> DataFrame:
     return active.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
 
 
+def repair_history(versions: DataFrame) -> DataFrame:
+    """The same versions as a well-formed history: no copies, gaps or overlaps, the last one active.
+
+    Rows that differ only in their end date or active flag are one version. Each version
+    ends where the next one starts, so of several with one start all but the last are empty.
+    """
+    identity = [c for c in CUSTOMER_VERSION_COLUMNS if c not in ("effective_end_date", "is_active")]
+    in_order = Window.partitionBy("customer_id").orderBy("effective_start_date", "updated_at", *ATTRIBUTES)
+    following = F.lead("effective_start_date").over(in_order)
+    return (versions.select(*identity).distinct()
+            .withColumn("_next", following)
+            .select(*identity, F.coalesce("_next", open_end()).alias("effective_end_date"),
+                    F.col("_next").isNull().alias("is_active")))
+
+
 def versions_as_of(versions: DataFrame, on_date) -> DataFrame:
     """Versions valid on ``on_date``: start <= date < end (empty intervals never match)."""
     d = F.lit(str(on_date)).cast("date")

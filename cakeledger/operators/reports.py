@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cakeledger.functions.columns import instant, local_wall_time, utc_offset_minutes
+from cakeledger.operators.flatten import order_edges, order_rows, other_metafields
+from cakeledger.operators.latest import landed_order, latest_per_key, latest_stored_orders
+from cakeledger.schemas import ORDER_METAFIELD_KEYS
 
 
 def upcoming(orders: DataFrame, as_of) -> DataFrame:
@@ -68,6 +71,31 @@ def local_pickup_schedule(orders: DataFrame, as_of, zone: str) -> DataFrame:
         utc_offset_minutes("pickup_date", zone).alias("utc_offset_minutes"))
 
 
+def baking_instructions(orders: DataFrame, pages: DataFrame, as_of) -> DataFrame:
+    """Metafields of upcoming orders that the orders table has no column for; pickup order.
+
+    They come from each order's newest landed version; name and pickup come from the row
+    that merging this version into the stored orders leaves.
+    """
+    others = other_metafields([*ORDER_METAFIELD_KEYS, "order_name"])
+    edges = order_edges(pages).withColumn("others", others)
+    landed = (order_rows(edges, keep=("others",)).filter(F.col("order_id").isNotNull())
+              .select("order_id", "order_name", "pickup_date", "updated_at", "others", "landed_at", "page_id", "edge_index"))
+    newest = latest_per_key(landed, ["order_id"], [F.col("updated_at").desc_nulls_last(), *landed_order()])
+    stored = latest_stored_orders(orders, ["order_name", "pickup_date"]).select(
+        "order_id", F.struct("updated_at", "order_name", "pickup_date").alias("stored"))
+    landed_wins = F.col("stored").isNull() | (F.col("updated_at") >= F.col("stored.updated_at"))
+    merged = newest.join(stored, "order_id", "left").select(
+        "order_id", "others",
+        F.when(landed_wins, F.struct("order_name", "pickup_date"))
+         .otherwise(F.struct("stored.order_name", "stored.pickup_date")).alias("row"))
+    entries = (merged.filter(F.col("row.pickup_date") > instant(as_of))
+               .select("order_id", "row.order_name", "row.pickup_date", F.posexplode("others").alias("position", "entry")))
+    last = F.max_by("entry.value", "position").alias("value")
+    return (entries.groupBy("order_id", "order_name", "pickup_date", F.col("entry.key").alias("instruction")).agg(last)
+            .orderBy("pickup_date"))
+
+
 def report_json(report: DataFrame) -> DataFrame:
     """Each report row as one JSON object, NULL fields left out, times as UTC text."""
     fields = []

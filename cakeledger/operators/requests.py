@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cakeledger.functions.columns import instant, local_date, week_start
+from cakeledger.functions.columns import instant, local_date, local_iso, week_start
 
 REQUEST_KEY = ["customer_id", "pickup_date"]
 PAID = "PAID"
+# Hours after a request's deposit order by which each later step is due.
+REMAINING_ORDER_HOURS = 24
+DEPOSIT_PAYMENT_HOURS = 72
+REMAINING_PAYMENT_HOURS = 120
 
 
 def draft_kind() -> Column:
@@ -65,10 +69,11 @@ def rollup(latest_orders: DataFrame) -> DataFrame:
         F.count_if((draft_kind() == "remaining") & ~is_paid()).alias("unpaid_remainings"),
         F.sum(F.when((draft_kind() == "remaining") & ~is_paid(), F.col("total_price")))
          .cast("decimal(30,4)").alias("balance_due"),
+        F.min(F.when(draft_kind() == "deposit", F.col("created_at"))).alias("deposit_created_at"),
     ).select(*REQUEST_KEY, "order_count", "paid_count", (F.col("paid_count") > 0).alias("ready"),
              "_d.theme", "_d.flavor", "_d.allergies", "_d.first_order_name", "total_price",
              F.array_sort("_statuses").alias("statuses"), "deposits", "remainings", "paid_deposits",
-             "unpaid_remainings", "balance_due"))
+             "unpaid_remainings", "balance_due", "deposit_created_at"))
 
 
 def upcoming_requests(orders: DataFrame, as_of, before=None) -> DataFrame:
@@ -92,6 +97,35 @@ def pair_audit(orders: DataFrame, as_of) -> DataFrame:
     return upcoming_requests(orders, as_of).select(*REQUEST_KEY, "deposits", "remainings", status.alias("status"))
 
 
+def request_milestones(orders: DataFrame, as_of, zone: str) -> DataFrame:
+    """Planned steps of each upcoming request with a deposit order, and those overdue at ``as_of``.
+
+    Steps are counted from the earliest deposit order and shown as wall time in ``zone``
+    with its offset. A step is overdue when its time has passed and what it asks for is absent.
+    """
+    def due(hours: int) -> Column:
+        return F.col("deposit_created_at") + F.make_dt_interval(hours=F.lit(hours))
+
+    def local(when: Column) -> Column:
+        return local_iso(when, zone, offset_separator="")
+
+    def overdue(hours: int, absent: Column, step: str) -> Column:
+        return F.when((due(hours) < instant(as_of)) & absent, F.lit(step))
+
+    return upcoming_requests(orders, as_of).filter("deposits > 0").select(
+        *REQUEST_KEY,
+        local(F.col("deposit_created_at")).alias("deposit_created"),
+        local(due(REMAINING_ORDER_HOURS)).alias("remaining_due"),
+        local(due(DEPOSIT_PAYMENT_HOURS)).alias("deposit_payment_due"),
+        local(due(REMAINING_PAYMENT_HOURS)).alias("remaining_payment_due"),
+        local(F.col("pickup_date")).alias("pickup"),
+        F.array_compact(F.array(
+            overdue(REMAINING_ORDER_HOURS, F.col("remainings") == 0, "remaining_order"),
+            overdue(DEPOSIT_PAYMENT_HOURS, F.col("paid_deposits") == 0, "deposit_payment"),
+            overdue(REMAINING_PAYMENT_HOURS, F.col("remainings") == F.col("unpaid_remainings"), "remaining_payment"),
+        )).alias("overdue"))
+
+
 def missing_payment_requests(orders: DataFrame, active_versions: DataFrame, as_of) -> DataFrame:
     """Upcoming requests with no paid order, with the customer's contact details."""
     unpaid = upcoming_requests(orders, as_of).filter(F.col("paid_count") == 0)

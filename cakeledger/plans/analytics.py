@@ -40,8 +40,23 @@ def approx_heavy_customers(spark: SparkSession, warehouse_dir: str, threshold: f
     return analytics.approx_heavy_customers(orders(spark, warehouse_dir), threshold)
 
 
+def returning_customers(spark: SparkSession, warehouse_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
+    """Customers who come back, by the month of their first pickup and the months since."""
+    return analytics.returning_customers(orders(spark, warehouse_dir), zone)
+
+
 # --- Reference SQL (DuckDB), restating each job's rules for checking ---------------
 
+RETURNING_CUSTOMERS_SQL = f"""WITH {LATEST_STORED_ORDERS_CTE},
+active AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', pickup_date AT TIME ZONE 'America/Chicago') AS DATE) AS month
+  FROM latest WHERE customer_id IS NOT NULL AND pickup_date IS NOT NULL),
+firsts AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later,
+  count(*) AS customers, any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS share
+FROM active JOIN firsts USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY 1, 2"""
+
 MONTHLY_REVENUE_SQL = f"""WITH {LATEST_STORED_ORDERS_CTE}
 SELECT CAST(date_trunc('month', created_at AT TIME ZONE 'America/Chicago') AS DATE) AS month,
   count(*) AS orders, count(*) FILTER (WHERE financial_status = 'PAID') AS paid_orders,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cakeledger.operators import analytics, history
+from cakeledger.operators.contacts import contact_rows, merge_contacts
 from cakeledger.functions.columns import gid_to_id, parse_instant, parse_whole_number
 from cakeledger.operators.flatten import flatten_customers
 from cakeledger.operators.latest import latest_customer_changes, landed_order, latest_per_key
@@ -120,8 +121,63 @@ def replay_customer_loads(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return result.select(*CUSTOMER_VERSION_COLUMNS)
 
 
+def repair_customer_history(spark: SparkSession, warehouse_dir: str, target: str | None = None) -> DataFrame:
+    """Write the stored history without copies, gaps or overlaps, one version active per customer.
+
+    Reports join orders to active versions, so a customer with two of them has every order
+    listed twice. ``target`` names a catalog table to repair and republish instead of the
+    folder's own history.
+    """
+    stored = current_table(spark, target, warehouse_dir, "customer_versions") if target else versions(spark, warehouse_dir)
+    path = table_path(new_run_dir(spark, "repair_customer_history"), "customer_versions")
+    written = write_table(history.repair_history(stored), path)
+    if target:
+        register_table(spark, target, path)
+    return written
+
+
+def upsert_customer_contacts(spark: SparkSession, warehouse_dir: str, target: str | None = None,
+                             match_nulls: bool = True) -> DataFrame:
+    """Merge the contacts of landed customer pages into the stored contact book.
+
+    ``target`` names the book's catalog table, which is read and republished. Without a
+    stored book one is first written from the customer history.
+    """
+    run = new_run_dir(spark, "upsert_customer_contacts")
+    if target and spark.catalog.tableExists(target):
+        book = spark.table(target)
+    else:
+        book = write_table(merge_contacts(contact_rows(versions(spark, warehouse_dir)), match_nulls),
+                           table_path(run, "contacts_from_history"))
+    landed = contact_rows(flatten_customers(customer_pages(spark, warehouse_dir)))
+    path = table_path(run, "customer_contacts")
+    written = write_table(merge_contacts(book.unionByName(landed), match_nulls), path)
+    if target:
+        register_table(spark, target, path)
+    return written
+
+
 # --- Reference SQL (DuckDB), restating each job's rules for checking ---------------
 
+REPAIR_CUSTOMER_HISTORY_SQL = """
+WITH versions AS (
+  SELECT DISTINCT customer_id, first_name, last_name, email, phone, number_of_orders, updated_at, effective_start_date
+  FROM customer_versions),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY effective_start_date, updated_at,
+    first_name NULLS FIRST, last_name NULLS FIRST, email NULLS FIRST, phone NULLS FIRST,
+    number_of_orders NULLS FIRST) AS n FROM versions)
+SELECT v.* EXCLUDE (n), coalesce(f.effective_start_date, DATE '9999-12-31') AS effective_end_date,
+  f.n IS NULL AS is_active
+FROM numbered v LEFT JOIN numbered f ON f.customer_id = v.customer_id AND f.n = v.n + 1"""
+
+CUSTOMER_CONTACTS_SQL = f"""WITH {CUSTOMER_EDGES_CTE}
+SELECT customer_id, email, phone, min(updated_at) AS first_seen, max(updated_at) AS last_seen
+FROM (SELECT customer_id, email, phone, updated_at FROM customer_versions
+      UNION ALL SELECT customer_id, email, phone, updated_at FROM customer_rows)
+WHERE customer_id IS NOT NULL AND updated_at IS NOT NULL AND coalesce(email, phone) IS NOT NULL
+GROUP BY ALL"""
+
 CURRENT_CUSTOMERS_SQL = """
 SELECT *, count(*) OVER (PARTITION BY customer_id) AS active_rows
 FROM customer_versions WHERE is_active"""

@@ -36,6 +36,12 @@ def page_chain_audit(spark: SparkSession, warehouse_dir: str) -> DataFrame:
             .unionByName(P.chain_audit(customer_pages(spark, warehouse_dir), "customers")))
 
 
+def resume_points(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Where broken fetches of either kind must resume, and the days never fetched."""
+    return (P.resume_points(order_pages(spark, warehouse_dir), "orders")
+            .unionByName(P.resume_points(customer_pages(spark, warehouse_dir), "customers")))
+
+
 def flatten_orders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return flatten.flatten_orders(order_pages(spark, warehouse_dir))
 
@@ -92,6 +98,30 @@ WHERE reason IS NOT NULL"""
 
 QUARANTINE_BAD_PAGES_SQL = _rejected_sql("orders", "order_pages") + "\nUNION ALL" + _rejected_sql("customers", "customer_pages")
 
+
+def _resume_points_sql(entity: str, table: str) -> str:
+    return f"""
+SELECT '{entity}' AS entity, * FROM (
+  WITH p AS (
+    SELECT window_start, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS fetch_date, request_cursor, j,
+      coalesce(http_status = 200 AND json_type(j, '$.data.{entity}.edges') = 'ARRAY', false) AS valid
+    FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM {table})),
+  needed AS (
+    SELECT window_start, fetch_date, NULL AS resume_cursor FROM p
+    UNION SELECT window_start, fetch_date, request_cursor FROM p
+    UNION SELECT window_start, fetch_date, j->>'$.data.{entity}.pageInfo.endCursor' FROM p
+      WHERE valid AND j->>'$.data.{entity}.pageInfo.hasNextPage' = 'true')
+  SELECT * FROM needed n WHERE NOT EXISTS (
+    SELECT 1 FROM p WHERE valid AND p.window_start = n.window_start AND p.fetch_date = n.fetch_date
+      AND p.request_cursor IS NOT DISTINCT FROM n.resume_cursor)
+  UNION ALL
+  SELECT CAST(d AS DATE), NULL, NULL
+  FROM (SELECT unnest(generate_series(min(window_start), max(window_start), INTERVAL 1 DAY)) AS d FROM {table})
+  WHERE CAST(d AS DATE) NOT IN (SELECT window_start FROM {table}))"""
+
+
+RESUME_POINTS_SQL = _resume_points_sql("orders", "order_pages") + "\nUNION ALL" + _resume_points_sql("customers", "customer_pages")
+
 FLATTEN_ORDERS_SQL = f"""WITH {ORDER_EDGES_CTE}
 SELECT page_id, edge_index, order_id, order_name, created_at, processed_at, updated_at, financial_status,
   customer_id, total_price FROM landed"""

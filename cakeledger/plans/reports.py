@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cakeledger.operators import reports, requests
-from cakeledger.plans.common import (AS_OF_SQL, BUSINESS_ZONE, DEFAULT_AS_OF, LATEST_STORED_ORDERS_CTE, REQUESTS_CTE,
-                                     active_versions, orders, versions)
+from cakeledger.plans.common import (AS_OF_SQL, BUSINESS_ZONE, DEFAULT_AS_OF, LATEST_LANDED_ORDERS_CTE,
+                                     LATEST_STORED_ORDERS_CTE, REQUESTS_CTE, active_versions, order_pages, orders,
+                                     versions)
 from cakeledger.session import new_run_dir
 from cakeledger.sources.tables import register_table, table_path, write_table
 
@@ -91,8 +92,59 @@ def balance_due_requests(spark: SparkSession, warehouse_dir: str, as_of=DEFAULT_
                                          as_of, days)
 
 
+def request_milestones(spark: SparkSession, warehouse_dir: str, as_of=DEFAULT_AS_OF,
+                       zone: str = BUSINESS_ZONE) -> DataFrame:
+    """When each step of an upcoming request is due, in local time, and which are overdue."""
+    return requests.request_milestones(orders(spark, warehouse_dir), as_of, zone)
+
+
+def baking_instructions(spark: SparkSession, warehouse_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What upcoming orders ask for beyond the stored columns, such as inscriptions."""
+    return reports.baking_instructions(orders(spark, warehouse_dir), order_pages(spark, warehouse_dir), as_of)
+
+
 # --- Reference SQL (DuckDB), restating each job's rules for checking ---------------
 
+def _local_iso_sql(instant: str) -> str:
+    wall = f"({instant} AT TIME ZONE 'America/Chicago')"
+    minutes = f"CAST(round((epoch({wall}) - epoch({instant})) / 60) AS INTEGER)"
+    return (f"strftime({wall}, '%Y-%m-%dT%H:%M:%S') || CASE WHEN {minutes} < 0 THEN '-' ELSE '+' END"
+            f" || printf('%02d%02d', abs({minutes}) // 60, abs({minutes}) % 60)")
+
+
+REQUEST_MILESTONES_SQL = f"""WITH {LATEST_STORED_ORDERS_CTE},
+typed AS (SELECT *, lower(trim(draft_type)) AS kind FROM latest WHERE customer_id IS NOT NULL AND pickup_date > {AS_OF_SQL}),
+started AS (
+  SELECT customer_id, pickup_date, min(created_at) FILTER (WHERE kind = 'deposit') AS t,
+    count(*) FILTER (WHERE kind = 'remaining') AS remainings,
+    count(*) FILTER (WHERE kind = 'deposit' AND financial_status = 'PAID') AS paid_deposits,
+    count(*) FILTER (WHERE kind = 'remaining' AND financial_status = 'PAID') AS paid_remainings
+  FROM typed GROUP BY ALL HAVING count(*) FILTER (WHERE kind = 'deposit') > 0)
+SELECT customer_id, pickup_date, {_local_iso_sql("t")} AS deposit_created,
+  {_local_iso_sql("(t + INTERVAL 24 HOUR)")} AS remaining_due,
+  {_local_iso_sql("(t + INTERVAL 72 HOUR)")} AS deposit_payment_due,
+  {_local_iso_sql("(t + INTERVAL 120 HOUR)")} AS remaining_payment_due,
+  {_local_iso_sql("pickup_date")} AS pickup,
+  list_filter([
+    CASE WHEN t + INTERVAL 24 HOUR < {AS_OF_SQL} AND remainings = 0 THEN 'remaining_order' END,
+    CASE WHEN t + INTERVAL 72 HOUR < {AS_OF_SQL} AND paid_deposits = 0 THEN 'deposit_payment' END,
+    CASE WHEN t + INTERVAL 120 HOUR < {AS_OF_SQL} AND paid_remainings = 0 THEN 'remaining_payment' END
+  ], lambda s: s IS NOT NULL) AS overdue
+FROM started"""
+
+BAKING_INSTRUCTIONS_SQL = f"""WITH {LATEST_LANDED_ORDERS_CTE}, {LATEST_STORED_ORDERS_CTE},
+merged AS (
+  SELECT n.order_id, n.node,
+    CASE WHEN s.order_id IS NULL OR n.updated_at >= s.updated_at THEN n.order_name ELSE s.order_name END AS order_name,
+    CASE WHEN s.order_id IS NULL OR n.updated_at >= s.updated_at THEN n.pickup_date ELSE s.pickup_date END AS pickup_date
+  FROM landed_latest n LEFT JOIN latest s ON s.order_id = n.order_id),
+entries AS (
+  SELECT order_id, order_name, pickup_date, m.value->>'$.node.key' AS instruction, m.value->>'$.node.value' AS value,
+    row_number() OVER (PARTITION BY order_id, m.value->>'$.node.key' ORDER BY CAST(m.key AS INTEGER) DESC) AS n
+  FROM merged, json_each(node, '$.metafields.edges') m WHERE pickup_date > {AS_OF_SQL})
+SELECT order_id, order_name, pickup_date, instruction, value FROM entries
+WHERE n = 1 AND instruction NOT IN ('draft_type', 'theme', 'flavor', 'allergies', 'pickup_date', 'order_name')"""
+
 FUTURE_ORDERS_SQL = f"""
 SELECT o.order_name, v.first_name, o.financial_status, o.draft_type, o.theme, o.flavor, o.allergies, o.pickup_date
 FROM shop_orders o JOIN customer_versions v ON v.customer_id = o.customer_id AND v.is_active

@@ -128,3 +128,34 @@ def chain_audit(pages: DataFrame, entity: str) -> DataFrame:
     complete = ((F.col("min_page_no") == 1) & (F.col("pages") == F.col("max_page_no"))
                 & F.col("all_linked") & F.col("last_ok"))
     return result.select(*fetch, "pages", "max_page_no", "copies", F.coalesce(complete, F.lit(False)).alias("complete"))
+
+
+def resume_points(pages: DataFrame, entity: str) -> DataFrame:
+    """Cursors from which broken fetches must go on, and days that were never fetched.
+
+    A fetch, as in ``chain_audit``, needs its first page (cursor NULL), every page it asked
+    for and the page after each valid one that has a next. A cursor that no valid page of the
+    fetch answers is a resume point. A day between the first and last window without any page
+    has NULL as its fetch date and cursor.
+    """
+    fetch = ["window_start", "fetch_date"]
+    info = F.col(f"doc.data.{entity}.pageInfo")
+
+    def need(cursor, answered):
+        return F.struct(cursor.cast("string").alias("resume_cursor"), answered.alias("answered"))
+
+    has_next = F.col("valid") & F.coalesce(info.getField("hasNextPage"), F.lit(False))
+    first = need(F.lit(None), F.lit(False))
+    needs = F.array(first, need(F.col("request_cursor"), F.col("valid")),
+                    F.when(has_next, need(info.getField("endCursor"), F.lit(False))).otherwise(first))
+    gaps = (parse_pages(pages, entity)
+            .select("window_start", F.to_date("fetched_at").alias("fetch_date"), F.inline(needs))
+            .groupBy(*fetch, "resume_cursor").agg(F.bool_or("answered").alias("answered"))
+            .filter(~F.col("answered")).select(*fetch, "resume_cursor"))
+    days = pages.select("window_start").distinct()
+    span = days.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).filter("lo IS NOT NULL")
+    unfetched = (span.select(F.explode(F.sequence("lo", "hi")).alias("window_start"))
+                 .join(days, "window_start", "left_anti")
+                 .select("window_start", F.lit(None).cast("date").alias("fetch_date"),
+                         F.lit(None).cast("string").alias("resume_cursor")))
+    return gaps.unionByName(unfetched).select(F.lit(entity).alias("entity"), *fetch, "resume_cursor")
