@@ -5,7 +5,9 @@ one whose first words have the smallest hash. Two texts that share a passage of
 length therefore keep a suffix at the same place of it. Suffixes are brought together by
 their opening words; each is compared with the first of its run of equals, so a passage of
 any number of texts costs one row per occurrence. Neighbouring matches of two texts join
-into one, which is then extended word by word to the left and to the right.
+into one, which is then extended word by word to the left and to the right. Where several
+texts share more with each other than with the first of their run, the stretches of the asked
+length that are still unmatched are compared whole.
 """
 
 from __future__ import annotations
@@ -108,8 +110,50 @@ def _identified(docs: DataFrame, id_col: str, text_col: str, scope_col: str | No
         F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"))
 
 
+def _joined_runs(pairs: DataFrame, length: int) -> DataFrame:
+    """Neighbouring matches of ``length`` words of ``pairs(row, first, shift, place)`` as one match each."""
+    line = Window.partitionBy("row", "first", "shift").orderBy("place")
+    fresh = F.coalesce(F.col("place") - F.lag("place").over(line) > length, F.lit(True)).cast("int")
+    return (pairs.select("row", "first", "shift", "place").distinct()
+            .withColumn("fresh", fresh).withColumn("run", F.sum("fresh").over(line))
+            .groupBy("row", "first", "shift", "run")
+            .agg(F.min("place").alias("start"), (F.max("place") + length).alias("end"))
+            .select("row", "first", "start", "end", (F.col("start") + F.col("shift")).alias("first_start"),
+                    (F.col("end") + F.col("shift")).alias("first_end")))
+
+
+def _unmatched_stretches(texts: DataFrame, points: DataFrame, found: DataFrame, least: int, opening: int) -> DataFrame:
+    """``(id, entry, row, place)`` of stretches of ``least`` words around ``points`` outside all ``found`` matches."""
+    def stretches(batches):
+        for batch in batches:
+            scopes, points, spans = _scope_codes(batch.column(2)), batch.column(3), batch.column(4)
+            for words in split_words(batch.column(1), lower=True):
+                starts, owner = [], []
+                for text, (a, b) in enumerate(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist())):
+                    open_ = np.zeros(max(0, b - a - least + 1), bool)
+                    for place in points[words.first + text].as_py():
+                        open_[max(0, place - least + opening):place + 1] = True
+                    for span in spans[words.first + text].as_py() or ():
+                        open_[span["start"]:span["end"] - least + 1] = False
+                    starts.append(a + np.flatnonzero(open_))
+                    owner.append(np.full(len(starts[-1]), text))
+                starts, owner = np.concatenate(starts), np.concatenate(owner)
+                rows = pa.array(words.first + owner)
+                with np.errstate(over="ignore"):
+                    entry = mix(run_hashes(words.hashes, starts, least) + scopes[words.first + owner])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(5).take(rows), pa.array(entry.view(np.int64)), batch.column(0).take(rows),
+                     pa.array((starts - words.bounds[owner]).astype(np.int32))], ["id", "entry", "row", "place"])
+
+    wanted = points.groupBy("row").agg(F.collect_set("place").alias("places"))
+    spans = found.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return (texts.join(wanted.join(spans, "row", "left").hint("shuffle_hash"), "row")
+            .select("row", "text", "scope", "places", "spans", "id")
+            .mapInArrow(stretches, with_id(texts.schema["id"], "entry long, row long, place int")))
+
+
 def _matches(texts: DataFrame, least: int) -> DataFrame:
-    """Maximal matches of each occurrence but a passage's first with that first one."""
+    """Matches of ``least`` words or more: all occurrences of a passage but one, with another text's."""
     opening = least - least * 2 // 5
     suffixes = _suffixes(texts, least, opening)
     heads = (suffixes.groupBy("entry").agg(F.min("row").alias("first"), F.max("row").alias("last"))
@@ -117,14 +161,7 @@ def _matches(texts: DataFrame, least: int) -> DataFrame:
     repeated = stored(suffixes.join(heads, "entry"), "passages")
     at = (repeated.filter("row = first").groupBy("entry").agg(F.min("place").alias("first_place")))
     pairs = repeated.filter("row != first").join(at, "entry").withColumn("shift", F.col("first_place") - F.col("place"))
-    line = Window.partitionBy("row", "first", "shift").orderBy("place")
-    fresh = F.coalesce(F.col("place") - F.lag("place").over(line) > opening, F.lit(True)).cast("int")
-    runs = stored(pairs.select("row", "first", "shift", "place").distinct()
-                  .withColumn("fresh", fresh).withColumn("run", F.sum("fresh").over(line))
-                  .groupBy("row", "first", "shift", "run")
-                  .agg(F.min("place").alias("start"), (F.max("place") + opening).alias("end"))
-                  .select("row", "first", "start", "end", (F.col("start") + F.col("shift")).alias("first_start"),
-                          (F.col("end") + F.col("shift")).alias("first_end")), "passages")
+    runs = stored(_joined_runs(pairs, opening), "passages")
     points = None
     for row, place in (("row", "start"), ("row", "end"), ("first", "first_start"), ("first", "first_end")):
         one = runs.select(F.col(row).alias("row"), F.col(place).alias("place"))
@@ -134,15 +171,33 @@ def _matches(texts: DataFrame, least: int) -> DataFrame:
     def side(row: str, place: str, words: str, name: str, *more: Column) -> DataFrame:
         return around.select(F.col("row").alias(row), F.col("place").alias(place), F.col(words).alias(name), *more)
 
-    return (runs.join(side("row", "start", "before", "left"), ["row", "start"])
-            .join(side("first", "first_start", "before", "first_left", F.col("id").alias("first_id")), ["first", "first_start"])
-            .withColumn("left", _agreeing("left", "first_left")).drop("first_left")
-            .join(side("row", "end", "after", "right"), ["row", "end"])
-            .join(side("first", "first_end", "after", "first_right"), ["first", "first_end"])
-            .withColumn("right", _agreeing("right", "first_right"))
-            .select("row", (F.col("start") - F.col("left")).alias("start"), (F.col("end") + F.col("right")).alias("end"),
-                    "first_id", (F.col("first_start") - F.col("left")).alias("first_start"))
-            .filter(F.col("end") - F.col("start") >= least))
+    found = stored(
+        runs.join(side("row", "start", "before", "left"), ["row", "start"])
+        .join(side("first", "first_start", "before", "first_left", F.col("id").alias("first_id")), ["first", "first_start"])
+        .withColumn("left", _agreeing("left", "first_left")).drop("first_left")
+        .join(side("row", "end", "after", "right"), ["row", "end"])
+        .join(side("first", "first_end", "after", "first_right"), ["first", "first_end"])
+        .withColumn("right", _agreeing("right", "first_right"))
+        .select("row", (F.col("start") - F.col("left")).alias("start"), (F.col("end") + F.col("right")).alias("end"),
+                "first_id", (F.col("first_start") - F.col("left")).alias("first_start"))
+        .filter(F.col("end") - F.col("start") >= least), "passages")
+
+    # Two occurrences besides the compared one can share more with each other than with it.
+    rest = repeated.join(at, "entry").filter("row != first or place != first_place")
+    several = rest.groupBy("entry").agg(F.min("row").alias("low"), F.max("row").alias("high")).filter("low < high")
+    points = rest.join(several, "entry", "left_semi").select("row", "place")
+    stretches = stored(_unmatched_stretches(texts, points, found, least, opening), "passages")
+    heads = (stretches.groupBy("entry").agg(F.min(F.struct("row", "place", "id")).alias("head"), F.max("row").alias("last"))
+             .filter("head.row < last"))
+    others = (stretches.join(heads, "entry").filter("row != head.row")
+              .select("row", "place", F.col("head.row").alias("first"), (F.col("head.place") - F.col("place")).alias("shift")))
+    ids = heads.select(F.col("head.row").alias("first"), F.col("head.id").alias("first_id")).distinct()
+    # In a text that repeats one word, every place matches the same one: some of them cover all.
+    in_text = Window.partitionBy("row").orderBy("start")
+    amid = ((F.lag("start").over(in_text) == F.col("start") - 1) & (F.lead("start").over(in_text) == F.col("start") + 1)
+            & (F.col("end") - F.col("start") == least) & (F.col("start") % least != 0))
+    more = _joined_runs(others, least).withColumn("amid", F.coalesce(amid, F.lit(False))).filter("not amid")
+    return found.unionByName(more.join(ids, "first").select("row", "start", "end", "first_id", "first_start"))
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str = "doc_id", text_col: str = "text",

@@ -108,3 +108,22 @@ def test_cutting_leaves_no_shared_passage_and_other_texts_alone(passages):
     assert not shared_windows({i: words(t) for i, t in cut.items()})
     assert all(cut[i] == t for i, t in rows if i not in touched)
     assert all(len(words(cut[i])) < len(words(t)) for i, t in rows if i in touched)
+
+
+def test_a_text_with_part_of_a_passage_does_not_hide_it(spark):
+    draw = random.Random(4)
+
+    def noise(n):
+        return [f"w{draw.randrange(10 ** 9)}" for _ in range(n)]
+
+    texts = []
+    for _ in range(80):
+        passage = noise(60)
+        texts += [noise(9) + part + noise(9) for part in (passage, passage, passage[12:48], passage[10:47])]
+    texts += [["again"] * 90, ["again"] * 200 + noise(5), noise(5) + ["again"] * 120]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    cut = {r.doc_id: words(r.text) for r in cut_repeated_passages(docs).collect()}
+    assert not shared_windows(cut)
+    lost = [len(t) - len(cut[i]) for i, t in enumerate(texts)]
+    assert sum(lost[:-3]) == 80 * 60
+    assert sorted(lost[-3:]) in ([0, 90, 120], [0, 90, 200], [0, 120, 200])  # one text keeps its stretch
