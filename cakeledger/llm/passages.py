@@ -159,7 +159,10 @@ def _matches(texts: DataFrame, least: int) -> DataFrame:
     heads = (suffixes.groupBy("entry").agg(F.min("row").alias("first"), F.max("row").alias("last"))
              .filter("first < last").select("entry", "first"))
     repeated = stored(suffixes.join(heads, "entry"), "passages")
-    at = (repeated.filter("row = first").groupBy("entry").agg(F.min("place").alias("first_place")))
+    # Grouped straight from the written rows, so that a very common entry is reduced before it is shuffled.
+    own, other = F.when(F.col("row") == F.col("first"), F.col("place")), F.when(F.col("row") != F.col("first"), F.col("row"))
+    at = repeated.groupBy("entry").agg(
+        F.min(own).alias("first_place"), ((F.min(own) < F.max(own)) | (F.min(other) < F.max(other))).alias("several"))
     pairs = repeated.filter("row != first").join(at, "entry").withColumn("shift", F.col("first_place") - F.col("place"))
     runs = stored(_joined_runs(pairs, opening), "passages")
     points = None
@@ -183,9 +186,8 @@ def _matches(texts: DataFrame, least: int) -> DataFrame:
         .filter(F.col("end") - F.col("start") >= least), "passages")
 
     # Two occurrences besides the compared one can share more with each other than with it.
-    rest = repeated.join(at, "entry").filter("row != first or place != first_place")
-    several = rest.groupBy("entry").agg(F.min("row").alias("low"), F.max("row").alias("high")).filter("low < high")
-    points = rest.join(several, "entry", "left_semi").select("row", "place")
+    points = (repeated.join(at.filter("several"), "entry").filter("row != first or place != first_place")
+              .select("row", "place"))
     stretches = stored(_unmatched_stretches(texts, points, found, least, opening), "passages")
     heads = (stretches.groupBy("entry").agg(F.min(F.struct("row", "place", "id")).alias("head"), F.max("row").alias("last"))
              .filter("head.row < last"))
