@@ -1,9 +1,9 @@
 """Benchmark items inside training texts, exact or edited.
 
-Runs of three words of an item, its rarest in the corpus, are the seeds that bring a text's
-passage and the item together. The passage around a seed is then aligned with the whole
-item (Smith-Waterman over words), so replaced, added and dropped words lower the score but
-don't hide the copy.
+All runs of three words of an item are the seeds that bring a text's passage and the item
+together: an edited copy keeps only some of them, and no one knows which. The passage around
+a seed is then aligned with the whole item (Smith-Waterman over words), so replaced, added
+and dropped words lower the score but don't hide the copy.
 """
 
 from __future__ import annotations
@@ -65,33 +65,6 @@ def _items(ids: list, texts: list[str]) -> Items:
     return Items(ids, bounds, np.concatenate(parts), seeds[order], item[order], place[order])
 
 
-def _rarest(texts: DataFrame, items: Items) -> Items:
-    """``items`` with the half of each item's seeds that fewest passages of the corpus hold."""
-    known = np.unique(items.seeds)
-    shared = texts.sparkSession.sparkContext.broadcast(known)
-
-    def counted(batches):
-        counts = np.zeros(len(shared.value), np.int64)
-        for batch in batches:
-            for words in split_words(batch.column(0), lower=True, bare=True):
-                runs = windows(words.hashes, SEED_WORDS)
-                at = np.minimum(np.searchsorted(shared.value, runs), len(shared.value) - 1)
-                counts += np.bincount(at[shared.value[at] == runs], minlength=len(counts))
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["seed", "passages"])
-
-    found = (texts.select("text").mapInArrow(counted, "seed long, passages long")
-             .groupBy("seed").agg(F.sum("passages").alias("passages")).toArrow())
-    passages = np.zeros(len(known), np.int64)
-    passages[found.column(0).to_numpy()] = found.column(1).to_numpy()
-    often = passages[np.searchsorted(known, items.seeds)]
-    order = np.lexsort((items.place, often, items.item))
-    rank = np.arange(len(order)) - np.searchsorted(items.item[order], items.item[order])
-    total = np.bincount(items.item, minlength=1)[items.item[order]]
-    keep = np.sort(order[rank < (total + 1) // 2])
-    return Items(items.ids, items.bounds, items.words, items.seeds[keep], items.item[keep], items.place[keep])
-
-
 def align(passage: np.ndarray, item: np.ndarray) -> tuple[float, int, int]:
     """Best local alignment: its score, and the end of its part of each side."""
     steps = np.arange(len(passage) + 1) * -GAP
@@ -140,7 +113,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     least), ``start`` and ``end`` (numbers of words between blanks and punctuation, end
     excluded) of the best place. Words compare without punctuation and the case of A-Z. Null
     and empty texts and items have no leaks; repeated rows give repeated results. Items of
-    fewer than three words can't be told from ordinary text and are left out.
+    fewer than three words can't be told from ordinary text and are left out, and so are copies
+    that keep no three neighbouring words of their item.
     """
     texts = docs.select(F.col(text_col).cast("string").alias("text"), F.col(id_col).alias("id"))
     items_in = benchmark.select(F.col(item_id_col), F.col(item_text_col).cast("string"))
@@ -177,5 +151,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
         return texts.mapInArrow(leaks, schema)
 
-    found = [searched(_rarest(texts, items)) for items in _blocks(items_in)]
+    found = [searched(items) for items in _blocks(items_in)]
     return reduce(DataFrame.unionAll, found) if found else docs.sparkSession.createDataFrame([], schema)

@@ -86,6 +86,16 @@ def test_leaks_are_found_exact_and_edited(spark):
     assert all(i < 80 and item == i % 20 for i, item in got)
 
 
+def test_a_leak_is_found_by_the_runs_that_its_edits_left(spark):
+    item = [f"w{i}" for i in range(39)]
+    edited = [f"x{i}" if i % 5 == 2 else word for i, word in enumerate(item)]  # three of five runs are broken
+    docs = spark.createDataFrame([(1, " ".join(["a", *edited, "b"])), (2, " ".join(item))], "doc_id int, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id int, text string")
+    for texts in (docs, docs.filter("doc_id = 1")):
+        got = {r.doc_id: (r.score, r.start, r.end) for r in find_leaks(texts, items).collect()}
+        assert got.pop(2, (1, 0, 39)) == (1, 0, 39) and got == {1: (round((31 - 8 * 0.4) / 39, 6), 1, 40)}
+
+
 def test_license_notices(spark):
     assert patience_matches([1, 2, 9, 3, 4, 4], [1, 2, 3, 5, 4]) == [(0, 0), (1, 1), (3, 2), (5, 4)]
     texts = ["some words\nReleased under the MIT License.\nmore of the words", "RELEASED under the (MIT) license " * 3,
