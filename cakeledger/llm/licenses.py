@@ -1,9 +1,10 @@
 """Licence notices in texts, by patience alignment with notice templates.
 
-The part of a text that holds most of a template's words is aligned with it: words that are
-unique on both sides are anchors, the longest increasing subsequence of them stays, and the
-gaps between anchors are aligned in the same way. The share of template words that find
-their place is the coverage.
+Every stretch of a text that holds enough of a template's words is aligned with it: words
+that are unique on both sides are anchors, the longest increasing subsequence of them stays,
+and the gaps between anchors are aligned in the same way. The share of template words that
+find their place is the coverage. Licences have similar notices, so one whose words all
+belong to a better fitting notice of another licence doesn't count.
 """
 
 from __future__ import annotations
@@ -73,6 +74,36 @@ def patience_matches(text: list[int], template: list[int], at: int = 0, place: i
     return out + tail[::-1]
 
 
+def _aligned(text: list[int], template: list[int], starts: list[int], least: float) -> list[tuple]:
+    """``(fit, coverage, places)`` of the separate stretches of ``text`` that hold ``template``, best first.
+
+    ``fit`` counts the words in place, less those that either side has besides.
+    """
+    found, done = [], 0
+    for start in starts:
+        if start < done:  # inside a whole notice
+            continue
+        for length in (len(template), _reach(len(template))):
+            pairs = patience_matches(text[start:start + length], template)
+            if len(pairs) >= least * len(template):
+                places = [start + place for place, _ in pairs]
+                span = places[-1] + 1 - places[0]
+                found.append((3 * len(pairs) - len(template) - span, len(pairs) / len(template), places))
+                if len(pairs) == len(template) == span:
+                    done = places[-1] + 1
+                    break
+    kept: list[tuple] = []
+    for one in sorted(found, key=lambda f: (-f[0], f[2][0])):
+        if all(one[2][-1] < k[2][0] or one[2][0] > k[2][-1] for k in kept):
+            kept.append(one)
+    return kept
+
+
+def _reach(length: int) -> int:
+    """Words over which a notice of ``length`` words may spread."""
+    return length * 3 // 2 + 1
+
+
 def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None, id_col: str = "doc_id",
                   text_col: str = "text", least_coverage: float = 0.8) -> DataFrame:
     """Licence notices found in each text, one row per text and licence.
@@ -87,36 +118,40 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
     for name, texts in (notices or NOTICES).items():
         for words in split_words(pa.array(texts), lower=True, bare=True):
             templates += [(name, words.hashes[a:b]) for a, b in zip(words.bounds[:-1], words.bounds[1:]) if b > a]
+    known = np.unique(np.concatenate([t for _, t in templates]))
+    holds = [np.append(np.isin(known, t), False) for _, t in templates]
 
     def scanned(batches):
         for batch in batches:
             rows, found = [], []
             for words in split_words(batch.column(1), lower=True, bare=True):
-                best: dict[tuple[int, str], tuple] = {}
+                at = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
+                at[known[at] != words.hashes] = len(known)
                 owner = np.repeat(np.arange(len(words)), np.diff(words.bounds))
-                for name, template in templates:
-                    present = np.isin(words.hashes, template)
+                last, places = words.bounds[owner + 1], np.arange(len(owner))
+                notices: dict[int, list[tuple]] = {}
+                for (name, template), held in zip(templates, holds):
+                    present = held[at]
                     sums = np.append(0, np.cumsum(present))
-                    # Only where a stretch of the notice's length holds enough of its words can it stand.
-                    ends = np.minimum(np.arange(len(present)) + len(template), words.bounds[owner + 1])
-                    held = sums[ends] - sums[:-1]
-                    held[~present] = 0
-                    enough = np.flatnonzero(held >= least_coverage * len(template) * 0.75)
+                    # Only from where enough of the notice's words follow can it stand.
+                    follow = sums[np.minimum(places + _reach(len(template)), last)] - sums[:-1]
+                    enough = np.flatnonzero(present & (follow >= least_coverage * len(template)))
                     for own in np.split(enough, np.flatnonzero(np.diff(owner[enough])) + 1):
-                        if not len(own):
+                        if len(own):
+                            text = int(owner[own[0]])
+                            a, b = words.bounds[text], words.bounds[text + 1]
+                            notices.setdefault(text, []).extend((name, *one) for one in _aligned(
+                                words.hashes[a:b].tolist(), template.tolist(), (own - a).tolist(), least_coverage))
+                for text, several in sorted(notices.items()):
+                    best: dict[str, tuple] = {}
+                    for name, fit, coverage, own in several:
+                        if any(other != name and more > fit and set(own) <= set(its) for other, more, _, its in several):
                             continue
-                        text = int(owner[own[0]])
-                        start = int(own[held[own].argmax()])
-                        low = max(int(words.bounds[text]), start - len(template) // 4)
-                        high = min(int(words.bounds[text + 1]), start + len(template) * 5 // 4 + 1)
-                        pairs = patience_matches(words.hashes[low:high].tolist(), template.tolist())
-                        coverage = len(pairs) / len(template)
-                        if coverage >= least_coverage and coverage > best.get((text, name), (0,))[0]:
-                            first = low - int(words.bounds[text])
-                            best[text, name] = (coverage, first + pairs[0][0], first + pairs[-1][0] + 1)
-                for (text, name), value in sorted(best.items()):
-                    rows.append(words.first + text)
-                    found.append((name, *value))
+                        if name not in best or (coverage, -own[0]) > (best[name][0], -best[name][1]):
+                            best[name] = (coverage, own[0], own[-1] + 1)
+                    for name, value in sorted(best.items()):
+                        rows.append(words.first + text)
+                        found.append((name, *value))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())),
                  *(pa.array([f[i] for f in found], t) for i, t in

@@ -105,6 +105,14 @@ def test_license_notices(spark):
     assert [(r.start, r.end) for r in found if r.doc_id == 0] == [(2, 7)]
 
 
+def test_a_notice_is_found_behind_other_words_of_it(spark):
+    texts = ["Apache License, Version 2.0\nLicensed under the Apache License, Version 2.0.",
+             "the license under the MIT roof, " * 3 + "so: released under the MIT license"]
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.coverage, r.start, r.end) for r in found) == [
+        (0, "Apache-2.0", 1, 5, 13), (1, "MIT", 1, 19, 24)]
+
+
 def test_page_blocks():
     page = """<!-- <p>no</p> --><title>T</title><nav>menu</nav><div class="ad big">buy</div><article><h1>A&amp;B</h1>
         <p>One <b>b</b>old&nbsp;word<br>next<p>Two <script>"</p>"</script>&lt;3<div id="comments"><p>me too</p></div>
