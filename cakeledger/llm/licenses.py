@@ -19,22 +19,79 @@ from pyspark.sql import functions as F
 from cakeledger.llm.storage import with_id
 from cakeledger.llm.words import split_words
 
+_GNU = ("This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as "
+        "published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+_GNU_ONLY = ("This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} "
+             "version {version} as published by the Free Software Foundation.")
+_GNU_SHORT = "This work is licensed under the GNU {name}, version {version}."
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution.")
+
+
+def _gnu(name: str, version: str, work: str = "program") -> list[str]:
+    return [text.format(name=name, version=version, work=work) for text in (_GNU, _GNU_ONLY, _GNU_SHORT)]
+
+
+def _creative_commons() -> dict[str, list[str]]:
+    kinds = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+             "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+             "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+    return {f"CC-{kind}-{version}": [f"Licensed under CC {kind} {version}.",
+                                     f"licensed under a Creative Commons {name} {version} {scope} License",
+                                     f"licensed under the Creative Commons {name} License {version}"]
+            for kind, name in kinds.items() for version, scope in (("4.0", "International"), ("3.0", "Unported"))}
+
+
 #: Notices by licence; a licence may have several.
 NOTICES = {
     "MIT": [
         "Released under the MIT License.",
+        "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction",
     ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
+        "Apache License Version 2.0, January 2004",
+    ],
+    "GPL-2.0": [*_gnu("General Public License", "2"), "GNU General Public License Version 2, June 1991"],
+    "GPL-3.0": [*_gnu("General Public License", "3"), "GNU General Public License Version 3, 29 June 2007"],
+    "LGPL-2.1": [*_gnu("Lesser General Public License", "2.1", "library"),
+                 "GNU Lesser General Public License Version 2.1, February 1999"],
+    "LGPL-3.0": [*_gnu("Lesser General Public License", "3", "library"),
+                 "GNU Lesser General Public License Version 3, 29 June 2007"],
+    "AGPL-3.0": [*_gnu("Affero General Public License", "3"),
+                 "GNU Affero General Public License Version 3, 19 November 2007"],
+    "BSD-2-Clause": [_BSD],
+    "BSD-3-Clause": [
+        f"{_BSD} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+    ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    ],
+    "BSL-1.0": [
+        "Distributed under the Boost Software License, Version 1.0.",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
     ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
+    "CC0-1.0": [
+        "has waived all copyright and related or neighboring rights to this work",
+        "This work is dedicated to the public domain under CC0 1.0 Universal.",
     ],
+    **_creative_commons(),
 }
 
 

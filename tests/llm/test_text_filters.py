@@ -113,6 +113,37 @@ def test_a_notice_is_found_behind_other_words_of_it(spark):
         (0, "Apache-2.0", 1, 5, 13), (1, "MIT", 1, 19, 24)]
 
 
+def test_common_licences_are_told_apart(spark):
+    gnu = ("# This {} is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n"
+           "# the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version.")
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+        following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+        conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+        this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+        distribution. """
+    texts = {
+        "GPL-2.0": gnu.format("program", "General Public License", 2), "GPL-3.0": gnu.format("file", "General Public License", 3),
+        "LGPL-2.1": gnu.format("library", "Lesser General Public License", 2.1),
+        "AGPL-3.0": gnu.format("program", "Affero General Public License", 3),
+        "BSD-2-Clause": bsd + "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS",
+        "BSD-3-Clause": bsd + """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+            endorse or promote products derived from this software without specific prior written permission.""",
+        "ISC": """Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby
+            granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy",
+        "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "CC-BY-SA-4.0": "Text is licensed under CC BY-SA 4.0", "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+        "CC-BY-SA-3.0": "licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License",
+        "CC0-1.0": "To the extent possible under law, the baker has waived all copyright and related or neighboring rights to this work.",
+        "MIT Apache-2.0": "Licensed under the MIT license or the Apache License, Version 2.0, as you like",
+    }
+    rows = [(name, f"some words before {text} and after") for name, text in texts.items()]
+    got = {name: set() for name in texts}
+    for row in scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect():
+        got[row.doc_id].add(row.license)
+    assert got == {name: set(name.split()) for name in texts}
+
+
 def test_page_blocks():
     page = """<!-- <p>no</p> --><title>T</title><nav>menu</nav><div class="ad big">buy</div><article><h1>A&amp;B</h1>
         <p>One <b>b</b>old&nbsp;word<br>next<p>Two <script>"</p>"</script>&lt;3<div id="comments"><p>me too</p></div>
