@@ -152,6 +152,15 @@ def test_page_blocks():
     assert page_blocks("") == ([], False) and page_blocks("plain < text")[0] == ["plain < text"]
 
 
+def test_names_around_and_inside_an_article_do_not_hide_it():
+    comments = '<div id="comments"><article>me too</article></div>'
+    page = f"""<div class="layout has-sidebar"><div class="sidebar">menu</div><article><h2 id="search">Search</h2>
+        <section id="related-work"><h2 id="related-work-1">Related work</h2><p class="ad">buy</p>text<span class="share">tell</span></section></article>{comments}</div>"""
+    assert page_blocks(page) == (["Search", "Related work", "text"], True)
+    assert page_blocks('<form id="page"><input><main>text</main></form>') == (["text"], True)
+    assert page_blocks('<div class="left-sidebar">menu</div><p>text') == (["text"], False)
+
+
 def test_boilerplate_of_a_host_is_cut_where_no_article_is_marked(spark):
     notice = "all our cakes are baked on the day that you fetch them from the shop"
     rows = [(i, "http://a.example/x", f"<p>{notice}</p><p>{i} own words</p>") for i in range(4)]
