@@ -7,6 +7,8 @@ rule.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,14 +60,21 @@ def mine_block_rules(labelled: DataFrame, min_support: float = 0.0005, least_url
                      min_confidence: float = 0.9) -> DataFrame:
     """``(token, tokens, confidence)`` of rules for ``block`` from ``labelled(tokens, blocked)``.
 
-    A rule's tokens stand together in at least ``min_support`` of the URLs and ``least_urls``
-    of them, ``min_confidence`` of which are blocked. ``token`` is the rule's rarest one.
+    A rule's tokens stand together in at least ``min_support`` of the blocked URLs and
+    ``least_urls`` of them, and ``min_confidence`` of all URLs that hold them are blocked.
+    ``token`` is the rule's rarest one.
     """
+    blocked = labelled.filter("blocked")
+    least = max(least_urls, math.ceil(min_support * blocked.count()))
+    # Only tokens that enough blocked URLs hold can be in a rule: a few thousand at most.
+    usable = [row.token for row in blocked.select(F.explode(F.array_distinct("tokens")).alias("token"))
+              .groupBy("token").count().filter(F.col("count") >= least).collect()]
+    labelled = labelled.withColumn("tokens", F.filter("tokens", lambda x: x.isin(usable)))
     items = labelled.select(F.when(F.col("blocked"), F.array_append("tokens", F.lit(_BLOCKED)))
                             .otherwise(F.col("tokens")).alias("items")).persist()
     try:
         total = items.count()
-        model = FPGrowth(minSupport=min(1.0, max(min_support, least_urls / max(total, 1))),
+        model = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(total, 1)),
                          minConfidence=min_confidence).fit(items)
         rules = model.associationRules.filter(F.col("consequent") == F.array(F.lit(_BLOCKED)))
         single = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
@@ -81,20 +90,25 @@ def judge_urls(pages: DataFrame, labelled: DataFrame | None = None, rules: list[
     """``id_col``, ``host``, ``path``, ``rule``, ``verdict`` and ``mined`` for every row of ``pages``.
 
     ``rules`` (by default ``SITE_RULES``) decide where one fits. Elsewhere ``mined`` decides:
-    whether rules from ``labelled(url, blocked)`` fit the URL. Without ``labelled``, the
-    pages' own hosts with a word of ``UNWANTED_WORDS`` are the blocked examples. A null URL,
+    whether rules from ``labelled(url, blocked)`` fit the URL; where none does, a URL that is
+    itself labelled as blocked is. Without ``labelled``, the pages' own hosts with a word of
+    ``UNWANTED_WORDS`` are the blocked examples. A null URL,
     or one without ``://``, has an empty host and path and is allowed. Repeated rows are
     judged alike.
     """
     rules = SITE_RULES if rules is None else rules
-    parsed = pages.select(F.col(id_col).alias("id"), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
+    parsed = pages.select(F.col(id_col).alias("id"), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"),
+                          F.col(url_col).alias("url"))
     tokens = url_tokens(F.col("host"), F.col("path"))
     if labelled is None:
         unwanted = F.array(*(F.lit(f"host:{word}") for word in UNWANTED_WORDS))
         examples = parsed.select(tokens.alias("tokens")).withColumn("blocked", F.arrays_overlap("tokens", unwanted))
+        parsed = parsed.withColumn("known", F.arrays_overlap(tokens, unwanted))
     else:
         examples = labelled.select(url_tokens(host_of(F.col("url")), path_of(F.col("url"))).alias("tokens"),
                                    F.coalesce("blocked", F.lit(False)).alias("blocked"))
+        known = labelled.filter("blocked").select("url").distinct().withColumn("known", F.lit(True))
+        parsed = parsed.join(known, "url", "left")
     mined = mine_block_rules(examples.filter(F.size("tokens") > 0)).withColumnRenamed("tokens", "needed")
     # URLs of one site share their tokens, so each set of tokens is matched once.
     sets = parsed.select(tokens.alias("tokens")).distinct()
@@ -107,4 +121,4 @@ def judge_urls(pages: DataFrame, labelled: DataFrame | None = None, rules: list[
             .select(F.col("id").alias(id_col), "host", "path",
                     _first_rule(host, path, rules, lambda r: r[1] + r[2]).alias("rule"),
                     F.coalesce(_first_rule(host, path, rules, lambda r: r[0]),
-                               F.when(F.col("mined"), "block").otherwise("allow")).alias("verdict"), "mined"))
+                               F.when(F.col("mined") | F.col("known"), "block").otherwise("allow")).alias("verdict"), "mined"))

@@ -180,3 +180,12 @@ def test_url_verdicts(spark):
     assert got[2][2:] == ("org/", "allow") and got[3] == ("x.org", "", None, "allow") and got[4][2:] == ("com/de/", "block")
     assert got[5][2:] == ("org/", "allow") and got[6] == got[7] == ("", "", None, "allow") and got[8][3] == "block"
     assert all(got[9 + i][3] == ("block" if i % 4 == 0 else "allow") for i in range(60))
+
+
+def test_url_verdicts_do_not_depend_on_the_number_of_other_urls(spark):
+    urls = spark.range(20_000).selectExpr("id page_id", """case when id < 8 then concat('http://casino.example.net/en/', id)
+        when id = 8 then 'http://pills.example.net/x' else concat('http://cakes.example.net/en/', id) end url""")
+    blocked = judge_urls(urls).filter("verdict = 'block'").select("page_id", "mined").collect()
+    assert sorted(map(tuple, blocked)) == [(i, i < 8) for i in range(9)]
+    labelled = urls.filter("page_id > 7").selectExpr("url", "page_id = 8 blocked")
+    assert [r.page_id for r in judge_urls(urls, labelled).filter("verdict = 'block'").collect()] == [8]
