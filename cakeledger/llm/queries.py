@@ -13,7 +13,10 @@ from cakeledger.llm.licenses import scan_licenses
 from cakeledger.llm.packing import pack_documents
 from cakeledger.llm.passages import repeated_passages
 from cakeledger.llm.quality import judge_quality
+from cakeledger.llm.resample import resample_to_target
+from cakeledger.llm.substrings import drop_repeated_substrings
 from cakeledger.llm.urls import judge_urls
+from cakeledger.llm.whitening import whiten_embeddings
 from cakeledger.llm.wordpieces import count_tokens
 
 
@@ -73,3 +76,19 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in documents."""
     return scan_licenses(_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without runs of 50 words that an earlier one holds."""
+    return drop_repeated_substrings(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's place along the table's first four principal components."""
+    return whiten_embeddings(_table(spark, folder, "embeddings"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by likeness to the benchmark's texts."""
+    return resample_to_target(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
