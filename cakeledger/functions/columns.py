@@ -91,8 +91,11 @@ def week_start(date_col) -> Column:
 
 
 def zone_day_start(day, zone: str) -> Column:
-    """The UTC instant at which calendar ``day`` (a date or ISO date) starts in ``zone``."""
-    d = F.lit(day.isoformat() if isinstance(day, dt.date) else str(day)).cast("date")
+    """The UTC instant at which calendar ``day`` (a column, a date or an ISO date) starts in ``zone``.
+
+    Where the clocks skip or repeat midnight, it is the day's first moment.
+    """
+    d = day if isinstance(day, Column) else F.lit(day.isoformat() if isinstance(day, dt.date) else str(day)).cast("date")
     return F.convert_timezone(F.lit(zone), F.lit("UTC"), d.cast("timestamp_ntz")).cast("timestamp")
 
 
@@ -127,9 +130,8 @@ def local_to_utc_text(c, zone: str) -> Column:
 
 
 def local_midnight_utc_date(c, zone: str) -> Column:
-    """The UTC date of local midnight of a local date in ``zone``."""
-    midnight = F.to_date(_col(c)).cast("timestamp_ntz")
-    return F.to_date(local_to_utc(midnight, zone))
+    """The UTC date on which a local date starts in ``zone``."""
+    return F.to_date(zone_day_start(F.to_date(_col(c)), zone))
 
 
 def business_date(now, zone: str) -> Column:

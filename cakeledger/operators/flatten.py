@@ -8,7 +8,7 @@ duplicate and needs no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cakeledger.functions.columns import gid_to_id, parse_instant, parse_money, parse_whole_number
@@ -88,11 +88,29 @@ def order_rows(edges: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return typed.select("page_id", "edge_index", "landed_at", "window_start", *keep, *ORDER_COLUMNS)
 
 
-def flatten_customers(pages: DataFrame) -> DataFrame:
-    """One typed row per customer edge of valid pages."""
+def order_texts(node: str = "node") -> dict[str, Column]:
+    """Each stored order column's source text in an edge node."""
+    n = F.col(node)
+    return {
+        "order_id": n["id"], "order_name": n["name"], "created_at": n["createdAt"], "processed_at": n["processedAt"],
+        "updated_at": n["updatedAt"], "financial_status": n["displayFinancialStatus"], "customer_id": n["customer"]["id"],
+        "total_price": n["totalPriceSet"]["shopMoney"]["amount"],
+        **{key: metafield_value(key, node) for key in ORDER_METAFIELD_KEYS},
+    }
+
+
+def customer_texts(node: str = "node") -> dict[str, Column]:
+    """Each customer column's source text in an edge node."""
+    n = F.col(node)
+    return {"customer_id": n["id"], "first_name": n["firstName"], "last_name": n["lastName"], "email": n["email"],
+            "phone": n["phone"], "number_of_orders": n["numberOfOrders"], "updated_at": n["updatedAt"]}
+
+
+def flatten_customers(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One typed row per customer edge of valid pages; ``keep`` may name ``node``."""
     n = F.col("node")
     return customer_edges(pages).select(
-        "page_id", "edge_index", "landed_at",
+        "page_id", "edge_index", "landed_at", *keep,
         gid_to_id(n.getField("id")).alias("customer_id"),
         n.getField("firstName").alias("first_name"),
         n.getField("lastName").alias("last_name"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cakeledger.operators import flatten
-from cakeledger.plans.common import ORDER_EDGES_CTE, sql_gid, sql_instant, customer_pages, order_pages
+from cakeledger.plans.common import BUSINESS_ZONE, ORDER_EDGES_CTE, sql_gid, sql_instant, customer_pages, order_pages
 from cakeledger.sources import pages as P
 from cakeledger.sources.tables import write_new_table
 
@@ -42,6 +42,12 @@ def resume_points(spark: SparkSession, warehouse_dir: str) -> DataFrame:
             .unionByName(P.resume_points(customer_pages(spark, warehouse_dir), "customers")))
 
 
+def local_day_windows(spark: SparkSession, warehouse_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
+    """The daily UTC fetches that each local business day needs, and whether they are complete."""
+    return (P.local_day_windows(order_pages(spark, warehouse_dir), "orders", zone)
+            .unionByName(P.local_day_windows(customer_pages(spark, warehouse_dir), "customers", zone)))
+
+
 def flatten_orders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return flatten.flatten_orders(order_pages(spark, warehouse_dir))
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cakeledger.functions.columns import local_date, local_midnight_utc_date, zone_day_start
 from cakeledger.schemas import page_body_schema
 
 ENTITIES = ("orders", "customers")
@@ -21,6 +22,8 @@ REASON_HTTP_STATUS = "http_status"
 REASON_MALFORMED = "malformed"
 REASON_ERRORS = "errors"
 
+_END_MARK = "end of body"
+
 
 def parse_pages(pages: DataFrame, entity: str) -> DataFrame:
     """Add ``doc`` (the parsed body), ``valid`` and ``reject_reason`` to landed pages.
@@ -33,12 +36,14 @@ def parse_pages(pages: DataFrame, entity: str) -> DataFrame:
     """
     if entity not in ENTITIES:
         raise ValueError(f"entity must be one of {ENTITIES}, not {entity!r}")
-    # Wrapped in brackets, a body is one element only if it is one whole JSON document. The
+    # In a list with an end mark behind it, a body is the only other element just if it is one
+    # whole JSON document: text after the document would hide the mark or add elements. The
     # generated row keeps Spark from parsing once more for every later use of the result.
-    wrapped = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(page_body_schema(entity)),
-                          {"allowSingleQuotes": "false"})
+    wrapped = F.from_json(F.concat(F.lit("["), "body", F.lit(f',{{"errors":"{_END_MARK}"}}]')),
+                          T.ArrayType(page_body_schema(entity)), {"allowSingleQuotes": "false"})
     parsed = pages.select("*", F.explode_outer(F.array(wrapped)).alias("_docs"))
-    parsed = parsed.withColumn("doc", F.when(F.size("_docs") == 1, F.col("_docs")[0])).drop("_docs")
+    whole = (F.size("_docs") == 2) & (F.try_element_at("_docs", F.lit(2))["errors"] == _END_MARK)
+    parsed = parsed.withColumn("doc", F.when(whole, F.col("_docs")[0])).drop("_docs")
     malformed = F.col("doc").isNull()
     connection = F.col(f"doc.data.{entity}")
     errors = F.regexp_replace(F.col("doc.errors"), r"\s", "")
@@ -159,3 +164,26 @@ def resume_points(pages: DataFrame, entity: str) -> DataFrame:
                  .select("window_start", F.lit(None).cast("date").alias("fetch_date"),
                          F.lit(None).cast("string").alias("resume_cursor")))
     return gaps.unionByName(unfetched).select(F.lit(entity).alias("entity"), *fetch, "resume_cursor")
+
+
+def local_day_windows(pages: DataFrame, entity: str, zone: str) -> DataFrame:
+    """The daily UTC fetches that each local day needs, with the hours of overlap and whether they are complete.
+
+    Local days are those that some landed window touches. A day is as long as the zone's
+    clocks make it; its windows are listed whether or not they were ever fetched.
+    """
+    day_hours = F.expr("INTERVAL 1 DAY")
+    landed = pages.select(F.col("window_start").cast("timestamp").alias("opens")).distinct()
+    last_moment = F.col("opens") + day_hours - F.expr("INTERVAL 1 MICROSECOND")
+    days = landed.select(F.explode(F.sequence(local_date("opens", zone), local_date(last_moment, zone))).alias("local_day")).distinct()
+    spans = days.select("local_day", zone_day_start(F.col("local_day"), zone).alias("begins"),
+                        zone_day_start(F.date_add("local_day", 1), zone).alias("ends"))
+    last_window = F.to_date(F.col("ends") - F.expr("INTERVAL 1 MICROSECOND"))
+    windows = spans.filter("begins < ends").select(
+        "*", F.explode(F.sequence(local_midnight_utc_date(F.col("local_day"), zone), last_window)).alias("window_start"))
+    opens = F.col("window_start").cast("timestamp")
+    overlap = F.unix_micros(F.least("ends", opens + day_hours)) - F.unix_micros(F.greatest("begins", opens))
+    complete = chain_audit(pages, entity).filter("complete").select("window_start", F.lit(True).alias("loaded")).distinct()
+    return (windows.join(complete, "window_start", "left")
+            .select(F.lit(entity).alias("entity"), "local_day", "window_start", (overlap / 3_600_000_000).alias("hours"),
+                    F.coalesce("loaded", F.lit(False)).alias("loaded")))

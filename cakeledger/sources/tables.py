@@ -7,11 +7,14 @@ path its own plan is still reading, and the returned DataFrame has a short linea
 
 from __future__ import annotations
 
+import re
 import zlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cakeledger.session import new_run_dir
+from cakeledger.session import new_run_dir, prepare_session
 
 TABLE_FORMAT = "parquet"
 
@@ -61,16 +64,20 @@ def write_new_table(df: DataFrame, job: str, name: str, fmt: str = TABLE_FORMAT,
     return write_table(df, table_path(folder, name), fmt=fmt, partition_by=partition_by)
 
 
+def quoted(name: str) -> str:
+    """A table name, with or without a database, for use in SQL."""
+    return ".".join(f"`{part}`" for part in name.split("."))
+
+
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = TABLE_FORMAT) -> None:
     """Publish ``path`` under ``name`` in the catalog, repointing an existing entry."""
-    quoted = f"`{name}`"
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=path, source=fmt)
     elif spark.catalog.getTable(name).isTemporary:
         # A temporary view of that name shadows the catalog: repoint the view.
         spark.read.format(fmt).load(path).createOrReplaceTempView(name)
     else:
-        spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {quoted(name)} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
 
 
@@ -93,7 +100,18 @@ def current_table(spark: SparkSession, target: str, folder: str, name: str) -> D
 
 def drop_table(spark: SparkSession, name: str) -> None:
     """Remove the catalog entry of ``name``; the files stay where they are."""
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    spark.sql(f"DROP TABLE IF EXISTS {quoted(name)}")
+
+
+def definition_of(spark: SparkSession, name: str) -> str:
+    """The statement that makes the catalog entry of ``name`` again; it changes nothing while the entry exists."""
+    return spark.sql(f"SHOW CREATE TABLE {quoted(name)}").first()[0].replace("CREATE TABLE ", "CREATE TABLE IF NOT EXISTS ", 1)
+
+
+def location_of(spark: SparkSession, name: str) -> str:
+    """The folder that holds the files of a catalog table."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(name)}")
+    return details.filter("col_name = 'Location'").select("data_type").first()[0]
 
 
 def read_jdbc_query(spark: SparkSession, url: str, query: str, properties: dict[str, str] | None = None,
@@ -144,7 +162,8 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str
         raise FileExistsError(f"a table already exists at {path}")
     df = write_table(spark.createDataFrame([], schema), path, fmt=fmt)
     if catalog_name:
-        register_table(spark, catalog_name, path, fmt)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE {quoted(catalog_name)} ({columns}) USING {fmt} LOCATION '{path}'")
     return df
 
 
@@ -163,30 +182,67 @@ def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def pad_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Add each declared column ``df`` lacks as a typed NULL."""
-    from pyspark.sql import functions as F
     extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in df.columns]
     return df.select("*", *extra)
 
 
-def read_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """JSON records whose key sets differ, read with a declared schema (absent keys are NULL)."""
-    return spark.read.schema(schema).json(path)
+def column_names(keys: list[str], taken: list[str]) -> dict[str, str]:
+    """A column name for each key: the key itself, numbered where another differs from it in case only."""
+    used, names = {name.lower() for name in taken}, {}
+    for key in sorted(keys):
+        name, number = key, 2
+        while name.lower() in used:
+            name, number = f"{key}_{number}", number + 1
+        used.add(name.lower())
+        names[key] = name
+    return names
 
 
-def register_views(spark: SparkSession, warehouse_dir: str, names: list[str]) -> None:
-    """Expose stored tables as temporary views under their names, for SQL."""
-    for name in names:
-        spark.read.format(TABLE_FORMAT).load(table_path(warehouse_dir, name)).createOrReplaceTempView(name)
+def record_type(records: DataFrame, column: str) -> str | None:
+    """The type that holds every record of a ``VARIANT`` column, as DDL, found in one distributed pass.
 
+    Fields that are NULL everywhere, or of types that don't go together, are text. None if the
+    records aren't objects with fields.
+    """
+    found = records.agg(F.schema_of_variant_agg(column)).first()[0] or ""
+    if not found.startswith("OBJECT<") or found == "OBJECT<>":
+        return None
+    words = {"OBJECT<": "STRUCT<", "OBJECT<>": "STRING", "VOID": "STRING", "VARIANT": "STRING"}
+    parts = re.split(r"(`(?:[^`]|``)*`)", found)  # quoted names stay as they are
+    parts[::2] = [re.sub(r"OBJECT<>|OBJECT<|(?<=[ <])(?:VOID|VARIANT)(?=[,>])", lambda m: words[m[0]], part)
+                  for part in parts[::2]]
+    return "".join(parts)
 
-def sql_over_tables(spark: SparkSession, warehouse_dir: str, names: list[str], text: str,
+
+def read_records(records: DataFrame, column: str) -> DataFrame:
+    """Records with differing fields as one typed table: a column per field, NULL where a record lacks it.
+
+    ``column`` holds the records as ``VARIANT``. Fields whose names differ in case only are
+    told apart by a number.
+    """
+    ddl = record_type(records, column)
+    if ddl is None:
+        return records.select()
+    fields = T.StructType.fromDDL(f"record {ddl}")["record"].dataType.fieldNames()
+    names = column_names(fields, [])
+    # Renamed by position, as two fields may have the same name but for case.
+    return records.select(F.inline(F.array(F.try_variant_get(column, "$", ddl)))).toDF(*map(names.get, fields))
+
+
+def sql_over_tables(spark: SparkSession, warehouse_dir: str, tables: dict[str, str], text: str,
                     args: dict | None = None) -> DataFrame:
-    """Run SQL (CTEs, named parameters) over stored tables registered as views."""
-    register_views(spark, warehouse_dir, names)
-    return spark.sql(text, args=args)
+    """Run one SQL query that sees stored tables under the names that ``tables`` gives them.
+
+    ``args`` are values for the query's named parameters (``:name``). They are bound as
+    values, so nothing in them is read as SQL. The names exist for this query only: they
+    neither hide nor replace tables and views of ``spark``.
+    """
+    own = prepare_session(spark.newSession())
+    for name, table in tables.items():
+        read_table(own, warehouse_dir, table).createOrReplaceTempView(name)
+    return own.sql(text, args=args)
 
 
 def list_keys(df: DataFrame, key: str, n: int = 250) -> DataFrame:
     """The ``n`` smallest distinct values of ``key``, in order (a top-n, not a full sort)."""
-    from pyspark.sql import functions as F
     return df.select(key).filter(F.col(key).isNotNull()).distinct().orderBy(key).limit(n)

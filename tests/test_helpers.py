@@ -57,7 +57,7 @@ def test_cast_pad_and_create(spark, tmp_path):
 
 
 def test_sql_over_tables_and_keys(spark, sf_tiny):
-    df = tables.sql_over_tables(spark, sf_tiny, ["shop_orders"],
+    df = tables.sql_over_tables(spark, sf_tiny, {"shop_orders": "shop_orders"},
                                 "WITH p AS (SELECT * FROM shop_orders WHERE financial_status = :s) SELECT count(*) FROM p",
                                 args={"s": "PAID"})
     assert df.first()[0] > 0

@@ -96,6 +96,7 @@ def test_only_whole_json_documents_are_valid(spark):
     # Made-up page bodies, most of them broken on purpose.
     good = '{"data": {"orders": {"edges": []}}}'
     bodies = [(good, None), (good + " trailing", "malformed"), (good + "," + good, "malformed"), ("", "malformed"),
+              (good + "] junk", "malformed"), (good + ",{}] junk", "malformed"),
               ("  ", "malformed"), (None, "malformed"), (good.replace('"', "'"), "malformed"), (good[:-3], "malformed"),
               ('{"data": {"orders": null}, "errors": "too busy"}', "errors"),
               ('{"data": {"orders": {"edges": []}}, "errors": [{"message": "late"}]}', "errors"),
