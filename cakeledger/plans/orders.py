@@ -20,7 +20,11 @@ from cakeledger.plans.common import (DEFAULT_LOAD_END, DEFAULT_LOAD_START, LATES
 from cakeledger.schemas import LANDING_KEYS, ORDER_COLUMNS
 from cakeledger.session import new_run_dir
 from cakeledger.sources import pages as P
-from cakeledger.sources.tables import current_table, loaded_table_name, register_table, table_path, write_table
+from cakeledger.sources.months import (MONTH, create_month_table, load_month_table, merge_months, month_of, read_months,
+                                       write_months)
+from cakeledger.sources.tables import (current_table, list_folders, loaded_table_name, register_table, table_exists,
+                                       table_path, write_table)
+from cakeledger.streaming import versions
 
 
 def latest_order_versions_job(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -124,9 +128,10 @@ def load_orders(spark: SparkSession, warehouse_dir: str, start_date=DEFAULT_LOAD
     load builds on the ones before it; by default it is the folder's own name for loaded
     orders. Before the first load the folder's ``shop_orders`` are the starting point, and
     one of the two must exist. Invalid pages are written aside with their reason; an empty
-    batch writes nothing and returns the target as it is.  The pages are parsed once into
+    batch writes nothing and returns the target as it is. The pages are parsed once into
     a staged table; the batch is merged without a separate reduction (newest per order
-    wins inside the merge).
+    wins inside the merge). The first load writes the target by creation month; later ones
+    rewrite only the months they touch.
     """
     name = target or loaded_table_name(warehouse_dir, "shop_orders")
     stored = current_table(spark, name, warehouse_dir, "shop_orders")
@@ -138,11 +143,19 @@ def load_orders(spark: SparkSession, warehouse_dir: str, start_date=DEFAULT_LOAD
                 table_path(run, "rejected_pages"))
     rows = in_processing_window(staged.filter(F.col("valid") & F.col("order_id").isNotNull()), start_date, end_date)
     if rows.isEmpty():
-        return stored
-    merged = upsert_latest(stored, rows.select(*ORDER_COLUMNS, *LANDING_KEYS), batch_order=LANDING_KEYS)
-    written = write_table(merged, table_path(run, "shop_orders"))
-    register_table(spark, name, table_path(run, "shop_orders"))
-    return written
+        return stored.select(*ORDER_COLUMNS)
+    batch, bound = rows.select(*ORDER_COLUMNS, *LANDING_KEYS), staged.count()
+    path = table_path(run, "shop_orders")
+    if MONTH in stored.columns:
+        load_month_table(spark, name, batch, path, bound)
+        return spark.table(name).select(*ORDER_COLUMNS)
+    merged = upsert_latest(stored.select(*ORDER_COLUMNS), batch, batch_order=LANDING_KEYS, batch_rows_bound=bound)
+    if spark.catalog.tableExists(name):  # a table that was not made by a load keeps its form
+        written = write_table(merged, path)
+        register_table(spark, name, path)
+        return written
+    create_month_table(spark, name, path, write_months(merged, path))
+    return spark.table(name).select(*ORDER_COLUMNS)
 
 
 def window_change_log(stored: DataFrame, landed: DataFrame) -> DataFrame:
@@ -174,39 +187,46 @@ def window_change_log(stored: DataFrame, landed: DataFrame) -> DataFrame:
 
 def _finished(spark: SparkSession, base: str) -> str | None:
     """A sub-folder of ``base`` whose write completed, if any."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    if not table_exists(spark, base):
         return None
-    for status in fs.listStatus(path):
-        child = status.getPath()
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
-            return child.toString()
+    for name in list_folders(spark, base):
+        if table_exists(spark, f"{base}/{name}/_SUCCESS"):
+            return f"{base}/{name}"
     return None
 
 
-def backfill_table_after(spark: SparkSession, run_dir: str, window_start: dt.date) -> DataFrame:
+def _step(window_start: dt.date) -> int:
+    return int(window_start.strftime("%Y%m%d"))
+
+
+def backfill_table_after(spark: SparkSession, warehouse_dir: str, run_dir: str, window_start: dt.date) -> DataFrame:
     """The orders table a backfill run left after ``window_start``, which must hold orders."""
-    path = _finished(spark, f"{run_dir}/steps/{window_start.isoformat()}")
-    if path is None:
+    steps = f"{run_dir}/steps"
+    if not versions.is_committed(spark, steps, _step(window_start)):
         raise FileNotFoundError(f"window {window_start} has no finished step in {run_dir}")
-    return spark.read.parquet(path)
+    return read_months(orders(spark, warehouse_dir), versions.committed_folders(spark, steps, _step(window_start)))
+
+
+def _months_by_window(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """``(window_start, months)``: all months in which any version of a window's orders lies."""
+    lies = stored.select("order_id", month_of().alias("month")).union(landed.select("order_id", month_of())).distinct()
+    return (landed.select("window_start", "order_id").distinct().join(lies, "order_id")
+            .groupBy("window_start").agg(F.collect_set("month").alias("months")))
 
 
 def backfill_order_windows(spark: SparkSession, warehouse_dir: str, run_dir: str | None = None) -> DataFrame:
     """Apply landed windows one day at a time, in order, logging what each changed.
 
-    Each window's valid pages are reduced to one row per order and merged into the
-    table left by the previous window; the table is written after every window with
-    orders, so a restarted run (same ``run_dir``) continues after the last finished one.
+    Each window's valid pages are reduced to one row per order and merged into the table left
+    by the previous window. A window writes the months that hold its orders, then a marker, so
+    a restarted run (same ``run_dir``) continues after the last finished one.
     A window whose valid pages are all empty is logged with zeros and leaves the table as
     it is.
     The loop is over days, never over rows: one Spark job per window, reading only
     that window's partition of the once-parsed pages.
     """
     run_dir = run_dir or new_run_dir(spark, "backfill_order_windows")
-    pages = order_pages(spark, warehouse_dir)
+    pages, stored = order_pages(spark, warehouse_dir), orders(spark, warehouse_dir)
     # Every folder is written once under a fresh name; a restart reuses only
     # folders whose write finished (_SUCCESS) and never overwrites anything.
     landed_path = _finished(spark, f"{run_dir}/landed_rows")
@@ -218,22 +238,21 @@ def backfill_order_windows(spark: SparkSession, warehouse_dir: str, run_dir: str
     if log_path is None:
         log_path = f"{run_dir}/log/{uuid.uuid4().hex}"
         windows = P.valid_pages(pages, "orders").select("window_start").distinct()
-        changes = window_change_log(orders(spark, warehouse_dir), landed)
+        changes = window_change_log(stored, landed).join(
+            _months_by_window(stored, landed.filter(F.col("order_id").isNotNull())), "window_start", "left")
         write_table(windows.join(changes, "window_start", "left").fillna(0), log_path)
     log = spark.read.parquet(log_path)
-    edge_counts = {r["window_start"]: r["edges"] for r in log.select("window_start", "edges").collect()}
-    windows = sorted(w for w, edges in edge_counts.items() if edges)
-    finished = {w: p for w in windows if (p := _finished(spark, f"{run_dir}/steps/{w.isoformat()}"))}
-    done = [w for w in windows if w in finished]
-    current = spark.read.parquet(finished[done[-1]]) if done else orders(spark, warehouse_dir)
-    for w in windows:
-        if done and w <= done[-1]:
+    steps = f"{run_dir}/steps"
+    done = versions.committed_ids(spark, steps)
+    folders = versions.committed_folders(spark, steps, done[-1]) if done else {}
+    for window in log.filter("months is not null").orderBy("window_start").collect():
+        step, day = _step(window.window_start), landed.filter(F.col("window_start") == F.lit(window.window_start))
+        if done and step <= done[-1]:
             continue
-        day = landed.filter((F.col("window_start") == F.lit(w)) & F.col("order_id").isNotNull())
-        merged = upsert_latest(current, day.select(*ORDER_COLUMNS, *LANDING_KEYS), batch_order=LANDING_KEYS,
-                               batch_rows_bound=edge_counts[w])
-        current = write_table(merged, f"{run_dir}/steps/{w.isoformat()}/{uuid.uuid4().hex}")
-    return log
+        batch = day.filter(F.col("order_id").isNotNull()).select(*ORDER_COLUMNS, *LANDING_KEYS)
+        folders = merge_months(stored, folders, batch, versions.new_version_path(steps, step), window.edges, window.months)
+        versions.commit_folders(spark, steps, step, folders)
+    return log.drop("months")
 
 
 __all__ = ["latest_order_versions_job", "upsert_orders", "load_orders", "backfill_order_windows",

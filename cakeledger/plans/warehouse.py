@@ -11,7 +11,8 @@ from cakeledger.plans.common import DEFAULT_AS_OF, DEFAULT_LOAD_END, DEFAULT_LOA
 from cakeledger.plans.customers import apply_customer_history
 from cakeledger.plans.orders import load_orders
 from cakeledger.session import new_run_dir
-from cakeledger.sources.tables import describe, read_table, register_table, table_path, write_table
+from cakeledger.sources.tables import (describe, loaded_table_name, location_of, read_table, register_table, table_path,
+                                       write_table)
 
 STORED_TABLES = ["shop_orders", "customer_versions", "order_pages", "customer_pages", "order_deletes"]
 
@@ -42,9 +43,16 @@ def refresh_warehouse(spark: SparkSession, warehouse_dir: str, start_date=DEFAUL
                          table_path(run, "weekly_streamline_orders"))
     for name in ("future_orders", "weekly_streamline_orders"):
         register_table(spark, name, table_path(run, name))
-    tables = [("shop_orders", loaded_orders), ("customer_versions", loaded_history),
-              ("future_orders", future), ("weekly_streamline_orders", weekly)]
-    counts = [(name, ",".join(df.inputFiles()[:1]).rsplit("/", 1)[0], df.count()) for name, df in tables]
+
+    def loaded_path(name: str) -> str:
+        entry = loaded_table_name(warehouse_dir, name)  # absent if no load has changed anything yet
+        return location_of(spark, entry) if spark.catalog.tableExists(entry) else table_path(warehouse_dir, name)
+
+    tables = [("shop_orders", loaded_path("shop_orders"), loaded_orders),
+              ("customer_versions", loaded_path("customer_versions"), loaded_history),
+              ("future_orders", table_path(run, "future_orders"), future),
+              ("weekly_streamline_orders", table_path(run, "weekly_streamline_orders"), weekly)]
+    counts = [(name, path, table.count()) for name, path, table in tables]
     return spark.createDataFrame(counts, "table_name string, path string, row_count bigint")
 
 

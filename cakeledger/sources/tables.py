@@ -31,6 +31,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory())
+
+
 def read_table(spark: SparkSession, warehouse_dir: str, name: str,
                schema: T.StructType | None = None, fmt: str = TABLE_FORMAT) -> DataFrame:
     """Scan a stored table; fails if it is missing.

@@ -3,17 +3,12 @@
 Each page is applied alone, in landing order.  A change is ignored unless it is
 newer than the customer's latest ``updated_at`` in the table at that point, and that
 point depends on which earlier changes were written, so the pages of a micro-batch
-are folded per customer in order.  The fold runs in ``applyInPandas`` grouped by
-customer: a group holds one customer's changes from one micro-batch plus its
-current state, never a whole table.
+are folded per customer in order, inside Spark's own expressions. An array holds one
+customer's changes from one micro-batch, never a whole table.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,55 +19,30 @@ from cakeledger.sources.pages import rejected_pages
 from cakeledger.streaming import versions
 from cakeledger.streaming.orders import read_landed_pages
 
-# The per-group functions below run on executors; ship them by value so executors
-# need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-FOLD_SCHEMA = ("customer_id bigint, seq bigint, effective_date date, first_name string, last_name string, "
-               "email string, phone string, number_of_orders int, updated_at timestamp")
-
-
-def _same(a, b) -> bool:
-    if pd.isna(a) and pd.isna(b):
-        return True
-    if pd.isna(a) or pd.isna(b):
-        return False
-    return a == b
-
-
-def _fold_customer(group: pd.DataFrame) -> pd.DataFrame:
-    """Fold one customer's ordered changes; return those that open a version."""
-    group = group.sort_values("seq")
-    first = group.iloc[0]
-    latest_u = first["_u0"]
-    has_active = bool(first["_has_active"]) if not pd.isna(first["_has_active"]) else False
-    active = [first[f"_a_{c}"] for c in TRACKED_CUSTOMER_COLUMNS] if has_active else None
-    written = []
-    for idx, row in group.iterrows():
-        u = row["updated_at"]
-        if not pd.isna(latest_u) and not u > latest_u:
-            continue
-        attrs = [row[c] for c in TRACKED_CUSTOMER_COLUMNS]
-        if active is not None and all(_same(x, y) for x, y in zip(attrs, active)):
-            continue
-        written.append(idx)
-        active = attrs
-        latest_u = u
-    cols = ["customer_id", "seq", "effective_date", *TRACKED_CUSTOMER_COLUMNS, "updated_at"]
-    return group.loc[written, cols]
-
 
 def written_changes(stored: DataFrame, pages: DataFrame) -> DataFrame:
-    """Changes of ``pages`` that open versions when each page is applied alone, in order."""
-    changes = latest_customer_changes(pages, per_page=True)
-    keyed = changes.withColumn("seq_landed", F.unix_micros("landed_at"))
-    state = customer_state(stored).withColumnRenamed("_max_updated_at", "_u0")
-    rows = keyed.join(state, "customer_id", "left")
-    w = Window.partitionBy("customer_id").orderBy("seq_landed", "page_id", "effective_date")
-    rows = rows.withColumn("seq", F.row_number().over(w).cast("bigint"))
-    return rows.select("customer_id", "seq", "effective_date", *TRACKED_CUSTOMER_COLUMNS, "updated_at",
-                       "_u0", "_has_active", *[f"_a_{c}" for c in TRACKED_CUSTOMER_COLUMNS]) \
-        .groupBy("customer_id").applyInPandas(_fold_customer, FOLD_SCHEMA)
+    """Changes of ``pages`` that open versions when each page is applied alone, in order.
+
+    A customer's changes of the batch are sorted into one array and folded from the stored
+    state on: a change that is newer than the last one written, and differs from the open
+    version in a tracked attribute, is written and becomes the state.
+    """
+    change = F.struct("landed_at", "page_id", "effective_date", "updated_at", F.struct(*TRACKED_CUSTOMER_COLUMNS).alias("attributes"))
+    changes = (latest_customer_changes(pages, per_page=True).groupBy("customer_id")
+               .agg(F.array_sort(F.collect_list(change)).alias("changes")))
+    active = F.struct(*[F.col(f"_a_{c}").alias(c) for c in TRACKED_CUSTOMER_COLUMNS])
+    before = F.struct(F.col("_max_updated_at").alias("latest"), F.when(F.col("_has_active"), active).alias("open"),
+                      F.slice("changes", 1, 0).alias("written"))
+
+    def apply(state, change):
+        newer = state["latest"].isNull() | (change["updated_at"] > state["latest"])
+        written = F.struct(change["updated_at"].alias("latest"), change["attributes"].alias("open"),
+                           F.array_append(state["written"], change).alias("written"))
+        return F.when(newer & ~state["open"].eqNullSafe(change["attributes"]), written).otherwise(state)
+
+    return (changes.join(customer_state(stored), "customer_id", "left")
+            .select("customer_id", F.posexplode(F.aggregate("changes", before, apply)["written"]).alias("seq", "change"))
+            .select("customer_id", "seq", "change.effective_date", "change.attributes.*", "change.updated_at"))
 
 
 def apply_written(stored: DataFrame, written: DataFrame) -> DataFrame:

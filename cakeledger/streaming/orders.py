@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cakeledger.operators.latest import landed_order_rows
-from cakeledger.operators.merge import upsert_latest
 from cakeledger.schemas import LANDING_KEYS, ORDER_COLUMNS, PAGES
+from cakeledger.sources.months import merge_months, read_months
 from cakeledger.sources.pages import rejected_pages
+from cakeledger.sources.tables import write_table
 from cakeledger.streaming import versions
 
 
@@ -25,18 +26,19 @@ def apply_order_batch(spark: SparkSession, pages: DataFrame, batch_id: int, init
 
     Rows are flattened exactly as a batch load does and upserted, the newest version
     per order winning (later landing, then larger page id, wins ties): a row older
-    than the stored one is ignored.  Rejected pages are set aside
-    under the same batch id.
+    than the stored one is ignored. Only the creation months that hold the batch's orders
+    are rewritten. Rejected pages are set aside under the same batch id.
     """
     if versions.is_committed(spark, state_root, batch_id):
         return
     rejected_pages(pages, "orders").write.parquet(versions.unique_path(f"{state_root}/rejected", batch_id))
-    rows = landed_order_rows(pages).filter(F.col("order_id").isNotNull())
-    merged = upsert_latest(versions.current(spark, state_root, initial), rows.select(*ORDER_COLUMNS, *LANDING_KEYS),
-                           batch_order=LANDING_KEYS)
-    path = versions.new_version_path(state_root, batch_id)
-    merged.write.parquet(path)
-    versions.commit(spark, state_root, batch_id, path)
+    folder = versions.new_version_path(state_root, batch_id)
+    rows = landed_order_rows(pages).filter(F.col("order_id").isNotNull()).select(*ORDER_COLUMNS, *LANDING_KEYS)
+    batch = write_table(rows, f"{folder}/batch")
+    size, folders = batch.count(), versions.current_folders(spark, state_root)
+    if size:
+        folders = merge_months(initial, folders, batch, f"{folder}/months", size)
+    versions.commit_folders(spark, state_root, batch_id, folders)
 
 
 def stream_orders(spark: SparkSession, landing_dir: str, initial: DataFrame, state_root: str,
@@ -59,7 +61,7 @@ def stream_orders(spark: SparkSession, landing_dir: str, initial: DataFrame, sta
 
 def orders_table(spark: SparkSession, state_root: str, initial: DataFrame) -> DataFrame:
     """The orders table as left by the last committed micro-batch."""
-    return versions.current(spark, state_root, initial).select(*ORDER_COLUMNS)
+    return read_months(initial, versions.current_folders(spark, state_root))
 
 
 def rejected(spark: SparkSession, state_root: str) -> DataFrame:

@@ -1,108 +1,63 @@
 """Per-day counts of upcoming orders, kept current from the stream of landed pages.
 
-Each order's newest landed version lives in the streaming state store
-(``applyInPandasWithState`` keyed by order id).  When a newer version arrives the
-operator emits -1 for the day the order was counted on and +1 for its new day;
-``foreachBatch`` folds those deltas into a small counts table (one row per day).
-No row is ever rescanned, and state survives restarts through the checkpoint.
+A streaming aggregate keeps each order's newest landed version in the state store. The
+orders that a micro-batch changes are appended to a log, so nothing written is touched
+again; the counts take each order's newest entry. An entry read twice changes nothing, and
+state survives restarts through the checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cakeledger.functions.columns import instant, local_date
 from cakeledger.operators.flatten import order_edges, order_rows
 from cakeledger.streaming import versions
 from cakeledger.streaming.orders import read_landed_pages
 
-# The per-group functions below run on executors; ship them by value so executors
-# need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-STATE_SCHEMA = "u long, landed long, page long, edge int, day int, counted boolean, paid boolean"
-DELTA_SCHEMA = "day int, orders long, paid_orders long"
-OLDEST = -(2 ** 62)
+VERSION = "struct<updated_at: timestamp, landed_at: timestamp, page_id: long, edge_index: int, pickup_day: date, paid: boolean>"
 
 
-def _rank(row) -> tuple:
-    return (row["u"], row["landed"], row["page"], row["edge"])
+def newest_versions(pages: DataFrame, as_of, zone: str) -> DataFrame:
+    """``(order_id, version)``: the newest landed version, with its pickup day if that is after ``as_of``."""
+    day = F.when(F.col("pickup_date") > instant(as_of), local_date("pickup_date", zone))
+    paid = F.coalesce(F.col("financial_status") == "PAID", F.lit(False))
+    version = F.struct("updated_at", "landed_at", "page_id", "edge_index", day.alias("pickup_day"), paid.alias("paid"))
+    rows = order_rows(order_edges(pages)).filter(F.col("order_id").isNotNull())
+    return rows.groupBy("order_id").agg(F.max(version).alias("version"))
 
 
-def _newest_version(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    best = max((r for _, r in pdf.iterrows()), key=_rank)
-    old = state.get if state.exists else None
-    if old is not None and (old[0], old[1], old[2], old[3]) >= _rank(best):
-        return
-    deltas = []
-    if old is not None and old[5]:
-        deltas.append((old[4], -1, -1 if old[6] else 0))
-    if bool(best["counted"]):
-        deltas.append((int(best["day"]), 1, 1 if bool(best["paid"]) else 0))
-    state.update((int(best["u"]), int(best["landed"]), int(best["page"]), int(best["edge"]),
-                  int(best["day"]) if not pd.isna(best["day"]) else None,
-                  bool(best["counted"]), bool(best["paid"])))
-    if deltas:
-        yield pd.DataFrame(deltas, columns=["day", "orders", "paid_orders"])
-
-
-def version_rows(pages: DataFrame, as_of, zone: str) -> DataFrame:
-    """Landed order versions reduced to what the counts need, with sortable keys."""
-    rows = order_rows(order_edges(pages)).filter(F.col("order_id").isNotNull())
-    counted = F.coalesce(F.col("pickup_date") > instant(as_of), F.lit(False))
-    return rows.select(
-        "order_id",
-        F.coalesce(F.unix_micros("updated_at"), F.lit(OLDEST)).alias("u"),
-        F.unix_micros("landed_at").alias("landed"), F.col("page_id").alias("page"),
-        F.col("edge_index").alias("edge"),
-        F.datediff(local_date("pickup_date", zone), F.lit("1970-01-01").cast("date")).alias("day"),
-        counted.alias("counted"),
-        F.coalesce(F.col("financial_status") == "PAID", F.lit(False)).alias("paid"))
-
-
-def fold_deltas(spark: SparkSession, deltas: DataFrame, batch_id: int, state_root: str) -> None:
+def append_versions(changed: DataFrame, batch_id: int, state_root: str) -> None:
+    spark = changed.sparkSession
     if versions.is_committed(spark, state_root, batch_id):
         return
-    empty = spark.createDataFrame([], DELTA_SCHEMA)
-    counts = versions.current(spark, state_root, empty)
-    merged = (counts.unionByName(deltas).groupBy("day")
-              .agg(F.sum("orders").cast("long").alias("orders"), F.sum("paid_orders").cast("long").alias("paid_orders"))
-              .filter(F.col("orders") != 0))
     path = versions.new_version_path(state_root, batch_id)
-    merged.write.parquet(path)
+    changed.write.parquet(path)
     versions.commit(spark, state_root, batch_id, path)
 
 
 def stream_upcoming_counts(spark: SparkSession, landing_dir: str, state_root: str, as_of, zone: str,
                            max_files_per_trigger: int | None = None, available_now: bool = True):
     pages = read_landed_pages(spark, landing_dir, max_files_per_trigger)
-    deltas = (version_rows(pages, as_of, zone).groupBy("order_id")
-              .applyInPandasWithState(_newest_version, DELTA_SCHEMA, STATE_SCHEMA, "append",
-                                      GroupStateTimeout.NoTimeout))
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
-        fold_deltas(spark, df, batch_id, state_root)
+        append_versions(df, batch_id, state_root)
 
-    writer = (deltas.writeStream.foreachBatch(each_batch)
+    writer = (newest_versions(pages, as_of, zone).writeStream.outputMode("update").foreachBatch(each_batch)
               .option("checkpointLocation", f"{state_root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def counts_table(spark: SparkSession, state_root: str) -> DataFrame:
-    counts = versions.current(spark, state_root, spark.createDataFrame([], DELTA_SCHEMA))
-    return counts.select(F.date_add(F.lit("1970-01-01").cast("date"), F.col("day")).alias("pickup_day"),
-                         F.col("orders").cast("bigint").alias("orders"),
-                         F.col("paid_orders").cast("bigint").alias("paid_orders"))
+    """Orders and paid orders per pickup day, after the last committed micro-batch."""
+    schema = f"order_id long, version {VERSION}"
+    paths = [versions.committed_path(spark, state_root, batch) for batch in versions.committed_ids(spark, state_root)]
+    log = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    newest = log.groupBy("order_id").agg(F.max("version").alias("version")).select("version.*")
+    return (newest.filter("pickup_day is not null").groupBy("pickup_day")
+            .agg(F.count(F.lit(1)).alias("orders"), F.count_if("paid").alias("paid_orders")))
 
 
 def batch_counts(latest_versions: DataFrame, as_of, zone: str) -> DataFrame:

@@ -14,6 +14,7 @@ from cakeledger.plans import orders as jobs
 from cakeledger.plans import warehouse
 from cakeledger.plans.common import order_pages, orders
 from cakeledger.operators.latest import latest_order_versions
+from cakeledger.schemas import ORDER_COLUMNS
 from cakeledger.session import new_run_dir
 from cakeledger.sources.pages import valid_pages
 from cakeledger.sources.tables import loaded_table_name, table_path
@@ -59,7 +60,7 @@ def test_two_loads_equal_one_over_both_ranges(spark, odd_dir):
     first = jobs.load_orders(spark, odd_dir, dt.date(2024, 6, 3), dt.date(2024, 7, 15), target="orders_two_loads")
     assert bag(first) != bag(whole)
     jobs.load_orders(spark, odd_dir, dt.date(2024, 7, 16), dt.date(2024, 8, 31), target="orders_two_loads")
-    assert bag(spark.table("orders_two_loads")) == bag(whole)
+    assert bag(spark.table("orders_two_loads").select(*ORDER_COLUMNS)) == bag(whole)
 
 
 def test_refreshes_build_on_each_other_and_publish_reports(spark, odd_dir):
@@ -67,7 +68,7 @@ def test_refreshes_build_on_each_other_and_publish_reports(spark, odd_dir):
     name = loaded_table_name(odd_dir, "shop_orders")
     done = warehouse.refresh_warehouse(spark, odd_dir, dt.date(2024, 7, 16), dt.date(2024, 8, 31))
     whole = jobs.load_orders(spark, odd_dir, dt.date(2024, 6, 3), dt.date(2024, 8, 31), target="orders_one_refresh")
-    assert bag(spark.table(name)) == bag(whole)
+    assert bag(spark.table(name).select(*ORDER_COLUMNS)) == bag(whole)
     rows = {r.table_name: r.row_count for r in done.collect()}
     for report in ("future_orders", "weekly_streamline_orders"):
         assert spark.table(report).count() == rows[report]
@@ -108,7 +109,7 @@ def test_backfill_matches_batch_upsert_and_resumes(spark, odd_dir, tmp_path):
     assert log.count() == len({r[0] for r in pages.filter(F.col("window_start").isin(first_days))
                                 .select("window_start").distinct().collect()})
     last = max(first_days)
-    final = jobs.backfill_table_after(spark, run, last)
+    final = jobs.backfill_table_after(spark, folder, run, last)
     assert bag(final) == bag(jobs.merged_orders(spark, folder))
     # Running again with the same folder finds every window done and changes nothing.
     again = jobs.backfill_order_windows(spark, folder, run_dir=run)

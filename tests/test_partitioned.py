@@ -1,4 +1,4 @@
-"""The month-partitioned load equals the full-table load and rewrites only touched months."""
+"""Loads keep orders by creation month and rewrite only touched months."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from cakeledger.operators.merge import upsert_latest
 from cakeledger.plans import orders as jobs
-from cakeledger.plans import partitioned
 from cakeledger.plans.common import order_pages, orders
-from cakeledger.schemas import ORDER_COLUMNS
+from cakeledger.schemas import LANDING_KEYS, ORDER_COLUMNS, ORDERS
+from cakeledger.session import new_run_dir
+from cakeledger.sources.months import merge_months, read_months
 from tests.compare import norm
 
 
@@ -27,27 +29,37 @@ def locations(spark, table):
     return out
 
 
-def test_month_partitioned_load_equals_full_load(spark, odd_dir):
+def test_loads_by_month_equal_a_full_merge(spark, odd_dir):
     name = "orders_by_month_odd"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    partitioned.create_orders_by_month(spark, orders(spark, odd_dir), name)
-    touched = partitioned.load_orders_by_month(spark, name, order_pages(spark, odd_dir))
-    assert touched
-    expected = jobs.load_orders(spark, odd_dir, target="orders_for_months")
-    assert bag(spark.table(name)) == bag(expected)
+    jobs.load_orders(spark, odd_dir, dt.date(2024, 9, 1), dt.date(2024, 9, 3), target=name)
+    got = jobs.load_orders(spark, odd_dir, target=name)
+    rows = jobs.window_rows(order_pages(spark, odd_dir), "2024-06-03", "2024-12-08").select(*ORDER_COLUMNS, *LANDING_KEYS)
+    assert bag(got) == bag(spark.table(name)) == bag(upsert_latest(orders(spark, odd_dir), rows, batch_order=LANDING_KEYS))
 
 
 def test_only_touched_months_are_rewritten(spark, sf_small):
     name = "orders_by_month_small"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    partitioned.create_orders_by_month(spark, orders(spark, sf_small), name)
+    jobs.load_orders(spark, sf_small, dt.date(2024, 7, 1), dt.date(2024, 7, 1), target=name)
     before = locations(spark, name)
-    pages = order_pages(spark, sf_small)
-    touched = partitioned.load_orders_by_month(spark, name, pages, dt.date(2024, 7, 1), dt.date(2024, 7, 3))
+    got = jobs.load_orders(spark, sf_small, dt.date(2024, 7, 1), dt.date(2024, 7, 3), target=name)
     after = locations(spark, name)
     changed = {m for m in after if before.get(m) != after[m]}
-    assert changed == set(touched)
-    assert 0 < len(changed) < len(before) / 4
-    expected = jobs.load_orders(spark, sf_small, dt.date(2024, 7, 1), dt.date(2024, 7, 3), target="orders_for_three_days")
-    assert bag(spark.table(name)) == bag(expected)
+    assert "2024-07" in changed and len(changed) < len(before) / 4
+    rows = jobs.window_rows(order_pages(spark, sf_small), "2024-07-01", "2024-07-03").select(*ORDER_COLUMNS, *LANDING_KEYS)
+    assert bag(got) == bag(upsert_latest(orders(spark, sf_small), rows, batch_order=LANDING_KEYS))
     assert spark.table(name).filter(F.col("created_month") == "2022-01").count() > 0
+
+
+def test_an_order_that_moves_leaves_its_month(spark):
+    # Made-up orders: the only one of March turns out to be from May, and one has no creation time.
+    def rows(*values):
+        full = [{"order_id": i, "created_at": c, "updated_at": dt.datetime(2024, 6, u)} for i, c, u in values]
+        return spark.createDataFrame([tuple(r.get(c) for c in ORDER_COLUMNS) for r in full], ORDERS)
+
+    base = rows((1, dt.datetime(2024, 3, 5), 1), (2, dt.datetime(2024, 4, 5), 1), (3, None, 1))
+    batch = rows((1, dt.datetime(2024, 5, 5), 2)).select("*", *[F.lit(1).alias(key) for key in LANDING_KEYS])
+    folders = merge_months(base, {}, batch, new_run_dir(spark, "months-test"), 1)
+    assert set(folders) == {"2024-03", "2024-05"} and folders["2024-03"] == ""
+    found = {r.order_id: r.created_at for r in read_months(base, folders).collect()}
+    assert found == {1: dt.datetime(2024, 5, 5), 2: dt.datetime(2024, 4, 5), 3: None}
+
