@@ -164,12 +164,16 @@ def local_iso(instant: Column, zone: str, offset_separator: str = ":") -> Column
                     F.lpad((size % 60).cast("string"), 2, "0"))
 
 
-def contact_fields(full_name, domain: str = "example.com", area: str = "+1555") -> Column:
-    """First and last name from a full name, with an email and a phone built from them."""
+def contact_fields(full_name, domain: str = "example.com", area: str = "+1555", number: Column | None = None) -> Column:
+    """First and last name from a full name, with an email and a phone built from them.
+
+    The phone is ``area`` and ``number``, by default seven digits that follow from the name.
+    """
     name = F.trim(_col(full_name))
     first = F.split_part(name, F.lit(" "), F.lit(1))
     last = F.split_part(name, F.lit(" "), F.lit(2))
-    digits = F.lpad(F.pmod(F.xxhash64(name), F.lit(10_000_000)).cast("string"), 7, "0")
+    if number is None:
+        number = F.lpad(F.pmod(F.xxhash64(name), F.lit(10_000_000)).cast("string"), 7, "0")
     return F.struct(first.alias("first_name"), last.alias("last_name"),
                     F.concat(first, F.lit("."), last, F.lit(f"@{domain}")).alias("email"),
-                    F.concat(F.lit(area), digits).alias("phone"))
+                    F.concat(F.lit(area), number).alias("phone"))

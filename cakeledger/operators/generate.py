@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cakeledger.functions.columns import contact_fields
 from cakeledger.operators.latest import latest_stored_orders
 from cakeledger.operators.sequence import positions_within
 from cakeledger.schemas import ORDER_METAFIELD_KEYS, PAGE_COLUMNS
@@ -160,12 +161,11 @@ def synthesize_customers(stored: DataFrame, n: int, seed: int) -> DataFrame:
     """
     largest = stored.agg(F.coalesce(F.max("customer_id"), F.lit(0)).alias("largest"))
     people = stored.sparkSession.range(n).withColumnRenamed("id", "request_no")
-    first, last = _name(seed, "first"), _name(seed, "last")
-    phone = F.concat(F.lit("+1"), F.lpad(_draw(seed, "phone", 10 ** 10).cast("string"), 10, "0"))
+    full_name = F.concat(_name(seed, "first"), F.lit(" "), _name(seed, "last"))
+    number = F.lpad(_draw(seed, "phone", 10 ** 10).cast("string"), 10, "0")
     return people.join(F.broadcast(largest)).select(
-        (F.col("largest") + 1 + F.col("request_no")).alias("customer_id"), first.alias("first_name"),
-        last.alias("last_name"), F.concat(first, F.lit("."), last, F.lit("@example.com")).alias("email"),
-        phone.alias("phone"))
+        (F.col("largest") + 1 + F.col("request_no")).alias("customer_id"),
+        contact_fields(full_name, area="+1", number=number).alias("contact")).select("customer_id", "contact.*")
 
 
 def synthesize_order_lines(orders: DataFrame) -> DataFrame:

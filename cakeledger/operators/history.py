@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cakeledger.functions.columns import differs
+from cakeledger.functions.columns import differs, parse_date
 from cakeledger.operators.merge import BROADCAST_ROWS
 from cakeledger.schemas import CUSTOMER_VERSION_COLUMNS, OPEN_END, TRACKED_CUSTOMER_COLUMNS
 
@@ -57,7 +57,7 @@ def repair_history(versions: DataFrame) -> DataFrame:
 
 def versions_as_of(versions: DataFrame, on_date) -> DataFrame:
     """Versions valid on ``on_date``: start <= date < end (empty intervals never match)."""
-    d = F.lit(str(on_date)).cast("date")
+    d = parse_date(F.lit(str(on_date)))
     return versions.filter((F.col("effective_start_date") <= d) & (d < F.col("effective_end_date")))
 
 

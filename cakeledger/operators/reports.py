@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cakeledger.functions.columns import instant, local_wall_time, utc_offset_minutes
+from cakeledger.functions.columns import (business_date, instant, local_date, local_wall_time, utc_offset_minutes,
+                                          zone_day_start)
 from cakeledger.operators.flatten import order_edges, order_rows, other_metafields
 from cakeledger.operators.latest import landed_order, latest_per_key, latest_stored_orders
 from cakeledger.schemas import ORDER_METAFIELD_KEYS
@@ -71,6 +72,21 @@ def local_pickup_schedule(orders: DataFrame, as_of, zone: str) -> DataFrame:
         utc_offset_minutes("pickup_date", zone).alias("utc_offset_minutes"))
 
 
+def todays_pickups(orders: DataFrame, now, zone: str) -> DataFrame:
+    """Orders picked up on the business day that ``zone`` has at ``now``, each once, in pickup order.
+
+    The day's bounds are instants, so the filter on the pickup time reaches the files.
+    """
+    day = business_date(now, zone)
+    today = orders.filter((F.col("pickup_date") >= zone_day_start(day, zone))
+                          & (F.col("pickup_date") < zone_day_start(F.date_add(day, 1), zone)))
+    newest = latest_stored_orders(orders.join(today.select("order_id").distinct(), "order_id", "left_semi"))
+    return (newest.filter(local_date("pickup_date", zone) == day)
+            .select("order_id", "order_name", "customer_id", "financial_status", "draft_type", "theme", "flavor", "allergies",
+                    "pickup_date", F.date_format(local_wall_time("pickup_date", zone), "HH:mm").alias("local_time"))
+            .orderBy("pickup_date", "order_id"))
+
+
 def baking_instructions(orders: DataFrame, pages: DataFrame, as_of) -> DataFrame:
     """Metafields of upcoming orders that the orders table has no column for; pickup order.
 

@@ -51,6 +51,11 @@ def local_pickup_schedule(spark: SparkSession, warehouse_dir: str, as_of=DEFAULT
     return reports.local_pickup_schedule(orders(spark, warehouse_dir), as_of, zone)
 
 
+def todays_pickups(spark: SparkSession, warehouse_dir: str, now=DEFAULT_AS_OF, zone: str = BUSINESS_ZONE) -> DataFrame:
+    """Who comes to the counter on the business day that holds ``now``, with the time in the shop."""
+    return reports.todays_pickups(orders(spark, warehouse_dir), now, zone)
+
+
 def export_reports_json(spark: SparkSession, warehouse_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Write the future-orders report as JSON lines for the display layer."""
     report = reports.future_orders(orders(spark, warehouse_dir), active_versions(spark, warehouse_dir), as_of)
@@ -239,3 +244,9 @@ SELECT r.customer_id, r.pickup_date, r.first_order_name, r.balance_due, v.first_
 FROM r LEFT JOIN customer_versions v ON v.customer_id = r.customer_id AND v.is_active
 WHERE r.paid_deposits > 0 AND r.unpaid > 0
 ORDER BY r.pickup_date, r.customer_id"""
+
+TODAYS_PICKUPS_SQL = f"""WITH {LATEST_STORED_ORDERS_CTE}
+SELECT order_id, order_name, customer_id, financial_status, draft_type, theme, flavor, allergies, pickup_date,
+  strftime(pickup_date AT TIME ZONE 'America/Chicago', '%H:%M') AS local_time
+FROM latest
+WHERE CAST(pickup_date AT TIME ZONE 'America/Chicago' AS DATE) = CAST({AS_OF_SQL} AT TIME ZONE 'America/Chicago' AS DATE)"""
