@@ -233,7 +233,7 @@ def _repeats(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     return grown.filter("run is null").drop("run"), others.select("row", "run")
 
 
-def _kept_words(words: Words, keep: np.ndarray) -> pa.Array:
+def kept_words(words: Words, keep: np.ndarray) -> pa.Array:
     """Each text's kept words, joined by one space."""
     kept = np.flatnonzero(keep)
     text = np.searchsorted(words.bounds, kept, side="right") - 1
@@ -294,7 +294,7 @@ def drop_repeated_substrings(docs: DataFrame, least_words: int = 50, id_col: str
                 left = np.append(0, np.cumsum(keep))[words.bounds]
                 totals.append(np.diff(words.bounds))
                 removed.append(totals[-1] - np.diff(left))
-                kept.append(_kept_words(words, keep))
+                kept.append(kept_words(words, keep))
                 repeats.append(_stretches(words, ~keep))
             columns = [pa.array(np.concatenate(c or [np.zeros(0)]).astype(np.int64)) for c in (totals, removed)]
             text = pa.chunked_array(kept, pa.large_string()).cast(pa.string()).combine_chunks()

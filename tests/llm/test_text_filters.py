@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -161,13 +162,47 @@ def test_names_around_and_inside_an_article_do_not_hide_it():
     assert page_blocks('<div class="left-sidebar">menu</div><p>text') == (["text"], False)
 
 
-def test_boilerplate_of_a_host_is_cut_where_no_article_is_marked(spark):
+def test_attributes_and_slashes_as_browsers_read_them():
+    cases = {
+        "<p title=Bob's>The cake isn't here.</p>": ["The cake isn't here."],
+        '<div class="ad"/>buy now</div><p>text': ["text"],
+        '<script src="a.js"/>code()</script><p>text': ["text"],
+        '<article><p class="search">How we search.</p><div class="search">find</div></article>': ["How we search."],
+        '<p a="1>2" b=\'>\' c=">">one</p>': ["one"],
+        '<p title="never closed>one</p><p>two</p>': ["one", "two"],
+        "<p>one<!-->two<!-- x --!>three</p><!-- end": ["onetwothree"],
+        "<p>one</p><svg/><p>two</p><a href=x": ["one", "two"],
+        "<p>2 < 3 </> &amp; 4</p>": ["2 < 3 & 4"],
+    }
+    assert {page: page_blocks(page)[0] for page in cases} == cases
+
+
+def test_long_broken_pages_take_linear_time():
+    for part in ('<a b="', "<a b='>", "<a <a b=\">\" ", "<div>", "<div></span>", "<!--", "</"):
+        start = time.perf_counter()
+        page_blocks(part * 20_000)
+        assert time.perf_counter() - start < 3, part
+
+
+def test_boilerplate_of_a_host_is_cut_from_all_its_pages(spark):
     notice = "all our cakes are baked on the day that you fetch them from the shop"
-    rows = [(i, "http://a.example/x", f"<p>{notice}</p><p>{i} own words</p>") for i in range(4)]
-    rows += [(9, "http://b.example/x", f"<p>{notice}</p>"), (10, None, None), (11, "u", "")]
-    got = {r.page_id: r for r in extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
-    assert len(got) == 7 and sum(notice in got[i].text for i in range(4)) == 1 and got[9].text == notice
-    assert all(f"{i} own words" in got[i].text for i in range(4)) and got[10].text == got[11].text == ""
+    story = "one long story that the shop tells on two of its pages and on no other page at all"
+    rows = [(i, "http://a.example/x", f"<p>{notice}</p><p>{i} own words {story * (i < 2)}</p>") for i in range(6)]
+    rows += [(8, "http://b.example/x", f"<p>{notice}</p>"), (9, "http://b.example/y", f"<p>{notice}</p>"), (10, None, None), (11, "u", "")]
+    pages = spark.createDataFrame([(*r, "x", 1) for r in rows], "page_id int, url string, html string, host string, text int")
+    got = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    assert [got[i] for i in range(6)] == [f"{i} own words {story * (i < 2)}".strip() for i in range(6)]
+    assert got[8] == got[9] == notice and got[10] == got[11] == ""
+    assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_articles_survive_without_their_markup(spark, sf_large):
+    pages = spark.read.parquet(f"{sf_large}/pages.parquet")
+    want = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    bare = pages.withColumn("html", F.regexp_replace("html", "</?article>", ""))
+    got = {r.page_id: r.text for r in extract_main_text(bare).collect()}
+    assert sum(got[i] == text for i, text in want.items()) >= 0.95 * len(want)
+    assert sum(len(text) for text in got.values()) >= 0.98 * sum(map(len, want.values()))
 
 
 def test_url_verdicts(spark):
