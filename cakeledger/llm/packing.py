@@ -3,14 +3,17 @@
 Texts longer than a sequence are cut; whole-length pieces fill a sequence each. The other
 pieces are dealt at random into tasks of bounded size. A task starts from a best-fit
 packing and improves it by local search: it empties the least filled sequences by moving a
-piece, or by exchanging one for one or two for one, wherever that raises the sum of
-squared fills. A task leaves at most about one sequence more than a packing of everything.
+piece, or by exchanging one for one, two for one or one for two, wherever that raises the
+sum of squared fills. A task leaves at most about one sequence more than a packing of everything.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
+from heapq import heapify, heappop, heappush
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cakeledger.llm.storage import stored, with_id
-from cakeledger.llm.token_ids import SegmentEncoder, read_ranks
+from cakeledger.llm.token_ids import SegmentEncoder, read_ranks, read_special_tokens
 
 #: Pieces that one task packs together, on average.
 TASK_PIECES = 60_000
@@ -46,62 +49,110 @@ def _best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
+class _Pool:
+    """Pieces that may still move, by size; bit ``s`` of ``sizes`` is set while one of size ``s`` is there."""
+
+    def __init__(self, lengths: list[int], capacity: int):
+        self.lengths, self.sizes = lengths, 0
+        self.by_size: list[set[int]] = [set() for _ in range(capacity + 1)]
+
+    def add(self, piece: int) -> None:
+        self.by_size[self.lengths[piece]].add(piece)
+        self.sizes |= 1 << self.lengths[piece]
+
+    def remove(self, piece: int) -> None:
+        size = self.lengths[piece]
+        self.by_size[size].discard(piece)
+        if not self.by_size[size]:
+            self.sizes &= ~(1 << size)
+
+    def largest(self, limit: int) -> int:
+        """The largest size up to ``limit``; 0 if there is none."""
+        return max(0, (self.sizes & (1 << limit + 1) - 1).bit_length() - 1)
+
+    def two_largest(self, limit: int) -> tuple[int, int]:
+        """Sizes of two pieces with the largest sum up to ``limit``; zeros if there are none."""
+        best, small = (0, 0), self.sizes & (1 << limit // 2 + 1) - 1
+        while small and sum(best) < limit:
+            size = small.bit_length() - 1
+            small ^= 1 << size
+            other = self.largest(limit - size)
+            if other == size and len(self.by_size[size]) < 2:
+                other = self.largest(size - 1)
+            if other and size + other > sum(best):
+                best = (size, other)
+        return best
+
+
+def _best_exchange(own: list[int], gap: int, pool: _Pool) -> tuple[list[int], list[int]]:
+    """Pieces to give away and sizes to take instead, which fill most of a sequence's ``gap``.
+
+    Moves into the gap, one for one and two for one are tried first, one for two where they
+    leave a gap.
+    """
+    best, gain, lengths = ([], []), 0, pool.lengths
+    for out in ([], *([p] for p in own), *combinations(own, 2)):
+        given = sum(lengths[p] for p in out)
+        size = pool.largest(given + gap)
+        if size - given > gain:
+            best, gain = (list(out), [size]), size - given
+    for piece in own if gain < gap else ():
+        pair = pool.two_largest(lengths[piece] + gap)
+        if sum(pair) - lengths[piece] > gain:
+            best, gain = ([piece], list(pair)), sum(pair) - lengths[piece]
+    return best
+
+
 def _empty_sequences(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Local search over the sequences with room: every step raises the sum of squared fills."""
-    size = np.array(lengths, np.int64)
-    fills = [int(size[b].sum()) for b in bins]
-    done = [b for b, f in zip(bins, fills) if f == capacity]
-    loose = sorted((b for b, f in zip(bins, fills) if f < capacity), key=lambda b: int(size[b].sum()), reverse=True)
-    while len(loose) > 1:
-        donor = loose.pop()
-        pieces = np.array([p for b in loose for p in b])
-        home = np.repeat(np.arange(len(loose)), [len(b) for b in loose])
-        gap = np.array([capacity - int(size[b].sum()) for b in loose])
-        if gap.sum() < size[donor].sum():
-            loose.append(donor)
-            break
-        pending, steps = sorted(donor, key=lengths.__getitem__, reverse=True), 0
-        touched: dict[int, list[int]] = {}
-
-        def leave(at: int, out: list[int], into: int) -> None:
-            touched[at] = [p for p in touched.get(at, loose[at]) if p not in out] + [into]
-            gap[at] += size[out].sum() - size[into]
-
-        while pending:
-            piece = pending.pop(0)
-            need = size[piece]
-            fits = np.flatnonzero(gap >= need)
-            if len(fits):  # move
-                leave(int(fits[gap[fits].argmin()]), [], piece)
-                continue
-            live = ~np.isin(home, list(touched)) & (size[pieces] < need) & (size[pieces] + gap[home] >= need)
-            options = np.flatnonzero(live)
-            if len(options):  # one for one: the smallest piece that makes room comes back
-                other = options[size[pieces[options]].argmin()]
-                leave(int(home[other]), [int(pieces[other])], piece)
-                pending.append(int(pieces[other]))
-            else:  # two for one, among neighbours of one sequence
-                near = np.flatnonzero((home[1:] == home[:-1]) & ~np.isin(home[1:], list(touched)))
-                both = size[pieces[near]] + size[pieces[near + 1]]
-                near = near[(both < need) & (both + gap[home[near]] >= need)]
-                if not len(near):
-                    break
-                other = near[(size[pieces[near]] + size[pieces[near + 1]]).argmin()]
-                out = [int(pieces[other]), int(pieces[other + 1])]
-                leave(int(home[other]), out, piece)
-                pending.extend(out)
-            pending.sort(key=lengths.__getitem__, reverse=True)
-        else:
-            for at, members in touched.items():
-                loose[at] = members
-            full = [i for i, g in enumerate(gap) if g == 0]
-            done += [loose[i] for i in full]
-            loose = [b for i, b in enumerate(loose) if gap[i] > 0]
-            loose.sort(key=lambda b: int(size[b].sum()), reverse=True)
-            continue
-        loose.append(donor)  # the least filled one can't be emptied
-        break
-    return done + loose
+    """Local search: the fullest sequence with room exchanges pieces with less filled ones until it is full.
+
+    As each exchange makes the fuller one fuller, the sum of squared fills rises with every
+    step, and the least filled sequences run empty.
+    """
+    bins = [list(b) for b in bins]
+    fills = [sum(lengths[p] for p in b) for b in bins]
+    home = {p: at for at, b in enumerate(bins) for p in b}
+    pool = _Pool(lengths, capacity)
+    for at, b in enumerate(bins):
+        for piece in b if fills[at] < capacity else ():
+            pool.add(piece)
+    waiting = [(-fill, at) for at, fill in enumerate(fills) if fill < capacity]
+    heapify(waiting)
+    while waiting:
+        fill, at = heappop(waiting)
+        if -fill != fills[at] or not fill:
+            continue  # it has changed since, and waits again with its new fill
+        for piece in bins[at]:
+            pool.remove(piece)
+        while fills[at] < capacity:
+            out, sizes = _best_exchange(bins[at], capacity - fills[at], pool)
+            if not sizes:
+                break
+            taken = []
+            for size in sizes:
+                taken.append(next(iter(pool.by_size[size])))
+                pool.remove(taken[-1])
+            # What is given away goes where a taken piece leaves room for it.
+            given, left = sum(lengths[p] for p in out), Counter()
+            for piece in taken:
+                left[home[piece]] += lengths[piece]
+            other = next((o for o in left if fills[o] - left[o] + given <= capacity), None)
+            if other is None:
+                for piece in taken:
+                    pool.add(piece)
+                break
+            for piece, source, target in [*((p, home[p], at) for p in taken), *((p, at, other) for p in out)]:
+                bins[source].remove(piece)
+                bins[target].append(piece)
+                fills[source] -= lengths[piece]
+                fills[target] += lengths[piece]
+                home[piece] = target
+                heappush(waiting, (-fills[source], source))
+            for piece in out:
+                pool.add(piece)
+            heappush(waiting, (-fills[other], other))
+        fills[at] = capacity + 1  # finished: no later entry of this sequence counts
+    return [b for b in bins if b]
 
 
 def pack_lengths(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -113,10 +164,10 @@ def tokenised_pieces(docs: DataFrame, capacity: int, tokenizer: str, end_id: int
                      id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
     """Pieces of at most ``capacity`` tokens: id, piece, start, length, ids_crc32 (and ids)."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(tokenizer))
+    shared = docs.sparkSession.sparkContext.broadcast((read_ranks(tokenizer), read_special_tokens(tokenizer)))
 
     def cut(batches):
-        encoder = SegmentEncoder(shared.value)
+        encoder = SegmentEncoder(*shared.value)
         for batch in batches:
             rows, piece, start, length, crc, ids_out = [], [], [], [], [], []
             for row, ids in encoder.encode(batch.column(1)):
@@ -147,7 +198,7 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, tokenizer: str | None
                    id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
     """Every piece of every text with its place in a sequence.
 
-    A text's ids are those of the tokenizer file (by default the byte-level one in
+    A text's ids are those that the tokenizers library gives for the file (by default the byte-level one in
     ``TOKENIZER_DIR``) and ``end_id``. Texts longer than ``capacity`` are cut into pieces of
     that length, the first of which may be shorter. Columns: ``id_col``, ``piece``,
     ``start`` (ids of the text before it), ``length``, ``ids_crc32``, ``sequence_id``,

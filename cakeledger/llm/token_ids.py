@@ -8,6 +8,7 @@ segment is encoded once; the ids of all texts are then gathered in one step.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,11 +43,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
             for token, number in content["model"]["vocab"].items() if token not in special}
 
 
+def read_special_tokens(path: str) -> dict[str, int]:
+    """Strings of a tokenizer file that are one token each wherever they stand in a text, with their ids."""
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 class SegmentEncoder:
-    """Encodes texts with the tokens and ids of ``read_ranks``; merges go by ascending id."""
+    """Encodes texts with the tokens and ids of ``read_ranks``; merges go by ascending id.
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    The strings of ``special_tokens`` get their own ids; without any, they are ordinary text.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], special_tokens: dict[str, int] | None = None):
+        self.special = [text.encode() for text in special_tokens or ()]
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special_tokens or {})
         self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.sizes[list(ranks.values())] = [len(token) for token in ranks]
         self._forget()
@@ -60,6 +71,13 @@ class SegmentEncoder:
     def _ids(self, text: bytes) -> np.ndarray:
         return np.array(self.encoding.encode_ordinary(text.decode("utf-8", "replace")), np.uint32)
 
+    def _whole_ids(self, text: bytes) -> np.ndarray:
+        return np.array(self.encoding.encode(text.decode("utf-8", "replace"), allowed_special="all"), np.uint32)
+
+    def _places_of_special(self, data: np.ndarray) -> list[int]:
+        text = data.tobytes() if self.special else b""
+        return [match.start() for token in self.special for match in re.finditer(re.escape(token), text)]
+
     def _learn(self, keys: np.ndarray, texts: list[bytes]) -> None:
         """``texts`` start with white space, so that their joint ids are each one's in order."""
         found = self._ids(b"".join(texts))
@@ -107,11 +125,12 @@ class SegmentEncoder:
         segment[~bare] = np.searchsorted(self.keys, distinct)[which]
         pairs = (data[:-1].astype(np.uint16) << 8 | data[1:]) if len(data) else data
         wide = np.flatnonzero(np.isin(pairs, _WIDE_SPACE)) if data.max(initial=0) >= 0xC2 else np.zeros(0, int)
+        wide = np.append(wide, self._places_of_special(data)).astype(np.int64)
         wide = set((np.searchsorted(text_ends, wide, side="right") - 1).tolist())
         for text in range(len(words)):
             start, end, low, high = int(text_ends[text]), int(text_ends[text + 1]), bounds[text], bounds[text + 1]
             if text in wide:
-                ids = self._ids(data[start:end].tobytes())
+                ids = self._whole_ids(data[start:end].tobytes())
             else:
                 opening = low < high and bare[low]
                 head = self._ids(data[start:words.ends[low]].tobytes()) if opening else self.ids[:0]

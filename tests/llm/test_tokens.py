@@ -11,12 +11,12 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from cakeledger.llm.packing import pack_documents, pack_lengths
-from cakeledger.llm.token_ids import SegmentEncoder, read_ranks
+from cakeledger.llm.packing import _best_fit, pack_documents, pack_lengths
+from cakeledger.llm.token_ids import SegmentEncoder, read_ranks, read_special_tokens
 from cakeledger.llm.wordpieces import build_automaton, count_tokens, match_lengths, read_vocabulary
 from cakeledger.llm.words import split_words
 
-TEXTS = ["", None, " ", "a", "\n\n  a b\n", "x  y", "foo  bar\tbaz \n", "<|endoftext|> hi", "it's  1234 ok ", " lead",
+TEXTS = ["", None, " ", "a", "\n\n  a b\n", "x  y", "foo  bar\tbaz \n", "<|endoftext|> hi", "a <|endoftext|> b", "x<|endoftext|><|endoftext|>  y ", "it's  1234 ok ", " lead",
          "é  è\n\n\nü", "“…” 　 z", "tail   ", "\x1c a \x85 b", "x" * 3000 + " " + "ab " * 900]
 
 
@@ -29,16 +29,17 @@ def folder():
 
 @pytest.fixture(scope="module")
 def tokenizer(folder):
-    tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
 
 
 def test_ids_equal_the_tokenizers(folder, tokenizer, spark, sf_tiny):
     texts = TEXTS + [r.text for r in spark.read.parquet(f"{sf_tiny}/documents.parquet").select("text").collect()]
-    encoder = SegmentEncoder(read_ranks(f"{folder}/byte_bpe_50k.json"))
-    got = [ids.tolist() for _, ids in encoder.encode(pa.array(texts))]
+    path = f"{folder}/byte_bpe_50k.json"
+    got = [ids.tolist() for _, ids in SegmentEncoder(read_ranks(path), read_special_tokens(path)).encode(pa.array(texts))]
     assert got == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert got[TEXTS.index("a <|endoftext|> b")] == [64, 220, 50256, 275]
+    plain = [ids.tolist() for _, ids in SegmentEncoder(read_ranks(path)).encode(pa.array(["a <|endoftext|> b"]))]
+    assert 50256 not in plain[0]
 
 
 def test_longest_match_counts(folder, spark):
@@ -71,6 +72,15 @@ def test_local_search_fills_sequences():
         assert len(bins) <= sum(lengths) / 100 * 1.015 + 1
 
 
+def test_local_search_removes_sequences():
+    draw, lengths = random.Random(2), []
+    for _ in range(800):  # three pieces fill a sequence, so 800 sequences are enough
+        first, second = draw.randint(280, 400), draw.randint(280, 400)
+        lengths += [first, second, 1024 - first - second]
+    draw.shuffle(lengths)
+    assert len(pack_lengths(lengths, 1024)) < len(_best_fit(lengths, 1024)) - 30
+
+
 def test_packed_pieces_give_back_every_text(spark, tokenizer):
     docs = spark.createDataFrame([(i % 13, t, "x") for i, t in enumerate(TEXTS)], "doc_id int, text string, piece string")
     rows = pack_documents(docs, capacity=64, with_ids=True).collect()
@@ -84,7 +94,7 @@ def test_packed_pieces_give_back_every_text(spark, tokenizer):
         assert sum(n for _, n in places) <= 64
     total = sum(len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1 for t in TEXTS)
     assert sum(r.length for r in rows) == total
-    long = sorted((r.start, r.ids) for r in rows if r.doc_id == 14 % 13 and r.length and r.piece >= 0)
-    want = tokenizer.encode(TEXTS[14], add_special_tokens=False).ids + [2]
+    long = sorted((r.start, r.ids) for r in rows if r.doc_id == 16 % 13 and r.length and r.piece >= 0)
+    want = tokenizer.encode(TEXTS[16], add_special_tokens=False).ids + [2]
     texts = [i for start, ids in long for i in ids if len(want) > 0]
-    assert len(texts) == len(want) + len(tokenizer.encode(TEXTS[1] or "", add_special_tokens=False).ids) + 1
+    assert len(texts) == len(want) + len(tokenizer.encode(TEXTS[3] or "", add_special_tokens=False).ids) + 1
