@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cakeledger.llm.storage import with_id
+from cakeledger.llm.storage import stored, with_id
 from cakeledger.llm.words import Words, split_words, windows
 
 #: Character classes by byte. Bytes inside a character count with its first byte's class.
@@ -55,46 +55,75 @@ def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((left + right) / 2, 0, 1))
 
 
+def _by_language(batch: pa.RecordBatch):
+    """Words of a batch of ``(lang, text)``, each word's language, and the languages of its texts."""
+    langs = np.array(batch.column(0).to_pylist(), dtype=object)
+    for words in split_words(batch.column(1), lower=True):
+        own = langs[words.first:words.first + len(words)]
+        yield words, np.repeat(own, np.diff(words.bounds)), own
+
+
+def _sums(texts: DataFrame, counted, values: list[str]) -> list:
+    """Sums of ``values`` by lang, kind and item over what ``counted`` makes of each partition."""
+    names = ["lang", "kind", "item", *values]
+
+    def rows(batches):
+        found: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            for key, *value in counted(batch):
+                found[key] = found.get(key, 0) + np.array(value)
+        columns = [*zip(*found)] or [()] * 3
+        numbers = np.array(list(found.values()), np.int64).reshape(-1, len(values))
+        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()),
+                                          pa.array(columns[2], pa.int64()), *(pa.array(c) for c in numbers.T.copy())], names)
+
+    return (texts.select("lang", "text").filter("lang is not null")
+            .mapInArrow(rows, "lang string, kind string, item long, " + ", ".join(f"{v} long" for v in values))
+            .groupBy("lang", "kind", "item").agg(*[F.sum(v).alias(v) for v in values]))
+
+
 def language_references(texts: DataFrame) -> dict[str, tuple[np.ndarray, dict[int, float]]]:
     """Class counts and common words' shares by language, from all of ``texts(lang, text)``.
 
-    A partition reports words of at least half the asked share, so what reaches the driver
-    is bounded by languages, not by texts. Texts without a language don't count.
+    A first pass finds the words that can be common: each stretch of text reports those with
+    half the asked share, so a word can't have more of the others than that half. At most
+    ``2 / COMMON_WORD`` words a language remain. A second pass counts these in full, so the
+    result doesn't depend on how the texts are divided. Texts without a language don't count.
     """
-    def summed(batches):
-        classes, counts, totals = {}, {}, {}
-        for batch in batches:
-            langs = np.array(batch.column(0).to_pylist(), dtype=object)
-            for words in split_words(batch.column(1), lower=True):
-                own = langs[words.first:words.first + len(words)]
-                per_text = class_counts(words)
-                word_lang = np.repeat(own, np.diff(words.bounds))
-                for lang in set(own.tolist()) - {None}:
-                    classes[lang] = classes.get(lang, 0) + per_text[own == lang].sum(axis=0)
-                    found, times = np.unique(words.hashes[word_lang == lang], return_counts=True)
-                    totals[lang] = totals.get(lang, 0) + int(times.sum())
-                    keep = times * 4 >= COMMON_WORD * times.sum()
-                    mine = counts.setdefault(lang, {})
-                    for word, n in zip(found[keep].view(np.int64).tolist(), times[keep].tolist()):
-                        mine[word] = mine.get(word, 0) + n
-        rows = [(lang, "class", k, int(n)) for lang, x in classes.items() for k, n in enumerate(x)]
-        rows += [(lang, "total", 0, n) for lang, n in totals.items()]
-        rows += [(lang, "word", w, n) for lang, x in counts.items() for w, n in x.items()
-                 if n * 2 >= COMMON_WORD * totals[lang]]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.string(), pa.int64(), pa.int64()))],
-            ["lang", "kind", "item", "n"])
-
-    found: dict[str, tuple[np.ndarray, dict[int, float]]] = {}
-    sums = (texts.select("lang", "text").mapInArrow(summed, "lang string, kind string, item long, n long")
-            .groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")).orderBy(F.col("kind") == "word").collect())
-    totals = {r.lang: r.n for r in sums if r.kind == "total"}
-    for row in sums:
-        classes, words = found.setdefault(row.lang, (np.zeros(INNER), {}))
-        if row.kind == "class":
-            classes[row.item] = row.n
-        elif row.kind == "word" and row.n >= COMMON_WORD * totals[row.lang]:
-            words[row.item] = row.n / totals[row.lang]
+    def reported(batch):
+        for words, word_lang, own in _by_language(batch):
+            per_text = class_counts(words)
+            for lang in set(own.tolist()):
+                found, times = np.unique(words.hashes[word_lang == lang], return_counts=True)
+                total = int(times.sum())
+                yield (lang, "total", 0), total, 0
+                yield from (((lang, "class", k), int(n), 0) for k, n in enumerate(per_text[own == lang].sum(axis=0)))
+                keep = times * 2 >= COMMON_WORD * total
+                yield from (((lang, "word", w), n, total) for w, n in zip(found[keep].view(np.int64).tolist(), times[keep].tolist()))
+
+    first = stored(_sums(texts, reported, ["n", "seen"]), "quality")
+    totals = {r.lang: r.n for r in first.filter("kind = 'total'").collect()}
+    found = {lang: (np.zeros(INNER), {}) for lang in totals}
+    for row in first.filter("kind = 'class'").collect():
+        found[row.lang][0][row["item"]] = row.n
+    whole = first.filter("kind = 'total'").select("lang", F.col("n").alias("total"))
+    most = F.col("n") + (F.col("total") - F.col("seen")) * (COMMON_WORD / 2)
+    words_of: dict[str, list[int]] = {}
+    for row in first.filter("kind = 'word'").join(whole, "lang").filter(most >= F.col("total") * COMMON_WORD).collect():
+        words_of.setdefault(row.lang, []).append(row["item"])
+    shared = texts.sparkSession.sparkContext.broadcast({k: np.sort(np.array(v, np.int64).view(np.uint64)) for k, v in words_of.items()})
+
+    def counted(batch):
+        for words, word_lang, own in _by_language(batch):
+            for lang in set(own.tolist()) & set(shared.value):
+                known, mine = shared.value[lang], words.hashes[word_lang == lang]
+                at = np.minimum(np.searchsorted(known, mine), len(known) - 1)
+                times = np.bincount(at[known[at] == mine], minlength=len(known))
+                yield from (((lang, "word", w), n) for w, n in zip(known.view(np.int64).tolist(), times.tolist()))
+
+    for row in _sums(texts, counted, ["n"]).collect() if words_of else ():
+        if row.n >= COMMON_WORD * totals[row.lang]:
+            found[row.lang][1][row["item"]] = row.n / totals[row.lang]
     return found
 
 
