@@ -80,15 +80,17 @@ def _clustered(vectors: np.ndarray, clusters: int, rounds: int = 15) -> np.ndarr
 def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit on ``labelled(id, text, lang)``: the ``per_language`` texts of each language with the lowest hash.
 
-    The sample bounds what reaches the driver. Rows without a language or text don't count.
+    The sample bounds what reaches the driver. Every language has its texts in it, however often
+    an id or a row repeats. Rows without a language or text don't count.
     """
-    labelled = labelled.filter("lang is not null and text is not null")
-    share = F.pmod(F.xxhash64("id", F.lit(17)), F.lit(1 << 30)) / float(1 << 30)
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("texts"))
-    picked = (labelled.select("lang", "text", share.alias("draw")).join(F.broadcast(sizes), "lang")
-              .filter(F.col("draw") * F.col("texts") <= 2 * per_language + 20)
-              .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", F.xxhash64("text"))))
-              .filter(F.col("place") <= per_language).select("lang", "text"))
+    draw = F.xxhash64("id", "text", F.lit(17)).alias("draw")
+    labelled = labelled.filter("lang is not null and text is not null").select("lang", "text", draw)
+    # Spark passes on no more than the lowest draws of each task; texts are only read for those.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    highest = (labelled.select("lang", "draw").withColumn("place", place).filter(F.col("place") <= per_language)
+               .groupBy("lang").agg(F.max("draw").alias("highest")))
+    picked = (labelled.join(highest, "lang").filter(F.col("draw") <= F.col("highest"))
+              .withColumn("place", place).filter(F.col("place") <= per_language).select("lang", "text"))
 
     def counted(batches):
         for batch in batches:

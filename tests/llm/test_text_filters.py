@@ -46,6 +46,19 @@ def test_quality_agrees_with_labels(spark, sf_small):
     assert sum(good) >= 0.99 * len(good) and sum(bad) <= 0.15 * len(bad)
 
 
+def test_quality_does_not_depend_on_partitions(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    one, many = (judge_quality(docs.repartition(n)) for n in (1, 64))
+    assert one.exceptAll(many).isEmpty() and one.filter("word_distance < 1").count() > 900
+
+
+def test_a_language_with_one_id_is_learned(spark):
+    rows = [(7, "one two three four", "en")] * 300 + [(7, f"one two {i}", "en") for i in range(300)] + [(i, "ein zwei drei", "de") for i in range(300)]
+    model = fit_languages(spark.createDataFrame(rows, "id int, text string, lang string"), per_language=50)
+    assert set(model.languages) == {"de", "en"}
+    assert fit_languages(spark.createDataFrame([], "id int, text string, lang string")).languages.size == 0
+
+
 def test_quality_without_languages_uses_the_fixed_rules(spark):
     docs = spark.createDataFrame([(1, "w " * 5, None), (2, " ".join(f"w{i}" for i in range(30)), None), (3, None, None)],
                                  "doc_id int, text string, lang string")
