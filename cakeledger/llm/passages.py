@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cakeledger.llm.storage import stored, with_id
+from cakeledger.llm.storage import columns_of, stored, with_id
 from cakeledger.llm.words import mix, run_hashes, split_words, windows
 
 #: Words by whose hash a start is selected, at most.
@@ -229,9 +230,9 @@ def cut_repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str =
     """
     def cut(batches):
         for batch in batches:
-            spans, out = batch.column(batch.num_columns - 1), batch.column(place).to_pylist()
+            spans, out = batch.column(2), batch.column(1).to_pylist()
             filled = np.ones(len(out), bool)
-            for words in split_words(batch.column(place)):
+            for words in split_words(batch.column(1)):
                 for text in range(len(words)):
                     own = spans[words.first + text].as_py()
                     if not own:
@@ -244,15 +245,13 @@ def cut_repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str =
                         keep[words.starts[a + span["start"]] - start:stop - start] = False
                     filled[words.first + text] = keep[words.starts[a:words.bounds[text + 1]] - start].any()
                     out[words.first + text] = words.data[start:end][keep].tobytes().decode("utf-8", "replace")
-            columns = [batch.column(i) for i in range(batch.num_columns - 1)]
-            columns[place] = pa.array(out, batch.schema.field(place).type)
-            result = pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
+            result = pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, batch.schema.field(1).type)], ["others", "text"])
             yield result.filter(pa.array(filled)) if drop_emptied else result
 
-    place = docs.columns.index(text_col)
     texts = _identified(docs, id_col, text_col, scope_col)
-    spans = (_matches(texts, least_words).groupBy("row")
-             .agg(F.collect_set(F.struct("start", "end")).alias("_spans")).withColumnRenamed("row", "_row"))
-    row = F.xxhash64(F.col(id_col), F.col(text_col))
-    joined = docs.withColumn("_row", row).join(spans.hint("shuffle_hash"), "_row", "left").drop("_row")
-    return joined.mapInArrow(cut, docs.schema)
+    spans = _matches(texts, least_words).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    others = F.struct(*[column for name, column in zip(docs.columns, columns_of(docs)) if name != text_col])
+    joined = (docs.select(others.alias("others"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"))
+              .join(spans.hint("shuffle_hash"), "row", "left").select("others", "text", "spans"))
+    return joined.mapInArrow(cut, StructType(joined.schema.fields[:2])).select(
+        *[(F.col("text") if name == text_col else F.col("others").getField(name)).alias(name) for name in docs.columns])

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cakeledger.session import new_run_dir
@@ -16,6 +17,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def columns_of(df: DataFrame) -> list[Column]:
+    """All columns of ``df``, whatever signs are in their names."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]
+
+
 def with_id(field: StructField, columns: str) -> StructType:
     """Schema of ``columns`` (as DDL) behind an ``id`` of any type."""
     return StructType([StructField("id", field.dataType), *StructType.fromDDL(columns).fields])
