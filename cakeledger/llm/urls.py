@@ -10,9 +10,11 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cakeledger.llm.storage import stored
+
 #: (verdict, host, start of the path): short hand-written list; the longest fitting rule decides.
 SITE_RULES = [
     ("allow", "org", "/"),
@@ -57,32 +59,37 @@ def url_tokens(host: Column, path: Column) -> Column:
 
 
 def mine_block_rules(labelled: DataFrame, min_support: float = 0.0005, least_urls: int = 5,
-                     min_confidence: float = 0.9) -> DataFrame:
-    """``(token, tokens, confidence)`` of rules for ``block`` from ``labelled(tokens, blocked)``.
+                     min_confidence: float = 0.9) -> tuple[DataFrame, DataFrame]:
+    """``(item, items, confidence)`` of rules for ``block`` from ``labelled(tokens, blocked)``, and ``(token, item)``.
 
-    A rule's tokens stand together in at least ``min_support`` of the blocked URLs and
+    A rule's items stand together in at least ``min_support`` of the blocked URLs and
     ``least_urls`` of them, and ``min_confidence`` of all URLs that hold them are blocked.
-    ``token`` is the rule's rarest one.
+    ``item`` is the rule's rarest one. Tokens that always occur together are one item, and one
+    that decides alone takes no part in combinations: each would double the combinations
+    without telling more.
     """
-    blocked = labelled.filter("blocked")
-    least = max(least_urls, math.ceil(min_support * blocked.count()))
+    least = max(least_urls, math.ceil(min_support * labelled.filter("blocked").count()))
+    rows = labelled.select("blocked", F.xxhash64("tokens").cast("decimal(38,0)").alias("row"), F.explode("tokens").alias("token"))
     # Only tokens that enough blocked URLs hold can be in a rule: a few thousand at most.
-    usable = [row.token for row in blocked.select(F.explode(F.array_distinct("tokens")).alias("token"))
-              .groupBy("token").count().filter(F.col("count") >= least).collect()]
-    labelled = labelled.withColumn("tokens", F.filter("tokens", lambda x: x.isin(usable)))
-    items = labelled.select(F.when(F.col("blocked"), F.array_append("tokens", F.lit(_BLOCKED)))
-                            .otherwise(F.col("tokens")).alias("items")).persist()
+    counts = stored(rows.groupBy("token").agg(F.count("*").alias("freq"), F.count_if("blocked").alias("hits"), F.sum("row").alias("rows"))
+                    .filter(F.col("hits") >= least), "urls")
+    items = stored(counts.withColumn("item", F.min("token").over(Window.partitionBy("freq", "hits", "rows")))
+                   .select("token", "item", "freq", (F.col("hits") / F.col("freq")).alias("confidence")), "urls")
+    alone = items.filter(F.col("confidence") >= min_confidence).select("item", F.array("item").alias("items"), "confidence").distinct()
+    weaker = [row.item for row in items.filter(F.col("token") == F.col("item")).filter(F.col("confidence") < min_confidence).collect()]
+    sets = labelled.select(F.filter("tokens", lambda x: x.isin(weaker)).alias("tokens"), "blocked")
+    baskets = sets.select(F.when(F.col("blocked"), F.array_append("tokens", F.lit(_BLOCKED)))
+                          .otherwise(F.col("tokens")).alias("items")).persist()
     try:
-        total = items.count()
-        model = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(total, 1)),
-                         minConfidence=min_confidence).fit(items)
-        rules = model.associationRules.filter(F.col("consequent") == F.array(F.lit(_BLOCKED)))
-        single = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
+        total = baskets.count()
+        rules = (FPGrowth(minSupport=min(1.0, (least - 0.5) / max(total, 1)), minConfidence=min_confidence).fit(baskets)
+                 .associationRules.filter(F.col("consequent") == F.array(F.lit(_BLOCKED))).filter(F.size("antecedent") > 1))
+        combined = stored(rules.select(F.array_sort("antecedent").alias("items"), "confidence"), "urls")
     finally:
-        items.unpersist()
-    return (rules.select(F.array_sort("antecedent").alias("tokens"), "confidence")
-            .withColumn("token", F.explode("tokens")).join(single, "token")
-            .groupBy("tokens", "confidence").agg(F.min_by("token", F.struct("freq", "token")).alias("token")))
+        baskets.unpersist()
+    rarest = (combined.withColumn("item", F.explode("items")).join(items.select("item", "freq").distinct(), "item")
+              .groupBy("items", "confidence").agg(F.min_by("item", F.struct("freq", "item")).alias("item")))
+    return alone.unionByName(rarest.select("item", "items", "confidence")), items.select("token", "item")
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame | None = None, rules: list[tuple[str, str, str]] | None = None,
@@ -109,11 +116,12 @@ def judge_urls(pages: DataFrame, labelled: DataFrame | None = None, rules: list[
                                    F.coalesce("blocked", F.lit(False)).alias("blocked"))
         known = labelled.filter("blocked").select("url").distinct().withColumn("known", F.lit(True))
         parsed = parsed.join(known, "url", "left")
-    mined = mine_block_rules(examples.filter(F.size("tokens") > 0)).withColumnRenamed("tokens", "needed")
+    mined, items = mine_block_rules(examples.filter(F.size("tokens") > 0))
     # URLs of one site share their tokens, so each set of tokens is matched once.
-    sets = parsed.select(tokens.alias("tokens")).distinct()
-    blocked = (sets.withColumn("token", F.explode("tokens")).join(mined, "token")
-               .filter(F.size(F.array_except("needed", "tokens")) == 0)
+    held = (parsed.select(tokens.alias("tokens")).distinct().withColumn("token", F.explode("tokens")).join(items, "token")
+            .groupBy("tokens").agg(F.collect_set("item").alias("held")))
+    blocked = (held.withColumn("item", F.explode("held")).join(mined, "item")
+               .filter(F.size(F.array_except("items", "held")) == 0)
                .groupBy("tokens").agg(F.max("confidence").alias("confidence")))
     host, path = F.col("host"), F.col("path")
     return (parsed.withColumn("tokens", tokens).join(blocked, "tokens", "left")

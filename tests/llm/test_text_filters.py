@@ -237,3 +237,29 @@ def test_url_verdicts_do_not_depend_on_the_number_of_other_urls(spark):
     assert sorted(map(tuple, blocked)) == [(i, i < 8) for i in range(9)]
     labelled = urls.filter("page_id > 7").selectExpr("url", "page_id = 8 blocked")
     assert [r.page_id for r in judge_urls(urls, labelled).filter("verdict = 'block'").collect()] == [8]
+
+
+def test_mined_rules_find_held_out_urls(spark):
+    # Made-up sites: shops are unwanted where they sell bonus games; neither word tells it alone.
+    draw = random.Random(4)
+    rows = []
+    for i in range(6000):
+        kind, topic = draw.choice(["shop", "news", "blog"]), draw.choice(["bonus", "cakes", "tips"])
+        rows.append((i, f"http://{kind}{draw.randrange(400)}.{kind}.example/{topic}/{draw.choice('abcdef')}/{i}",
+                     kind == "shop" and topic == "bonus"))
+    urls = spark.createDataFrame(rows, "page_id int, url string, blocked boolean")
+    got = {r.page_id: r.verdict == "block" for r in judge_urls(urls, urls.filter("page_id % 2 = 0"), rules=[]).collect()}
+    held_out = [(blocked, got[i]) for i, _, blocked in rows if i % 2]
+    found = sum(verdict for blocked, verdict in held_out if blocked)
+    assert found >= 0.99 * sum(blocked for blocked, _ in held_out) and not any(v for blocked, v in held_out if not blocked)
+    by_words = judge_urls(urls, rules=[]).filter("verdict = 'block'").count()
+    assert by_words == 0
+
+
+def test_long_shared_paths_are_mined_quickly(spark):
+    path = "/".join(f"word{i}" for i in range(40))
+    rows = [(i, f"http://{'casino' if i < 6 else 'cake'}{i}.example/{path if i % 9 < 7 else 'x'}") for i in range(60)]
+    rows += [(60 + i, f"http://casino.example/{path}/{i}") for i in range(6)]
+    start = time.perf_counter()
+    got = judge_urls(spark.createDataFrame(rows, "page_id int, url string"), rules=[]).filter("verdict = 'block'").collect()
+    assert {r.page_id for r in got} >= set(range(60, 66)) and time.perf_counter() - start < 60
