@@ -85,11 +85,11 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     """
     draw = F.xxhash64("id", "text", F.lit(17)).alias("draw")
     labelled = labelled.filter("lang is not null and text is not null").select("lang", "text", draw)
-    # Spark passes on no more than the lowest draws of each task; texts are only read for those.
+    # Spark passes on no more than the lowest draws of each task. One row a language then tells which texts to take.
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     highest = (labelled.select("lang", "draw").withColumn("place", place).filter(F.col("place") <= per_language)
                .groupBy("lang").agg(F.max("draw").alias("highest")))
-    picked = (labelled.join(highest, "lang").filter(F.col("draw") <= F.col("highest"))
+    picked = (labelled.join(F.broadcast(highest), "lang").filter(F.col("draw") <= F.col("highest"))
               .withColumn("place", place).filter(F.col("place") <= per_language).select("lang", "text"))
 
     def counted(batches):
