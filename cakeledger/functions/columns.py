@@ -99,6 +99,11 @@ def zone_day_start(day, zone: str) -> Column:
     return F.convert_timezone(F.lit(zone), F.lit("UTC"), d.cast("timestamp_ntz")).cast("timestamp")
 
 
+def normal_text(c) -> Column:
+    """Text in lower case without white space around it, for comparing what people typed."""
+    return F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+
+
 def differs(left: Column, right: Column) -> Column:
     """True when two values differ, NULL counting as a value of its own."""
     return ~left.eqNullSafe(right)

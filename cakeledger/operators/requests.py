@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cakeledger.functions.columns import instant, local_date, local_iso, week_start
+from cakeledger.functions.columns import instant, local_date, local_iso, normal_text, week_start
 
 REQUEST_KEY = ["customer_id", "pickup_date"]
 PAID = "PAID"
@@ -22,7 +22,7 @@ REMAINING_PAYMENT_HOURS = 120
 
 def draft_kind() -> Column:
     """``draft_type`` in lower case without white space around it."""
-    return F.lower(F.regexp_replace("draft_type", r"^\s+|\s+$", ""))
+    return normal_text("draft_type")
 
 
 def is_paid(c: str = "financial_status") -> Column:
@@ -97,6 +97,29 @@ def pair_audit(orders: DataFrame, as_of) -> DataFrame:
     return upcoming_requests(orders, as_of).select(*REQUEST_KEY, "deposits", "remainings", status.alias("status"))
 
 
+def moved_partners(orders: DataFrame, as_of) -> DataFrame:
+    """Lone deposits and lone remaining orders of one customer and one cake, with their pickup times.
+
+    A request that lacks one of its two orders may have it under another pickup time. Such
+    halves are partners if theme, flavor and allergies agree but for case and outer white
+    space; an absent detail agrees only with an absent one.
+    """
+    halves = upcoming_requests(orders, as_of).filter((F.col("deposits") > 0) != (F.col("remainings") > 0))
+    cake = ["theme", "flavor", "allergies"]
+
+    def side(kind: str, count: str) -> DataFrame:
+        return halves.filter(F.col(count) > 0).select(
+            "customer_id", F.col("pickup_date").alias(f"{kind}_pickup"), F.col("first_order_name").alias(f"{kind}_order"),
+            *[normal_text(c).alias(c) for c in cake])
+
+    deposit, remaining = side("deposit", "deposits").alias("d"), side("remaining", "remainings").alias("r")
+    same = F.col("d.customer_id") == F.col("r.customer_id")
+    for c in cake:
+        same = same & F.col(f"d.{c}").eqNullSafe(F.col(f"r.{c}"))
+    return deposit.join(remaining, same).select("d.customer_id", "deposit_pickup", "remaining_pickup", "deposit_order",
+                                                "remaining_order")
+
+
 def request_milestones(orders: DataFrame, as_of, zone: str) -> DataFrame:
     """Planned steps of each upcoming request with a deposit order, and those overdue at ``as_of``.
 

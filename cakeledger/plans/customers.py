@@ -11,6 +11,7 @@ from cakeledger.operators import analytics, history
 from cakeledger.operators.contacts import contact_rows, merge_contacts
 from cakeledger.functions.columns import gid_to_id, parse_instant, parse_whole_number
 from cakeledger.operators.flatten import flatten_customers
+from cakeledger.operators.persons import link_accounts
 from cakeledger.operators.latest import latest_customer_changes, landed_order, latest_per_key
 from cakeledger.plans.common import ACTIVE_VERSION_CTE, CUSTOMER_EDGES_CTE, LATEST_CUSTOMER_CHANGES_CTE, customer_pages, versions
 from cakeledger.schemas import CUSTOMER_VERSION_COLUMNS, CUSTOMER_VERSIONS
@@ -49,6 +50,11 @@ def detect_customer_changes(spark: SparkSession, warehouse_dir: str) -> DataFram
     return history.detect_changes(latest, versions(spark, warehouse_dir))
 
 
+def link_customer_accounts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Each account with the person it belongs to, by emails and phones that any version ever had."""
+    return link_accounts(versions(spark, warehouse_dir))
+
+
 def new_customers(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return analytics.new_customers(flatten_customers(customer_pages(spark, warehouse_dir)),
                                    versions(spark, warehouse_dir))
@@ -281,3 +287,15 @@ SELECT customer_id, first_name, last_name, email, phone, number_of_orders, updat
   coalesce(lead(effective_date) OVER w, DATE '9999-12-31') AS effective_end_date,
   lead(effective_date) OVER w IS NULL AS is_active
 FROM opened WINDOW w AS (PARTITION BY customer_id ORDER BY effective_date)"""
+
+LINKED_ACCOUNTS_SQL = """WITH RECURSIVE contacts AS (
+  SELECT DISTINCT customer_id, 'e' || nullif(lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')), '') AS contact
+  FROM customer_versions WHERE customer_id IS NOT NULL
+  UNION SELECT customer_id, 'p' || nullif(regexp_replace(phone, '[^0-9]', '', 'g'), '')
+  FROM customer_versions WHERE customer_id IS NOT NULL),
+links AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b
+  FROM contacts a JOIN contacts b USING (contact) WHERE a.customer_id <> b.customer_id),
+reached AS (
+  SELECT customer_id, customer_id AS other FROM contacts
+  UNION SELECT r.customer_id, l.b FROM reached r JOIN links l ON l.a = r.other)
+SELECT customer_id, min(other) AS person_id, count(DISTINCT other) AS accounts FROM reached GROUP BY 1"""

@@ -14,6 +14,7 @@ from cakeledger.operators.flatten import order_rows
 from cakeledger.operators.latest import (landed_order, landed_order_rows, latest_order_versions,
                                          latest_order_versions_with_landing, latest_per_key)
 from cakeledger.operators.merge import delete_by_key, upsert_latest
+from cakeledger.operators.order_history import order_history
 from cakeledger.plans.common import (DEFAULT_LOAD_END, DEFAULT_LOAD_START, LATEST_LANDED_ORDERS_CTE,
                                      LATEST_STORED_ORDERS_CTE, ORDER_COLUMNS_SQL, ORDER_EDGES_CTE, order_pages,
                                      orders, table)
@@ -120,6 +121,27 @@ def stage_landed_orders(pages: DataFrame, path: str) -> DataFrame:
     return write_table(typed, path)
 
 
+def _write_rejected(staged: DataFrame, run: str) -> None:
+    """Write the staged pages that a load sets aside, with their reasons."""
+    write_table(staged.filter(F.col("reject_reason").isNotNull())
+                .select(F.lit("orders").alias("entity"), "page_id", "window_start", "http_status",
+                        F.col("reject_reason").alias("reason"), "message").distinct(),
+                table_path(run, "rejected_pages"))
+
+
+def build_order_history(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Write every known version of each order, from stored and landed rows, with its validity.
+
+    The orders table keeps only the newest version; this one answers what an order's
+    payment state and pickup plan were at an earlier time. Invalid pages are written aside.
+    """
+    run = new_run_dir(spark, "build_order_history")
+    staged = stage_landed_orders(order_pages(spark, warehouse_dir), table_path(run, "staged_pages"))
+    _write_rejected(staged, run)
+    history = order_history(orders(spark, warehouse_dir), staged.filter("valid"))
+    return write_table(history, table_path(run, "order_history"))
+
+
 def load_orders(spark: SparkSession, warehouse_dir: str, start_date=DEFAULT_LOAD_START,
                 end_date=DEFAULT_LOAD_END, target: str | None = None) -> DataFrame:
     """Load landed order pages for a date range into the orders table by keyed upsert.
@@ -137,10 +159,7 @@ def load_orders(spark: SparkSession, warehouse_dir: str, start_date=DEFAULT_LOAD
     stored = current_table(spark, name, warehouse_dir, "shop_orders")
     run = new_run_dir(spark, "load_orders")
     staged = stage_landed_orders(order_pages(spark, warehouse_dir), table_path(run, "staged_pages"))
-    write_table(staged.filter(F.col("reject_reason").isNotNull())
-                .select(F.lit("orders").alias("entity"), "page_id", "window_start", "http_status",
-                        F.col("reject_reason").alias("reason"), "message").distinct(),
-                table_path(run, "rejected_pages"))
+    _write_rejected(staged, run)
     rows = in_processing_window(staged.filter(F.col("valid") & F.col("order_id").isNotNull()), start_date, end_date)
     if rows.isEmpty():
         return stored.select(*ORDER_COLUMNS)
@@ -278,6 +297,26 @@ SELECT {ORDER_COLUMNS_SQL} FROM shop_orders WHERE order_id NOT IN (SELECT order_
 UNION ALL SELECT {ORDER_COLUMNS_SQL} FROM batch_wins
 UNION ALL SELECT {ORDER_COLUMNS_SQL} FROM stored_wins"""
 
+ORDER_HISTORY_SQL = f"""WITH {ORDER_EDGES_CTE},
+states AS (
+  SELECT {ORDER_COLUMNS_SQL}, landed_at, page_id, edge_index, 0 AS origin FROM landed
+  UNION ALL SELECT {ORDER_COLUMNS_SQL}, NULL, NULL, NULL, 1 FROM shop_orders),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id, updated_at
+    ORDER BY origin, landed_at DESC, page_id DESC, edge_index DESC, order_name NULLS FIRST, created_at NULLS FIRST,
+      processed_at NULLS FIRST, financial_status NULLS FIRST, customer_id NULLS FIRST, total_price NULLS FIRST,
+      draft_type NULLS FIRST, theme NULLS FIRST, flavor NULLS FIRST, allergies NULLS FIRST, pickup_date NULLS FIRST) AS rn
+  FROM states WHERE order_id IS NOT NULL AND updated_at IS NOT NULL),
+chained AS (
+  SELECT *, [financial_status, customer_id::VARCHAR, total_price::VARCHAR, draft_type, theme, flavor, allergies,
+      epoch_us(pickup_date)::VARCHAR] AS now_values,
+    lag(now_values) OVER (PARTITION BY order_id ORDER BY updated_at) AS past_values
+  FROM ranked WHERE rn = 1),
+opened AS (SELECT * FROM chained WHERE past_values IS NULL OR now_values IS DISTINCT FROM past_values)
+SELECT order_id, financial_status, customer_id, total_price, draft_type, theme, flavor, allergies, pickup_date,
+  updated_at AS valid_from, lead(updated_at) OVER w AS valid_to, lead(updated_at) OVER w IS NULL AS is_current
+FROM opened WINDOW w AS (PARTITION BY order_id ORDER BY updated_at)"""
+
 LOAD_ORDERS_SQL = f"""WITH {ORDER_EDGES_CTE},
 batch AS (
   SELECT * EXCLUDE (rn) FROM (

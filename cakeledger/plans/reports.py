@@ -78,6 +78,11 @@ def missing_payment_requests(spark: SparkSession, warehouse_dir: str, as_of=DEFA
     return requests.missing_payment_requests(orders(spark, warehouse_dir), active_versions(spark, warehouse_dir), as_of)
 
 
+def find_moved_partners(spark: SparkSession, warehouse_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Deposits and remaining orders that belong together although their pickup times differ."""
+    return requests.moved_partners(orders(spark, warehouse_dir), as_of)
+
+
 def workload_by_day(spark: SparkSession, warehouse_dir: str, as_of=DEFAULT_AS_OF, zone: str = BUSINESS_ZONE) -> DataFrame:
     return requests.workload_by_day(orders(spark, warehouse_dir), as_of, zone)
 
@@ -194,6 +199,16 @@ SELECT customer_id, pickup_date, deposits, remainings,
        WHEN deposits > 1 OR remainings > 1 THEN 'duplicate' ELSE 'complete' END AS status
 FROM requests"""
 
+MOVED_PARTNERS_SQL = f"""WITH {REQUESTS_CTE},
+cakes AS (
+  SELECT *, lower(trim(theme, E' \\t\\n\\r')) AS t, lower(trim(flavor, E' \\t\\n\\r')) AS f,
+    lower(trim(allergies, E' \\t\\n\\r')) AS a FROM requests)
+SELECT d.customer_id, d.pickup_date AS deposit_pickup, r.pickup_date AS remaining_pickup,
+  d.first_order_name AS deposit_order, r.first_order_name AS remaining_order
+FROM cakes d JOIN cakes r ON d.customer_id = r.customer_id AND d.t IS NOT DISTINCT FROM r.t
+  AND d.f IS NOT DISTINCT FROM r.f AND d.a IS NOT DISTINCT FROM r.a
+WHERE d.deposits > 0 AND d.remainings = 0 AND r.deposits = 0 AND r.remainings > 0"""
+
 MISSING_PAYMENT_REQUESTS_SQL = f"""WITH {REQUESTS_CTE}
 SELECT r.customer_id, r.pickup_date, r.order_count, r.statuses, v.first_name, v.email, v.phone
 FROM requests r LEFT JOIN customer_versions v ON v.customer_id = r.customer_id AND v.is_active
