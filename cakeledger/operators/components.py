@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cakeledger.sources.tables import write_new_table
+from cakeledger.session import new_run_dir
 
 
 def _stored(edges: DataFrame) -> DataFrame:
-    return write_new_table(edges, "components", "edges")
+    path = new_run_dir(edges.sparkSession, "components")
+    edges.write.parquet(path)
+    return edges.sparkSession.read.schema(edges.schema).parquet(path)
 
 
 def _point_to_minimum(edges: DataFrame) -> DataFrame:
