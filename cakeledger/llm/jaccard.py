@@ -11,8 +11,10 @@ the union. The join indexes prefixes of the sets under one global order:
    that shares enough rare shingles is a candidate. A shingle with many is indexed in
    combinations of two frequent shingles of one hash bucket; with more shared frequent
    shingles than buckets, some bucket must hold a shared combination.
-4. Candidates form families. Each family's texts are read once and verified exactly, in
-   blocks of bounded size; connected components of the links give the result.
+4. Candidates form families. A family of bounded size is verified exactly in one go. A
+   larger one, mostly texts chained by chance, is taken apart: a text is compared with its
+   own candidates only, and members of long lists with each other, in blocks.
+5. Connected components of the links give the result.
 
 Step 3 never lists all pairs of a long list: its members join one family instead.
 """
@@ -26,9 +28,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cakeledger.llm.components import connected_components
 from cakeledger.llm.storage import stored, with_id
 from cakeledger.llm.words import mix, split_words, windows
+from cakeledger.operators.components import connected_components
 
 #: A shingle is in the last part of the order if more than one text in so many holds it.
 COMMON_SHARE = 1000
@@ -36,7 +38,7 @@ COMMON_SHARE = 1000
 SHORT_LIST = 12
 #: Rare shingles that make a pair a candidate. Different sets that link share three or more.
 RARE_SHARED = 3
-#: Texts of a family that one task verifies against another such block.
+#: Texts that are compared in one go: all of a small family, or two such blocks of a long list.
 BLOCK = 512
 
 
@@ -200,7 +202,11 @@ def _batch(names: str, *columns: np.ndarray) -> pa.RecordBatch:
 
 
 def _candidates(postings: DataFrame, percent: int) -> DataFrame:
-    """Edges ``(a, b)`` that put every two linked classes into one family."""
+    """Edges ``(a, b, listed)`` that put every two linked classes into one family.
+
+    An edge is a pair to compare, or, if ``listed``, leads from a member of a long list to
+    the list's first one: then all members may be linked with each other.
+    """
     def by_shingle(batches):
         def short(entry, key, n):
             for a, b in _near_pairs(entry, key, n, percent):
@@ -245,10 +251,10 @@ def _candidates(postings: DataFrame, percent: int) -> DataFrame:
     def by_combination(batches):
         def short(entry, key, n):
             for a, b in _near_pairs(entry, key, n, percent):
-                yield _batch("a b", a, b)
+                yield _batch("a b listed", a, b, np.zeros(len(a), bool))
 
         def long(entry, key, n, first):
-            yield _batch("a b", key, first)
+            yield _batch("a b listed", key, first, np.ones(len(key), bool))
 
         yield from _lists(batches, SHORT_LIST, short, long)
 
@@ -257,14 +263,56 @@ def _candidates(postings: DataFrame, percent: int) -> DataFrame:
 
     found = stored(dealt(postings).mapInArrow(by_shingle, "a long, b long, n int, rare boolean"), "jaccard")
     rare = (found.filter("rare").groupBy("a", "b").agg(F.count("*").alias("shared"))
-            .filter(F.col("shared") >= RARE_SHARED).select("a", "b"))
+            .filter(F.col("shared") >= RARE_SHARED).select("a", "b", F.lit(False).alias("listed")))
     combined = (found.filter("not rare").groupBy(F.col("a").alias("key"), "n")
                 .agg(F.collect_list("b").alias("frequent")).mapInArrow(combinations, "entry long, key long, n int"))
-    return rare.unionAll(dealt(combined).mapInArrow(by_combination, "a long, b long"))
+    return rare.unionAll(dealt(combined).mapInArrow(by_combination, "a long, b long, listed boolean"))
+
+
+def _in_blocks(groups: DataFrame) -> DataFrame:
+    """Tasks that compare all members of each group of ``groups(node, component)``, by pairs of blocks."""
+    sized = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    return (groups.join(sized, "component")
+            .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select(F.col("node").alias("key"), F.col("component").alias("family"), "block",
+                    F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+
+
+def _with_partners(pairs: DataFrame) -> DataFrame:
+    """Tasks that compare each ``a`` of ``pairs(a, b)`` with its own partners, in parts of bounded size.
+
+    Negative part numbers keep them apart from the blocks of a group.
+    """
+    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    dealt = pairs.join(parts, "a").withColumn("part", -1 - F.pmod(F.xxhash64("b"), "parts").cast("int"))
+    one = dealt.select(F.col("a").alias("key"), F.col("a").alias("family"), F.lit(0).alias("block"), "part").distinct()
+    return (one.unionAll(dealt.select("b", "a", F.lit(1), "part"))
+            .select("key", "family", "block", F.col("part").alias("low"), F.lit(0).alias("high")))
+
+
+def _tasks(edges: DataFrame) -> DataFrame:
+    """``(key, family, block, low, high)``: which classes are compared in which task.
+
+    A task is a family with two numbers. If they are equal, all its classes are compared,
+    otherwise only those of different blocks.
+    Every pair that the candidates allow is compared exactly once.
+    """
+    families = connected_components(edges)
+    sized = families.groupBy("component").agg((F.count("*") > BLOCK).alias("wide"))
+    families = families.join(sized, "component")
+    wide = stored(edges.join(families.filter("wide").select(F.col("node").alias("a")), "a"), "jaccard")
+    lists = connected_components(wide.filter("listed"))
+    pairs = (wide.filter("not listed").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+             .join(lists.select(F.col("node").alias("a"), F.col("component").alias("list_a")), "a", "left")
+             .join(lists.select(F.col("node").alias("b"), F.col("component").alias("list_b")), "b", "left")
+             .filter(F.coalesce(F.col("list_a") != F.col("list_b"), F.lit(True))).select("a", "b"))
+    return (_in_blocks(families.filter("not wide").select("node", "component"))
+            .unionAll(_in_blocks(lists)).unionAll(_with_partners(pairs)))
 
 
 def _block_links(keys: np.ndarray, sets: list[np.ndarray], copies: np.ndarray, side: np.ndarray,
-                 percent: int) -> tuple[np.ndarray, np.ndarray]:
+                 across: bool, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Exact links within one block, or between two: each class's root and number of linked texts."""
     sizes = np.array([len(s) for s in sets])
     shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
@@ -275,7 +323,6 @@ def _block_links(keys: np.ndarray, sets: list[np.ndarray], copies: np.ndarray, s
     group[order] = np.cumsum(heads) - 1
     lengths = np.diff(np.append(begins, len(order)))
     owners = owner[order]
-    across = side.min() != side.max()
     root, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
     bounds = np.append(0, np.cumsum(sizes))
     for i in range(len(sets)):
@@ -295,8 +342,8 @@ def _block_links(keys: np.ndarray, sets: list[np.ndarray], copies: np.ndarray, s
     return keys[root], links
 
 
-def _links(texts: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
-    """``(key, root, links)``: verified links of every class in a family."""
+def _links(texts: DataFrame, tasks: DataFrame, size: int, percent: int) -> DataFrame:
+    """``(key, root, links)``: verified links of every class, one row for each of its tasks."""
     def keyed(batches):
         seen = set()
         for batch in batches:
@@ -317,7 +364,8 @@ def _links(texts: DataFrame, families: DataFrame, size: int, percent: int) -> Da
             table = table.take(pa.array(at))
             sets = [s for _, s in _sets(table.column("text"), size)]
             return _batch("key root links", keys, *_block_links(
-                keys, sets, table.column("copies").to_numpy(), table.column("block").to_numpy(), percent))
+                keys, sets, table.column("copies").to_numpy(), table.column("block").to_numpy(),
+                table.column("low")[0] != table.column("high")[0], percent))
 
         held, task = [], None
         for batch in batches:
@@ -335,14 +383,7 @@ def _links(texts: DataFrame, families: DataFrame, size: int, percent: int) -> Da
         if held and (out := checked(pa.Table.from_batches(held).combine_chunks())) is not None:
             yield out
 
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    sized = families.groupBy("family").agg(F.count("*").alias("members"))
-    members = (families.join(sized, "family")
-               .withColumn("block", F.pmod(F.xxhash64("key"), blocks).cast("int"))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-               .select("key", "copies", "family", "block", F.least("block", "other").alias("low"),
-                       F.greatest("block", "other").alias("high")))
-    return (texts.select("text").mapInArrow(keyed, "key long, text string").join(members, "key")
+    return (texts.select("text").mapInArrow(keyed, "key long, text string").join(tasks, "key")
             .repartition("family", "low", "high").sortWithinPartitions("family", "low", "high")
             .mapInArrow(verified, "key long, root long, links long"))
 
@@ -370,9 +411,9 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     classes = stored(texts.mapInArrow(classed, with_id(texts.schema["id"], "n_shingles long, key long")), "jaccard")
     copies = classes.filter("n_shingles > 0").groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     common = _common_shingles(texts, shingle_words)
-    families = connected_components(_candidates(_prefix_rows(texts, shingle_words, percent, common), percent))
-    links = stored(_links(texts, families.select(F.col("node").alias("key"), F.col("component").alias("family"))
-                          .join(copies.select("key", "copies"), "key"), shingle_words, percent), "jaccard")
+    candidates = stored(_candidates(_prefix_rows(texts, shingle_words, percent, common), percent), "jaccard")
+    tasks = _tasks(candidates).join(copies.select("key", "copies"), "key")
+    links = stored(_links(texts, tasks, shingle_words, percent), "jaccard")
     roots = connected_components(links.select(F.col("key").alias("a"), F.col("root").alias("b")))
     grouped = (copies.join(roots.withColumnRenamed("node", "key"), "key", "left")
                .join(links.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")

@@ -8,9 +8,10 @@ from collections import defaultdict
 
 import pytest
 
-from cakeledger.llm.components import connected_components
+from cakeledger.llm import jaccard
 from cakeledger.llm.jaccard import jaccard_components
 from cakeledger.llm.passages import cut_repeated_passages, repeated_passages
+from cakeledger.operators.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -64,6 +65,31 @@ def test_components_equal_brute_force(spark):
     assert sorted(map(tuple, jaccard_components(docs).collect())) == brute_components(rows)
 
 
+@pytest.mark.parametrize("block", [1, 7, 40])
+def test_components_do_not_depend_on_the_size_of_families(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard, "BLOCK", block)
+    rows = made_up_texts(8)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert sorted(map(tuple, jaccard_components(docs).collect())) == brute_components(rows)
+
+
+def chained_texts(count):
+    """Made-up texts that each share a third of their words with the next one: all chained, none linked."""
+    draw = random.Random(3)
+    parts = [[f"w{draw.randrange(10 ** 9)}" for _ in range(60)] for _ in range(2 * count + 1)]
+    return [(i, " ".join(sum(parts[2 * i:2 * i + 3], []))) for i in range(count)]
+
+
+def test_chained_texts_are_compared_with_their_neighbours_only(spark):
+    def compared(count):
+        docs = spark.createDataFrame(chained_texts(count), "doc_id long, text string").select("text")
+        edges = jaccard._candidates(jaccard._prefix_rows(docs, 5, 75, jaccard._common_shingles(docs, 5)), 75)
+        return jaccard._tasks(edges).count()
+
+    few, many = compared(1500), compared(3000)
+    assert 1500 < few < 2 * 1500 and few * 1.8 < many < few * 2.2
+
+
 def test_components_of_no_texts(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_components(docs).count() == 0 and repeated_passages(docs).count() == 0
