@@ -1,10 +1,13 @@
-"""Written steps leave no shuffle files behind."""
+"""Written steps leave no shuffle files behind, and past steps of a component search are gone."""
 
 from __future__ import annotations
 
+import os
 import time
 
 from cakeledger.llm.storage import stored
+from cakeledger.operators.components import connected_components
+from cakeledger.session import checkpoint_root
 
 
 def shuffle_files(spark) -> set[str]:
@@ -21,3 +24,11 @@ def test_a_written_step_leaves_no_shuffle_files(spark):
         time.sleep(0.2)
     assert not left
     assert written.count() == 1000
+
+
+def test_component_search_keeps_only_its_last_step(spark):
+    folder = f"{checkpoint_root(spark)}/components"
+    before = set(os.listdir(folder.removeprefix("file:"))) if os.path.isdir(folder.removeprefix("file:")) else set()
+    chain = spark.range(40).selectExpr("id as a", "id + 1 as b")
+    assert {r.component for r in connected_components(chain).collect()} == {0}
+    assert len(set(os.listdir(folder.removeprefix("file:"))) - before) == 1
