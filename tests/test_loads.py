@@ -13,7 +13,7 @@ from cakeledger.operators.merge import upsert_latest
 from cakeledger.plans import orders as jobs
 from cakeledger.plans import warehouse
 from cakeledger.plans.common import order_pages, orders
-from cakeledger.operators.latest import latest_order_versions
+from cakeledger.operators.latest import landed_order_rows, latest_order_versions
 from cakeledger.schemas import ORDER_COLUMNS
 from cakeledger.session import new_run_dir
 from cakeledger.sources.pages import valid_pages
@@ -117,3 +117,11 @@ def test_backfill_matches_batch_upsert_and_resumes(spark, odd_dir, tmp_path):
     total = log.agg(*[F.sum(c) for c in ("inserted", "updated", "unchanged", "stale")]).first()
     assert sum(total) > 0
     assert os.path.isdir(f"{run}/steps")
+
+
+def test_backfill_writes_each_landed_order_once(spark, sf_tiny):
+    run = new_run_dir(spark, "backfill-size-check")
+    jobs.backfill_order_windows(spark, sf_tiny, run_dir=run)
+    landed = landed_order_rows(order_pages(spark, sf_tiny)).filter("order_id is not null")
+    written = spark.read.option("recursiveFileLookup", "true").parquet(f"{run}/steps/v")
+    assert written.count() == landed.select("window_start", "order_id").distinct().count()
