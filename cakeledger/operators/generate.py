@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cakeledger.functions.columns import contact_fields
 from cakeledger.operators.latest import latest_stored_orders
 from cakeledger.operators.sequence import positions_within
-from cakeledger.schemas import ORDER_METAFIELD_KEYS, PAGE_COLUMNS
+from cakeledger.schemas import ORDER_COLUMNS, ORDER_METAFIELD_KEYS, PAGE_COLUMNS
 
 PAGE_SIZE = 10
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
@@ -46,9 +46,9 @@ def _cursor(day: Column, page_no: Column) -> Column:
     return F.base64(F.concat(F.date_format(day, "yyyyMMdd"), F.lit(":"), page_no.cast("string")).cast("binary"))
 
 
-def order_node(metafield_base: Column) -> Column:
-    """The page node of a stored order row: core fields plus one metafield per detail."""
-    values = {k: (_iso(F.col(k)) if k == "pickup_date" else F.col(k)) for k in ORDER_METAFIELD_KEYS}
+def order_node(row: Column, metafield_base: Column) -> Column:
+    """The page node of a stored order ``row``: core fields plus one metafield per detail."""
+    values = {k: (_iso(row[k]) if k == "pickup_date" else row[k]) for k in ORDER_METAFIELD_KEYS}
     entries = F.array(*[
         F.struct(F.struct(
             _gid("Metafield", metafield_base + F.lit(i)).alias("id"), F.lit("custom").alias("namespace"),
@@ -56,15 +56,15 @@ def order_node(metafield_base: Column) -> Column:
             F.lit("date_time" if k == "pickup_date" else "single_line_text_field").alias("type")).alias("node"))
         for i, k in enumerate(ORDER_METAFIELD_KEYS)])
     return F.struct(
-        _gid("Order", F.col("order_id")).alias("id"),
-        F.col("order_name").alias("name"),
-        _iso(F.col("created_at")).alias("createdAt"),
-        _iso(F.col("processed_at")).alias("processedAt"),
-        _iso(F.col("updated_at")).alias("updatedAt"),
-        F.col("financial_status").alias("displayFinancialStatus"),
-        F.when(F.col("customer_id").isNotNull(),
-               F.struct(_gid("Customer", F.col("customer_id")).alias("id"))).alias("customer"),
-        F.struct(F.struct(F.col("total_price").cast("string").alias("amount"),
+        _gid("Order", row["order_id"]).alias("id"),
+        row["order_name"].alias("name"),
+        _iso(row["created_at"]).alias("createdAt"),
+        _iso(row["processed_at"]).alias("processedAt"),
+        _iso(row["updated_at"]).alias("updatedAt"),
+        row["financial_status"].alias("displayFinancialStatus"),
+        F.when(row["customer_id"].isNotNull(),
+               F.struct(_gid("Customer", row["customer_id"]).alias("id"))).alias("customer"),
+        F.struct(F.struct(row["total_price"].cast("string").alias("amount"),
                           F.lit("USD").alias("currencyCode")).alias("shopMoney")).alias("totalPriceSet"),
         F.struct(F.filter(entries, lambda e: e["node"]["value"].isNotNull()).alias("edges")).alias("metafields"),
     )
@@ -79,16 +79,18 @@ def render_order_pages(orders: DataFrame, page_size: int = PAGE_SIZE) -> DataFra
     rows = (latest_stored_orders(orders).filter(F.col("processed_at").isNotNull())
             .withColumn("day", F.to_date("processed_at")))
     placed = positions_within(rows, ["day"], ["processed_at", "order_id"], F.date_trunc("minute", "processed_at"), "pos")
+    # Plain rows are brought together by page; the far longer nodes are made there.
     placed = (placed.withColumn("page_no", (F.floor(F.col("pos") / page_size) + 1).cast("int"))
-              .withColumn("edge", F.struct(order_node(F.col("order_id") * 10).alias("node"))))
+              .select("day", "page_no", F.struct("pos", *ORDER_COLUMNS).alias("row")))
     pages = placed.groupBy("day", "page_no").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "edge"))).alias("_edges"))
+        F.array_sort(F.collect_list("row")).alias("_rows"))
     last = placed.groupBy("day").agg(F.max("page_no").alias("_last"))
     pages = pages.join(last, "day")
     has_next = F.col("page_no") < F.col("_last")
     body = F.to_json(F.struct(F.struct(F.struct(
         F.struct(has_next.alias("hasNextPage"), _cursor(F.col("day"), F.col("page_no")).alias("endCursor")).alias("pageInfo"),
-        F.transform("_edges", lambda e: e["edge"]).alias("edges")).alias("orders")).alias("data")))
+        F.transform("_rows", lambda row: F.struct(order_node(row, row["order_id"] * 10).alias("node"))).alias("edges"),
+    ).alias("orders")).alias("data")))
     fetched = F.to_timestamp(F.date_add("day", 1)) + F.expr("INTERVAL 6 HOURS")
     return pages.select(
         (F.datediff("day", F.lit("1970-01-01").cast("date")).cast("bigint") * F.lit(1 << 32) + F.col("page_no")).alias("page_id"),

@@ -97,3 +97,9 @@ def test_synthesized_request_shape(spark, sf_tiny):
     assert df.select("order_id").distinct().count() == df.count()
     prices = {r[0] for r in df.filter("draft_type = 'deposit'").select(F.col("total_price").cast("double")).collect()}
     assert prices <= {113.5, 163.5, 213.5}
+
+
+def test_rendering_moves_plain_rows_only(spark, sf_tiny):
+    plan = render_order_pages(orders(spark, sf_tiny))._jdf.queryExecution().optimizedPlan().toString()
+    grouped = plan[plan.index("collect_list"):]  # what is brought together by page, and all below it
+    assert "gid://shop/" not in grouped
