@@ -11,24 +11,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from cakeledger.operators.history import customer_state, open_end
 from cakeledger.operators.latest import latest_customer_changes
-from cakeledger.schemas import CUSTOMER_VERSION_COLUMNS, TRACKED_CUSTOMER_COLUMNS
+from cakeledger.operators.merge import BROADCAST_ROWS
+from cakeledger.schemas import CUSTOMER_VERSION_COLUMNS, CUSTOMER_VERSIONS, TRACKED_CUSTOMER_COLUMNS
 from cakeledger.sources.pages import rejected_pages
+from cakeledger.sources.tables import write_table
 from cakeledger.streaming import versions
 from cakeledger.streaming.orders import read_landed_pages
 
+#: A change that opened a version, with its place among the customer's changes of one batch.
+WRITTEN = StructType([CUSTOMER_VERSIONS["customer_id"], StructField("seq", IntegerType()), StructField("effective_date", DateType()),
+                      *[CUSTOMER_VERSIONS[c] for c in TRACKED_CUSTOMER_COLUMNS], CUSTOMER_VERSIONS["updated_at"]])
 
-def written_changes(stored: DataFrame, pages: DataFrame) -> DataFrame:
-    """Changes of ``pages`` that open versions when each page is applied alone, in order.
+
+def written_changes(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """Changes, of those ``landed``, that open versions when each page is applied alone, in order.
 
     A customer's changes of the batch are sorted into one array and folded from the stored
     state on: a change that is newer than the last one written, and differs from the open
     version in a tracked attribute, is written and becomes the state.
     """
     change = F.struct("landed_at", "page_id", "effective_date", "updated_at", F.struct(*TRACKED_CUSTOMER_COLUMNS).alias("attributes"))
-    changes = (latest_customer_changes(pages, per_page=True).groupBy("customer_id")
+    changes = (landed.groupBy("customer_id")
                .agg(F.array_sort(F.collect_list(change)).alias("changes")))
     active = F.struct(*[F.col(f"_a_{c}").alias(c) for c in TRACKED_CUSTOMER_COLUMNS])
     before = F.struct(F.col("_max_updated_at").alias("latest"), F.when(F.col("_has_active"), active).alias("open"),
@@ -67,11 +74,22 @@ def apply_customer_batch(spark: SparkSession, pages: DataFrame, batch_id: int, i
     if versions.is_committed(spark, state_root, batch_id):
         return
     rejected_pages(pages, "customers").write.parquet(versions.unique_path(f"{state_root}/rejected", batch_id))
-    stored = versions.current(spark, state_root, initial)
-    written = written_changes(stored, pages)
-    path = versions.new_version_path(state_root, batch_id)
-    apply_written(stored, written).write.parquet(path)
-    versions.commit(spark, state_root, batch_id, path)
+    landed = latest_customer_changes(pages, per_page=True).select(
+        "landed_at", "page_id", "effective_date", "customer_id", *TRACKED_CUSTOMER_COLUMNS, "updated_at")
+    landed = write_table(landed, versions.unique_path(f"{state_root}/changes", batch_id))
+    # Only the batch's own customers are looked up; a small batch's ids go to where the history lies.
+    ids = landed.select("customer_id").distinct()
+    if landed.count() <= BROADCAST_ROWS:
+        ids = F.broadcast(ids)
+    before = apply_written(initial.join(ids, "customer_id", "left_semi"),
+                           _written(spark, state_root).join(ids, "customer_id", "left_semi"))
+    versions.add_rows(written_changes(before, landed), state_root, batch_id)
+
+
+def _written(spark: SparkSession, state_root: str) -> DataFrame:
+    """Changes written by all committed batches; ``seq`` orders a customer's changes."""
+    rows = versions.added_rows(spark, state_root, WRITTEN)
+    return rows.withColumn("seq", F.struct("batch_id", "seq")).drop("batch_id")
 
 
 def stream_customer_history(spark: SparkSession, landing_dir: str, initial: DataFrame, state_root: str,
@@ -89,4 +107,4 @@ def stream_customer_history(spark: SparkSession, landing_dir: str, initial: Data
 
 
 def history_table(spark: SparkSession, state_root: str, initial: DataFrame) -> DataFrame:
-    return versions.current(spark, state_root, initial).select(*CUSTOMER_VERSION_COLUMNS)
+    return apply_written(initial, _written(spark, state_root))

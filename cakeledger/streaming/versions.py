@@ -10,7 +10,6 @@ folder, so nothing is ever overwritten or deleted.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,23 +87,3 @@ def merged_orders(spark: SparkSession, root: str, initial: DataFrame, last: int
     """``initial`` with the order rows of all batches merged in, as if one batch after the other."""
     rows = added_rows(spark, root, ORDER_ROWS, last)
     return upsert_latest(initial.select(*ORDER_COLUMNS), rows, batch_order=["batch_id", *LANDING_KEYS])
-
-
-def current(spark: SparkSession, root: str, initial: DataFrame) -> DataFrame:
-    ids = committed_ids(spark, root)
-    return spark.read.parquet(committed_path(spark, root, ids[-1])) if ids else initial
-
-
-def commit_folders(spark: SparkSession, root: str, batch_id: int, folders: dict[str, str]) -> None:
-    """Commit a version that consists of several named folders, some of them from earlier batches."""
-    commit(spark, root, batch_id, json.dumps(folders))
-
-
-def committed_folders(spark: SparkSession, root: str, batch_id: int) -> dict[str, str]:
-    return json.loads(committed_path(spark, root, batch_id))
-
-
-def current_folders(spark: SparkSession, root: str) -> dict[str, str]:
-    """The folders of the last committed batch; none before the first."""
-    ids = committed_ids(spark, root)
-    return committed_folders(spark, root, ids[-1]) if ids else {}
