@@ -209,6 +209,25 @@ def test_boilerplate_of_a_host_is_cut_from_all_its_pages(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_boilerplate_inside_articles_is_cut(spark, monkeypatch):
+    notice = "all our cakes are baked on the day that you fetch them from the shop"
+    story = "a story about the cake that won the prize at the fair in our town last week"
+
+    def page(i, host, text):
+        return i, f"http://{host}.example/{i}", f"<article><p>{text}</p></article>"
+
+    own = [f"page {i} tells {i} words " + " ".join(f"w{i}x{k}" for k in range(20)) for i in range(40)]
+    rows = [page(i, "a", f"{own[i]}</p><p>{notice}" if i % 4 else own[i]) for i in range(40)]
+    rows += [page(40 + i, "b", f"{story} {i}") for i in range(4)]  # copies of one article but for a word
+    rows += [page(50 + i, "c", f"{own[i]}</p><p>{notice}" if i < 4 else own[i]) for i in range(10)]  # too few hold it
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string").repartition(7)
+    want = {i: own[i] for i in range(40)} | {40 + i: f"{story} {i}" for i in range(4)} | {
+        50 + i: f"{own[i]} {notice}" if i < 4 else own[i] for i in range(10)}
+    for pieces in (1000, 3):
+        monkeypatch.setattr("cakeledger.llm.html.PIECE_PAGES", pieces)
+        assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == want
+
+
 def test_articles_survive_without_their_markup(spark, sf_large):
     pages = spark.read.parquet(f"{sf_large}/pages.parquet")
     want = {r.page_id: r.text for r in extract_main_text(pages).collect()}
