render_order_pages: number orders by day with one shuffle of the rows

Symptom: Rendering stored orders as pages shuffled 759 MB for a 0.05 GB orders table.
Evidence: Rows were dealt by day and minute to number them, then dealt again by the null-safe keys of the join that adds each minute's offset. All of this ran a second time only to find the last page of each day. The plan had 17 exchanges.
Fix: Group and bucket are one struct column, which keeps NULL groups in a plain join, so numbering and join share one shuffle. positions_within can also give the size of each group, which tells whether a page is the last one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1033 -> 1022 s, shuffle 6.39 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.46 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 302 -> 220 MB; at 6 GB of input CPU 3841 -> 3803 s, shuffle 38.01 -> 24.70 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 2.76 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 575 -> 185 MB; with hot keys, at 1 GB of input CPU 1062 -> 1003 s, shuffle 6.37 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.46 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 302 -> 220 MB.

@@ -78,15 +78,16 @@ def render_order_pages(orders: DataFrame, page_size: int = PAGE_SIZE) -> DataFra
     """
     rows = (latest_stored_orders(orders).filter(F.col("processed_at").isNotNull())
             .withColumn("day", F.to_date("processed_at")))
-    placed = positions_within(rows, ["day"], ["processed_at", "order_id"], F.date_trunc("minute", "processed_at"), "pos")
+    placed = positions_within(rows, ["day"], ["processed_at", "order_id"], F.date_trunc("minute", "processed_at"),
+                              "pos", size="day_orders")
+    placed = placed.withColumn("page_no", (F.floor(F.col("pos") / page_size) + 1).cast("int"))
+    more = F.col("page_no") < F.ceil(F.col("day_orders") / page_size)
     # Plain rows are brought together by page; the far longer nodes are made there.
-    placed = (placed.withColumn("page_no", (F.floor(F.col("pos") / page_size) + 1).cast("int"))
-              .select("day", "page_no", F.struct("pos", *ORDER_COLUMNS).alias("row")))
-    pages = placed.groupBy("day", "page_no").agg(
-        F.array_sort(F.collect_list("row")).alias("_rows"))
-    last = placed.groupBy("day").agg(F.max("page_no").alias("_last"))
-    pages = pages.join(last, "day")
-    has_next = F.col("page_no") < F.col("_last")
+    # The columns that order a page come first, so that sorting its rows puts them in order.
+    columns = ["processed_at", "order_id", *[c for c in ORDER_COLUMNS if c not in ("processed_at", "order_id")]]
+    pages = (placed.select("day", "page_no", F.struct(*columns, more.alias("more_pages")).alias("row"))
+             .groupBy("day", "page_no").agg(F.array_sort(F.collect_list("row")).alias("_rows")))
+    has_next = F.col("_rows")[0]["more_pages"]
     body = F.to_json(F.struct(F.struct(F.struct(
         F.struct(has_next.alias("hasNextPage"), _cursor(F.col("day"), F.col("page_no")).alias("endCursor")).alias("pageInfo"),
         F.transform("_rows", lambda row: F.struct(order_node(row, row["order_id"] * 10).alias("node"))).alias("edges"),

@@ -13,20 +13,24 @@ from pyspark.sql import functions as F
 
 
 def positions_within(df: DataFrame, group: list[str], order: list[str], bucket: Column,
-                     name: str = "position") -> DataFrame:
+                     name: str = "position", size: str | None = None) -> DataFrame:
     """Add ``name``: the 0-based position of each row within ``group`` under ``order``.
 
     ``order`` must be a total order within a group (ties get arbitrary positions), and
     ``bucket`` must never fall as ``order`` rises. NULLs in the group's columns are a group.
+    With ``size``, a column of that name holds the number of rows in the group.
+
+    Group and bucket form one struct column. Structs are equal if their NULLs are in the same
+    places, so a plain join on it keeps NULL groups, and the rows are already dealt by it for
+    numbering: they aren't shuffled again for the join.
     """
-    rows = df.withColumn("_bucket", bucket)
-    counts = rows.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*[F.col(c).alias(f"_g_{c}") for c in group], F.col("_bucket").alias("_b"),
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    place = F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(*order))
-    same = F.col("_bucket").eqNullSafe(F.col("_b"))
-    for column in group:
-        same = same & F.col(column).eqNullSafe(F.col(f"_g_{column}"))
-    return (rows.withColumn("_place", place).join(offsets, same)
-            .withColumn(name, (F.col("_place") - 1 + F.col("_offset")).cast("bigint")).select(*df.columns, name))
+    rows = df.withColumn("_at", F.struct(*group, bucket.alias("_bucket")))
+    counts = rows.groupBy("_at").agg(F.count(F.lit(1)).alias("_n"))
+    whole = Window.partitionBy(*[F.col("_at")[column] for column in group])
+    before = whole.orderBy(F.col("_at")["_bucket"]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_at", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+                            *([F.sum("_n").over(whole).alias(size)] if size else []))
+    place = F.row_number().over(Window.partitionBy("_at").orderBy(*order))
+    return (rows.withColumn("_place", place).join(offsets, "_at")
+            .withColumn(name, (F.col("_place") - 1 + F.col("_offset")).cast("bigint"))
+            .select(*df.columns, name, *([size] if size else [])))

@@ -103,3 +103,25 @@ def test_rendering_moves_plain_rows_only(spark, sf_tiny):
     plan = render_order_pages(orders(spark, sf_tiny))._jdf.queryExecution().optimizedPlan().toString()
     grouped = plan[plan.index("collect_list"):]  # what is brought together by page, and all below it
     assert "gid://shop/" not in grouped
+
+
+def test_rendering_reads_orders_for_rows_and_counts_only(spark, sf_tiny):
+    plan = render_order_pages(orders(spark, sf_tiny))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2
+
+
+def test_only_the_last_page_of_a_day_has_no_next(spark):
+    # Made-up orders: exactly two full pages on the first day, and one row more on the second.
+    stored = spark.createDataFrame(
+        [(100 * day + i, dt.datetime(2024, 12, day, 9, 40 - i)) for day, n in ((2, 20), (3, 21)) for i in range(n)],
+        "order_id long, at timestamp")
+    fields = {"order_id": "order_id", "created_at": "at", "processed_at": "at", "updated_at": "at"}
+    stored = stored.select(*[(F.col(fields[f.name]) if f.name in fields else F.lit(None)).cast(f.dataType).alias(f.name)
+                             for f in ORDERS])
+    pages = render_order_pages(stored).select(
+        F.dayofmonth("window_start"), "page_no", F.get_json_object("body", "$.data.orders.pageInfo.hasNextPage"),
+        F.get_json_object("body", "$.data.orders.edges[0].node.id")).collect()
+    first = "gid://shop/Order/"
+    assert {tuple(p) for p in pages} == {
+        (2, 1, "true", f"{first}219"), (2, 2, "false", f"{first}209"),
+        (3, 1, "true", f"{first}320"), (3, 2, "true", f"{first}310"), (3, 3, "false", f"{first}300")}
