@@ -41,11 +41,15 @@ def latest_stored_orders(orders: DataFrame, columns: list[str] | None = None) ->
     ``updated_at``) are read and shuffled, so long text columns stay in the files.
     Rows tied on ``updated_at`` are exact copies in the stored table; the hash of the
     kept columns only makes the pick repeatable.
+
+    Rows are brought together by order first and ranked there. Ranking alone would make the
+    hash before the shuffle, and hashes don't compress: they took up to a third of it. It would
+    also drop older versions before the shuffle, but a table keyed by order holds hardly any.
     """
     if columns is not None:
         keep = ["order_id", "updated_at", *[c for c in columns if c not in ("order_id", "updated_at")]]
         orders = orders.select(*keep)
-    return latest_per_key(orders, ["order_id"],
+    return latest_per_key(orders.repartition("order_id"), ["order_id"],
                           [F.col("updated_at").desc_nulls_last(), _row_tiebreak(orders)])
 
 
