@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
+from cakeledger.operators import analytics as operators
 from cakeledger.operators.requests import is_paid
 from cakeledger.plans import analytics, warehouse
 from cakeledger.plans.common import orders
@@ -71,3 +73,28 @@ def test_describe_covers_every_column(spark, sf_tiny):
     assert types[("customer_versions", "is_active")] == ("boolean", "boolean")
     assert types[("customer_versions", "effective_start_date")] == ("date", "date")
     assert types[("customer_versions", "number_of_orders")] == ("int", "int")
+
+
+# Made-up orders: order, customer, version, pickup. Customer 1 comes twice in a month, order 3 moved to another month,
+# 05:30 UTC on 1 March is still February in Chicago, and some customers and pickups are missing.
+PICKUPS = [(1, 1, 1, dt.datetime(2024, 1, 10)), (2, 1, 1, dt.datetime(2024, 1, 20)), (3, 1, 1, dt.datetime(2024, 2, 10)),
+           (3, 1, 2, dt.datetime(2024, 3, 10)), (4, 2, 1, dt.datetime(2024, 1, 15)), (4, 2, 1, dt.datetime(2024, 1, 15)),
+           (5, 2, 1, dt.datetime(2024, 3, 1, 5, 30)), (6, None, 1, dt.datetime(2024, 1, 15)), (7, 3, 1, None)]
+
+
+def returning(spark):
+    stored = spark.createDataFrame(PICKUPS, "order_id long, customer_id long, version int, pickup_date timestamp")
+    stored = stored.withColumn("updated_at", F.timestamp_seconds("version"))
+    return operators.returning_customers(stored, "America/Chicago")
+
+
+def test_returning_customers_by_month(spark):
+    january = dt.date(2024, 1, 1)
+    assert sorted(tuple(row) for row in returning(spark).collect()) == [
+        (january, 0, 2, 2, 1.0), (january, 1, 1, 2, 0.5), (january, 2, 1, 2, 0.5)]
+
+
+def test_returning_customers_shuffle_no_hashes(spark):
+    plan = returning(spark)._jdf.queryExecution().executedPlan().toString()
+    # The last shuffle listed is the first one to run.
+    assert "xxhash64" not in plan[plan.rindex("Exchange hashpartitioning"):]
